@@ -317,3 +317,103 @@ def sample_access_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_hot_key_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_hot_key_report(_log(spark, data_dir, "line"))
+
+
+# --------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same table as the job of the same name.
+
+LOG_REASONS_SQL = r"""
+SELECT *, CASE WHEN n <> 7 THEN 'fields' WHEN rt IS NULL OR sz IS NULL THEN 'malformed'
+               WHEN rt <= 0 OR sz <= 0 THEN 'nonpositive' WHEN f[3] = '-' THEN 'no_cache'
+               WHEN lt IS NULL THEN 'bad_time' ELSE 'ok' END AS reason
+FROM (
+  SELECT *, len(f) AS n,
+         CASE WHEN len(f) = 7 AND regexp_full_match(f[1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(f[1] AS DOUBLE) END AS rt,
+         CASE WHEN len(f) = 7 AND regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS sz,
+         CASE WHEN len(f) = 7 AND regexp_full_match(f[4], '\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(substr(f[4], 2), '%d/%b/%Y:%H:%M:%S') END AS lt
+  FROM (SELECT *, string_split(line, ' ') AS f FROM access_lines))
+"""
+
+VALID_LOG_SQL = f"SELECT *, f[2] AS client, f[3] AS cache_type, f[6] AS path FROM ({LOG_REASONS_SQL}) WHERE reason IN ('ok', 'bad_time')"
+
+TIMED_LOG_SQL = (
+    f"SELECT *, CAST(epoch(lt) AS BIGINT) - 7 * 3600 AS epoch_s FROM ({VALID_LOG_SQL}) WHERE reason = 'ok'"
+)
+
+LOG_COUNTS_SQL = f"SELECT count(*) AS total_records, count(*) FILTER (WHERE reason IN ('ok', 'bad_time')) AS valid_records FROM ({LOG_REASONS_SQL})"
+
+LOG_EARLIEST_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY epoch_s, line) AS INTEGER) AS rank, line, epoch_s "
+    f"FROM ({TIMED_LOG_SQL}) ORDER BY epoch_s, line LIMIT 10"
+)
+
+SLOWEST_REQUESTS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rt DESC, line) AS INTEGER) AS rank, line, rt AS response_time "
+    f"FROM ({VALID_LOG_SQL}) ORDER BY rt DESC, line LIMIT 10"
+)
+
+VALID_LOG_SORTED_SQL = f"SELECT row_number() OVER (ORDER BY epoch_s, line) AS position, line, epoch_s FROM ({TIMED_LOG_SQL})"
+
+LOG_VALIDITY_BREAKDOWN_SQL = (
+    f"SELECT reason, count(*) AS records, count(*) / sum(count(*)) OVER () AS share FROM ({LOG_REASONS_SQL}) GROUP BY reason"
+)
+
+LOG_QUARANTINE_SQL = f"SELECT host, file_name, byte_offset, received_at, line, reason FROM ({LOG_REASONS_SQL}) WHERE reason <> 'ok'"
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT date_trunc('hour', lt) AS hour_start, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes,
+       avg(rt) AS mean_response_time, max(rt) AS max_response_time
+FROM ({TIMED_LOG_SQL}) GROUP BY 1
+"""
+
+CACHE_HIT_RATIO_DAILY_SQL = f"""
+SELECT CAST(lt AS DATE) AS day, count(*) AS requests, count(*) FILTER (WHERE cache_type = 'HIT') AS hits,
+       count(*) FILTER (WHERE cache_type = 'HIT') / count(*) AS hit_ratio,
+       CAST(coalesce(sum(sz) FILTER (WHERE cache_type = 'HIT'), 0) AS BIGINT) AS hit_bytes, CAST(sum(sz) AS BIGINT) AS bytes
+FROM ({TIMED_LOG_SQL}) GROUP BY 1
+"""
+
+CACHE_TYPE_SUMMARY_SQL = f"""
+SELECT cache_type, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes, avg(rt) AS mean_response_time,
+       max(rt) AS max_response_time, count(*) / sum(count(*)) OVER () AS share
+FROM ({VALID_LOG_SQL}) GROUP BY cache_type
+"""
+
+TOP_PATHS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INTEGER) AS rank, path, requests, bytes FROM (
+  SELECT path, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes FROM ({VALID_LOG_SQL}) GROUP BY path)
+ORDER BY requests DESC, path LIMIT 20
+"""
+
+TOP_CLIENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, client) AS INTEGER) AS rank, client, requests, bytes, mean_response_time FROM (
+  SELECT client, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes, avg(rt) AS mean_response_time
+  FROM ({VALID_LOG_SQL}) GROUP BY client)
+ORDER BY requests DESC, client LIMIT 20
+"""
+
+CLIENT_SESSIONS_SQL = f"""
+WITH t AS (SELECT client, epoch_s, sz FROM ({TIMED_LOG_SQL})),
+     g AS (SELECT *, CASE WHEN epoch_s - lag(epoch_s) OVER (PARTITION BY client ORDER BY epoch_s) <= 1800 THEN 0 ELSE 1 END AS st FROM t),
+     s AS (SELECT *, sum(st) OVER (PARTITION BY client ORDER BY epoch_s ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT client, make_timestamp(min(epoch_s) * 1000000) AS session_start, make_timestamp(max(epoch_s) * 1000000) AS session_end,
+       count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes
+FROM s GROUP BY client, sid
+"""
+
+LOG_DEDUP_SQL = """
+SELECT file_name, byte_offset, arg_min(host, received_at) AS host, min(received_at) AS received_at,
+       arg_min(line, received_at) AS line, count(*) AS copies
+FROM access_lines GROUP BY file_name, byte_offset
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (SELECT host, CAST(lt AS DATE) AS day,
+                  (epoch_us(received_at) - (epoch_us(lt) - CAST(7 * 3600 AS BIGINT) * 1000000)) / 1e6 AS delay
+           FROM ({LOG_REASONS_SQL}) WHERE n = 7 AND lt IS NOT NULL)
+SELECT host, day, count(*) AS lines, count(*) FILTER (WHERE delay > 3600) AS late,
+       count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share, CAST(floor(max(delay)) AS BIGINT) AS max_delay_s
+FROM t GROUP BY host, day
+"""

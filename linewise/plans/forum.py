@@ -288,3 +288,86 @@ def user_reputation_latest_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reputation_change_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return reputation_change(_users(spark, data_dir))
+
+
+# --------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same table as the job of the same name.
+
+_UNQUOTE = "CASE WHEN contains({f}, '\"') THEN substr({f}, 2, length({f}) - 2) ELSE {f} END"
+
+KEPT_USERS_SQL = f"""
+SELECT file_name, line_no, k AS user_id, CAST(v AS BIGINT) AS reputation FROM (
+  SELECT file_name, line_no, {_UNQUOTE.format(f='a[1]')} AS k, {_UNQUOTE.format(f='a[2]')} AS v
+  FROM (SELECT file_name, line_no, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS a FROM user_lines)
+  WHERE len(a) >= 2 AND NOT contains(a[1], 'user_ptr_id'))
+WHERE regexp_full_match(v, '[+-]?[0-9]+')
+"""
+
+KEPT_POSTS_SQL = f"""
+SELECT file_name, line_no, k AS user_id, CAST(v AS BIGINT) AS score FROM (
+  SELECT file_name, line_no, {_UNQUOTE.format(f='a[1]')} AS k, {_UNQUOTE.format(f='a[-1]')} AS v
+  FROM (SELECT file_name, line_no, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS a FROM post_lines)
+  WHERE len(a) >= 2 AND NOT contains(a[1], 'id') AND length(a[-1]) >= 3)
+WHERE regexp_full_match(v, '[+-]?[0-9]+')
+"""
+
+REPUTATION_SCORE_SQL = f"""
+WITH u AS (SELECT user_id, max(reputation) AS r FROM ({KEPT_USERS_SQL}) GROUP BY 1),
+     p AS (SELECT user_id, avg(score) FILTER (WHERE score >= 0) AS m FROM ({KEPT_POSTS_SQL}) GROUP BY 1)
+SELECT coalesce(u.user_id, p.user_id) AS user_id, coalesce(r, 0) AS reputation, coalesce(m, 0.0) AS mean_score
+FROM u FULL JOIN p ON u.user_id = p.user_id
+"""
+
+REPUTATION_SCORE_STATS_SQL = f"""
+WITH u AS (SELECT user_id, max(reputation) AS r FROM ({KEPT_USERS_SQL}) GROUP BY 1),
+     p AS (SELECT user_id, count(*) AS n, CAST(sum(score) AS BIGINT) AS s FROM ({KEPT_POSTS_SQL}) GROUP BY 1)
+SELECT coalesce(u.user_id, p.user_id) AS user_id, coalesce(r, 0) AS reputation, coalesce(n, 0) AS cnt,
+       coalesce(s, 0) AS score_sum, CASE WHEN n > 0 THEN s / n ELSE 'NaN'::DOUBLE END AS mean_score
+FROM u FULL JOIN p ON u.user_id = p.user_id
+"""
+
+USERS_PARSED_SQL = f"""
+SELECT file_name, line_no, CAST(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS dump_date,
+       user_id, reputation FROM ({KEPT_USERS_SQL})
+"""
+
+POSTS_PARSED_SQL = f"SELECT file_name, line_no, user_id, score FROM ({KEPT_POSTS_SQL})"
+
+USERS_WITHOUT_POSTS_SQL = f"""
+SELECT user_id, max(reputation) AS reputation FROM ({KEPT_USERS_SQL})
+WHERE user_id NOT IN (SELECT user_id FROM ({KEPT_POSTS_SQL})) GROUP BY user_id
+"""
+
+ORPHAN_POST_OWNERS_SQL = f"""
+SELECT user_id, count(*) AS posts, CAST(sum(score) AS BIGINT) AS score_sum FROM ({KEPT_POSTS_SQL})
+WHERE user_id NOT IN (SELECT user_id FROM ({KEPT_USERS_SQL})) GROUP BY user_id
+"""
+
+POST_SCORE_SUMMARIES_SQL = (
+    f"SELECT file_name, user_id, count(*) AS cnt, CAST(sum(score) AS BIGINT) AS score_sum "
+    f"FROM ({KEPT_POSTS_SQL}) GROUP BY 1, 2"
+)
+
+POST_SCORE_HISTOGRAM_SQL = (
+    f"SELECT score, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share FROM ({KEPT_POSTS_SQL}) GROUP BY score"
+)
+
+TOP_USERS_BY_MEAN_SCORE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mean_score DESC, reputation DESC, user_id) AS INTEGER) AS rank,
+       user_id, reputation, mean_score
+FROM ({REPUTATION_SCORE_SQL}) ORDER BY mean_score DESC, reputation DESC, user_id LIMIT 20
+"""
+
+REPUTATION_CHANGE_SQL = f"""
+WITH d AS (SELECT user_id, dump_date, max(reputation) AS rep FROM ({USERS_PARSED_SQL}) GROUP BY 1, 2)
+SELECT user_id, min(dump_date) AS first_dump, max(dump_date) AS last_dump,
+       arg_min(rep, dump_date) AS first_reputation, arg_max(rep, dump_date) AS last_reputation,
+       arg_max(rep, dump_date) - arg_min(rep, dump_date) AS change
+FROM d GROUP BY user_id
+"""
+
+USER_REPUTATION_LATEST_SQL = f"""
+WITH d AS (SELECT user_id, dump_date, max(reputation) AS rep FROM ({USERS_PARSED_SQL}) GROUP BY 1, 2)
+SELECT user_id, arg_max(rep, dump_date) AS reputation, max(dump_date) AS dump_date, count(*) AS dumps
+FROM d GROUP BY user_id
+"""

@@ -212,3 +212,62 @@ def measurements_parsed_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.measurement_rejects(_lines(spark, data_dir, "file_name", "line_no", "line"))
+
+
+# --------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same table as the job of the same name.
+
+KEPT_READINGS_SQL = r"""
+SELECT file_name, line_no, line, a[1] AS date_text, substr(a[1], 3) AS period,
+       CAST(trim(a[-1], chr(32) || chr(9)) AS DOUBLE) AS value
+FROM (SELECT file_name, line_no, line, list_filter(string_split(line, ','), lambda x: x <> '') AS a FROM measure_lines)
+WHERE len(a) >= 2 AND length(a[1]) >= 2
+  AND regexp_full_match(a[-1], '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*')
+"""
+
+PERIOD_MEAN_SQL = f"SELECT period, avg(value) AS mean_value FROM ({KEPT_READINGS_SQL}) GROUP BY period"
+
+PERIOD_MEAN_MERGED_SQL = (
+    f"SELECT period, sum(value) AS total, count(*) AS cnt, sum(value) / count(*) AS mean_value "
+    f"FROM ({KEPT_READINGS_SQL}) GROUP BY period"
+)
+
+PERIOD_SUMMARIES_SQL = (
+    f"SELECT file_name, period, sum(value) AS total, count(*) AS cnt FROM ({KEPT_READINGS_SQL}) GROUP BY file_name, period"
+)
+
+PERIOD_EXTREMES_SQL = (
+    f"SELECT period, count(*) AS cnt, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value "
+    f"FROM ({KEPT_READINGS_SQL}) GROUP BY period"
+)
+
+STATION_PERIOD_MEAN_SQL = (
+    "SELECT regexp_extract(file_name, 'readings/([^/]*)/', 1) AS station, period, count(*) AS cnt, avg(value) AS mean_value "
+    f"FROM ({KEPT_READINGS_SQL}) GROUP BY 1, 2"
+)
+
+MEASUREMENTS_PARSED_SQL = (
+    "SELECT file_name, line_no, regexp_extract(file_name, 'readings/([^/]*)/', 1) AS station, date_text, period, value "
+    f"FROM ({KEPT_READINGS_SQL})"
+)
+
+PERIOD_ANOMALIES_SQL = f"""
+WITH k AS ({KEPT_READINGS_SQL}),
+     s AS (SELECT period, avg(value) AS m, stddev_pop(value) AS sd FROM k GROUP BY period)
+SELECT file_name, line_no, k.period, value, m AS period_mean, sd AS period_sd
+FROM k JOIN s USING (period) WHERE sd > 0 AND abs(value - m) > 3 * sd
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no
+FROM measure_lines WHERE regexp_matches(line, '[^ ]') GROUP BY file_name, line HAVING count(*) >= 2
+"""
+
+MEASUREMENT_REJECTS_SQL = r"""
+SELECT file_name, line_no, line,
+       CASE WHEN len(a) = 0 THEN 'no_fields' WHEN len(a) = 1 THEN 'one_field'
+            WHEN length(a[1]) < 2 THEN 'short_date' ELSE 'bad_value' END AS reason
+FROM (SELECT file_name, line_no, line, list_filter(string_split(line, ','), lambda x: x <> '') AS a FROM measure_lines)
+WHERE NOT (len(a) >= 2 AND length(a[1]) >= 2
+           AND regexp_full_match(a[-1], '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*'))
+"""

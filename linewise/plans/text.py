@@ -247,3 +247,68 @@ def approx_distinct_words_by_file_at(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_words_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(_text(spark, data_dir, "line"))
+
+
+# --------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same table as the job of the same name, over the
+# input tables registered as views under their names.
+
+RAW_TOKENS_SQL = r"SELECT file_name, landed_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines"
+
+NORMALIZED_TOKENS_SQL = (
+    r"SELECT file_name, landed_at, regexp_replace(tok, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word "
+    r"FROM (SELECT file_name, landed_at, unnest(regexp_extract_all(lower(line), '[^ \t\n\r\f_|$#<>,]+')) AS tok FROM text_lines)"
+)
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM ({RAW_TOKENS_SQL}) GROUP BY word"
+
+NORMALIZED_WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM ({NORMALIZED_TOKENS_SQL}) GROUP BY word"
+
+TOP_WORDS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt "
+    f"FROM ({NORMALIZED_WORD_COUNT_SQL}) ORDER BY cnt DESC, word LIMIT 20"
+)
+
+WORD_COUNT_BY_FILE_SQL = f"SELECT file_name, word, count(*) AS cnt FROM ({RAW_TOKENS_SQL}) GROUP BY file_name, word"
+
+TOP_WORDS_BY_FILE_SQL = (
+    "SELECT file_name, CAST(rank AS INTEGER) AS rank, word, cnt FROM ("
+    "SELECT file_name, word, cnt, row_number() OVER (PARTITION BY file_name ORDER BY cnt DESC, word) AS rank "
+    f"FROM (SELECT file_name, word, count(*) AS cnt FROM ({NORMALIZED_TOKENS_SQL}) GROUP BY file_name, word)) WHERE rank <= 20"
+)
+
+TOP_WORDS_DAILY_SQL = (
+    "SELECT day, CAST(rank AS INTEGER) AS rank, word, cnt FROM ("
+    "SELECT day, word, cnt, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, word) AS rank "
+    f"FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, word, count(*) AS cnt FROM ({NORMALIZED_TOKENS_SQL}) GROUP BY 1, 2)) "
+    "WHERE rank <= 20"
+)
+
+WORD_FREQUENCY_RANKED_SQL = (
+    f"SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM ({WORD_COUNT_SQL})"
+)
+
+WORD_DOCUMENT_FREQUENCY_SQL = (
+    f"SELECT word, count(DISTINCT file_name) AS files, count(*) AS cnt FROM ({NORMALIZED_TOKENS_SQL}) GROUP BY word"
+)
+
+CORPUS_FILE_STATS_SQL = r"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE len(regexp_extract_all(line, '[^ \t\n\r\f]+')) = 0) AS empty_lines,
+       CAST(sum(len(regexp_extract_all(line, '[^ \t\n\r\f]+'))) AS BIGINT) AS tokens,
+       CAST(sum(length(line)) AS BIGINT) AS chars, CAST(max(length(line)) AS BIGINT) AS max_line_chars,
+       min(landed_at) AS landed_at
+FROM text_lines GROUP BY file_name
+"""
+
+REPEATED_LINES_SQL = r"""
+SELECT line, count(DISTINCT file_name) AS files, count(*) AS occurrences, min(file_name) AS first_file
+FROM text_lines WHERE regexp_matches(line, '[^ \t\n\r\f]') GROUP BY line HAVING count(DISTINCT file_name) >= 2
+"""
+
+WORD_COUNT_SKEW_REPORT_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL}), r AS (SELECT cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rk FROM c),
+     n AS (SELECT sum(cnt) AS total FROM c), k AS (SELECT unnest([1, 10, 100, 1000]) AS k)
+SELECT CAST(k.k AS INTEGER) AS k, CAST(sum(r.cnt) AS BIGINT) AS top_cnt, sum(r.cnt) / any_value(n.total) AS top_share
+FROM k, r, n WHERE r.rk <= k.k GROUP BY k.k
+"""
