@@ -1,41 +1,69 @@
 """Access-log request times.
 
 Field 3 of a log record is ``[dd/Mon/yyyy:HH:mm:ss`` (the closing ``+0700]`` is
-field 4). It is local wall-clock time at UTC+07:00. The expressions below do not
-depend on the session time zone: the instant is parsed with an explicit offset
-and the local wall-clock time is parsed as a timestamp without time zone.
+field 4). It is local wall-clock time at UTC+07:00. The text is checked against
+the layout with one regular expression, split into its six parts and built
+with ``try_make_timestamp_ntz``; an impossible time (31/Nov, hour 24, second 60)
+is NULL. Epoch seconds are the distance from 1970-01-01 minus the offset, so
+nothing depends on the session time zone and no date formatter runs per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Layout of the request time once the leading bracket is removed.
-LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+# English month abbreviations in calendar order, as written in the log.
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# The fixed offset of the log's wall clock.
-LOG_UTC_OFFSET = "+0700"
+# Layout of the field: [dd/Mon/yyyy:HH:mm:ss
+LOG_TIME_PATTERN = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+
+# Offset of the log's wall clock from UTC, in seconds (+07:00).
+LOG_UTC_OFFSET_SECONDS = 7 * 3600
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_bracket(ts_text: Column | str) -> Column:
+def _month_number(abbrev: Column) -> Column:
+    lookup = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m.lower()), F.lit(i + 1))])
+    return F.try_element_at(lookup, F.lower(abbrev))
+
+
+def _epoch_ntz() -> Column:
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def request_local(ts_text: Column | str) -> Column:
+    """Local wall-clock time (timestamp_ntz) of the field; NULL when not a real time.
+
+    ``try_make_timestamp_ntz`` rejects impossible dates; a 60th second, which it
+    would roll into the next minute, is rejected by the layout check.
+    """
     t = _col(ts_text)
-    return F.when(t.startswith("["), t.substr(F.lit(2), F.length(t))).otherwise(t)
+    p = F.split(t.substr(F.lit(2), F.lit(20)), "[/:]")
+    local = F.try_make_timestamp_ntz(
+        F.get(p, 2).cast("int"), _month_number(F.get(p, 1)), F.get(p, 0).cast("int"),
+        F.get(p, 3).cast("int"), F.get(p, 4).cast("int"), F.get(p, 5).cast("int"),
+    )
+    return F.when(t.rlike(LOG_TIME_PATTERN), local)
 
 
-def request_instant(ts_text: Column | str, offset: str = LOG_UTC_OFFSET) -> Column:
-    """UTC instant (timestamp) of a ``[dd/Mon/yyyy:HH:mm:ss`` field; NULL when not a real time."""
-    text = F.concat(strip_bracket(ts_text), F.lit(" " + offset))
-    return F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT + " XX"))
+def with_request_time(df: DataFrame, ts_text: str = "ts_text", offset_seconds: int = LOG_UTC_OFFSET_SECONDS) -> DataFrame:
+    """Add local_time (timestamp_ntz), epoch_s and request_time (UTC instant) from a time field."""
+    from linewise.operators.columns import with_computed_once
 
+    with_local = with_computed_once(df, local_time=request_local(ts_text))
+    with_epoch = with_local.withColumn(
+        "epoch_s", F.timestamp_diff("SECOND", _epoch_ntz(), F.col("local_time")) - offset_seconds)
+    return with_epoch.withColumn("request_time", F.timestamp_seconds("epoch_s"))
 
-def request_local(ts_text: Column | str, instant: Column) -> Column:
-    """Local wall-clock time (timestamp_ntz) of the field, NULL where ``instant`` is NULL."""
-    return F.when(instant.isNotNull(), F.to_timestamp_ntz(strip_bracket(ts_text), F.lit(LOG_TIME_FORMAT)))
+
+def request_instant(ts_text: Column | str, offset_seconds: int = LOG_UTC_OFFSET_SECONDS) -> Column:
+    """UTC instant (timestamp) of a ``[dd/Mon/yyyy:HH:mm:ss`` field; NULL when not a real time."""
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_ntz(), request_local(ts_text)) - offset_seconds)
 
 
 def epoch_seconds(instant: Column | str) -> Column:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import field, parse_integer, parse_number, split_keep_empty
-from linewise.functions.logtime import epoch_seconds, request_instant, request_local
+from linewise.functions.logtime import with_request_time
+from linewise.operators.columns import with_computed_once
 
 # Number of space-separated fields in a well-formed record.
 RECORD_FIELDS = 7
@@ -42,28 +43,20 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     size, request_time (UTC instant), local_time (timestamp_ntz), epoch_s,
     reason and valid. Typed fields are NULL unless the line has seven fields.
     """
-    f = split_keep_empty("line", " ")
-    n = F.size(f)
-    seven = n == RECORD_FIELDS
-    with_fields = lines.select(
-        "*",
-        n.cast("int").alias("n_fields"),
-        F.when(seven, parse_number(field(f, 1))).alias("response_time"),
-        F.when(seven, field(f, 2)).alias("client"),
-        F.when(seven, field(f, 3)).alias("cache_type"),
-        F.when(seven, field(f, 4)).alias("ts_text"),
-        F.when(seven, field(f, 6)).alias("path"),
-        F.when(seven, parse_integer(field(f, 7))).alias("size"),
-    )
-    instant = request_instant("ts_text")
-    with_time = with_fields.select(
-        "*",
-        instant.alias("request_time"),
-    ).select(
-        "*",
-        request_local("ts_text", F.col("request_time")).alias("local_time"),
-        epoch_seconds("request_time").alias("epoch_s"),
-    )
+    split = with_computed_once(lines, _f=split_keep_empty("line", " "))
+    f = F.col("_f")
+    seven = F.size(f) == RECORD_FIELDS
+    with_fields = with_computed_once(
+        split,
+        n_fields=F.size(f).cast("int"),
+        response_time=F.when(seven, parse_number(field(f, 1))),
+        client=F.when(seven, field(f, 2)),
+        cache_type=F.when(seven, field(f, 3)),
+        ts_text=F.when(seven, field(f, 4)),
+        path=F.when(seven, field(f, 6)),
+        size=F.when(seven, parse_integer(field(f, 7))),
+    ).drop("_f")
+    with_time = with_request_time(with_fields, "ts_text")
     rt, size = F.col("response_time"), F.col("size")
     reason = (
         F.when(F.col("n_fields") != RECORD_FIELDS, F.lit("fields"))
@@ -73,9 +66,8 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("request_time").isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )
-    return with_time.select("*", reason.alias("reason")).withColumn(
-        "valid", F.col("reason").isin("ok", "bad_time")
-    )
+    with_reason = with_computed_once(with_time, reason=reason)
+    return with_reason.withColumn("valid", F.col("reason").isin("ok", "bad_time"))
 
 
 def fail_on_malformed(parsed: DataFrame) -> DataFrame:
