@@ -271,3 +271,30 @@ FROM (SELECT file_name, line_no, line, list_filter(string_split(line, ','), lamb
 WHERE NOT (len(a) >= 2 AND length(a[1]) >= 2
            AND regexp_full_match(a[-1], '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*'))
 """
+
+
+# --------------------------------------------------------- incremental runs
+
+
+def period_mean_incremental(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Stored (period, total, cnt, mean_value) kept current by daily runs over landed files."""
+    from linewise.operators.incremental import catch_up
+    from linewise.plans.text import utc_day
+
+    def summarize(day_lines: DataFrame) -> DataFrame:
+        return mean_partials(M.measurements(day_lines), "period", "value")
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_partials(old.select("period", "total", "cnt").unionByName(new), "period").drop("mean_value")
+
+    stored = catch_up(spark, lines.select("file_name", "landed_at", "line"), store_dir, utc_day("landed_at"),
+                      summarize, merge)
+    return stored.select("period", "total", "cnt", (F.col("total") / F.col("cnt")).alias("mean_value"))
+
+
+def period_mean_incremental_at(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Runs every landing day into ``store_dir`` (a new folder under the checkpoint folder by default)."""
+    from linewise.session import fresh_folder
+
+    return period_mean_incremental(spark, _lines(spark, data_dir, "file_name", "landed_at", "line"),
+                                   store_dir or fresh_folder(spark, "period-mean-store"))

@@ -312,3 +312,22 @@ WITH c AS ({WORD_COUNT_SQL}), r AS (SELECT cnt, row_number() OVER (ORDER BY cnt
 SELECT CAST(k.k AS INTEGER) AS k, CAST(sum(r.cnt) AS BIGINT) AS top_cnt, sum(r.cnt) / any_value(n.total) AS top_share
 FROM k, r, n WHERE r.rk <= k.k GROUP BY k.k
 """
+
+
+# --------------------------------------------------------- incremental runs
+
+
+def word_count_incremental(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Stored (word, cnt) kept current by daily runs over files landed that UTC day."""
+    from linewise.operators.incremental import catch_up
+
+    return catch_up(spark, lines.select("file_name", "landed_at", "line"), store_dir, utc_day("landed_at"),
+                    word_count, lambda old, new: merge_word_counts(old, new))
+
+
+def word_count_incremental_at(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Runs every landing day into ``store_dir`` (a new folder under the checkpoint folder by default)."""
+    from linewise.session import fresh_folder
+
+    return word_count_incremental(spark, _text(spark, data_dir, "file_name", "landed_at", "line"),
+                                  store_dir or fresh_folder(spark, "word-count-store"))

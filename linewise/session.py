@@ -51,3 +51,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and return it with its lineage cut."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing folder under the checkpoint folder, for a job's own store."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
