@@ -57,8 +57,12 @@ def reputation_score(user_lines: DataFrame, post_lines: DataFrame, on_error: str
 
 def reputation_score_mixed(user_lines: DataFrame, post_lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """The same result from one input mixing both kinds of line; one aggregate, no join."""
-    cols = ["line"]
-    rows = S.mixed(user_lines.select(*cols).unionByName(post_lines.select(*cols)), on_error)
+    return reputation_score_from_mixed(user_lines.select("line").unionByName(post_lines.select("line")), on_error)
+
+
+def reputation_score_from_mixed(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """(user_id, reputation, mean_score) from lines of either kind, the kind decided by field count."""
+    rows = S.mixed(lines.select("line"), on_error)
     is_user = F.col("source") == "user"
     is_post_nonneg = (F.col("source") == "post") & (F.col("value") >= 0)
     agg = rows.groupBy("user_id").agg(

@@ -98,8 +98,12 @@ def seven_field_records(lines: DataFrame) -> DataFrame:
     return parse_access_lines(lines).filter(F.col("n_fields") == RECORD_FIELDS)
 
 
-def access_log_parsed(lines: DataFrame) -> DataFrame:
-    """Typed table with a validity flag and the reason (NULL for good records)."""
+def access_log_parsed(lines: DataFrame, with_day: bool = False) -> DataFrame:
+    """Typed table with a validity flag and the reason (NULL for good records).
+
+    ``with_day`` adds ``day``, the local request date, to partition the stored table by.
+    """
+    extra = [F.to_date("local_time").alias("day")] if with_day else []
     return parse_access_lines(lines).select(
         "file_name",
         "byte_offset",
@@ -112,4 +116,5 @@ def access_log_parsed(lines: DataFrame) -> DataFrame:
         "size",
         "valid",
         F.when(F.col("reason") != "ok", F.col("reason")).alias("reason"),
+        *extra,
     )
