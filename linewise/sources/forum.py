@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import field, parse_integer, split_skip_empty, unquote
+from linewise.operators.columns import with_computed_once
 
 # Header markers: a user line whose first field contains USER_HEADER, or a post
 # line whose first field contains POST_HEADER, is a header and is skipped.
@@ -44,17 +45,23 @@ def dump_date(file_name: Column | str) -> Column:
 
 
 def _parsed(lines: DataFrame, reason: Column, user_id: Column, value: Column, extra: dict[str, Column]) -> DataFrame:
-    out = lines.select("*", reason.alias("reason"), *[c.alias(n) for n, c in extra.items()])
-    return out.select(
-        "*",
-        F.when(F.col("reason").isNull(), user_id).alias("user_id"),
-        F.when(F.col("reason").isNull(), value).alias("value"),
+    kept = F.col("reason").isNull()
+    parsed = with_computed_once(lines, reason=reason, _key=user_id, _value=value, **extra)
+    return parsed.select(
+        *[c for c in parsed.columns if c not in ("_key", "_value", "_f")],
+        F.when(kept, F.col("_key")).alias("user_id"),
+        F.when(kept, F.col("_value")).alias("value"),
     )
 
 
+def _fields(lines: DataFrame) -> DataFrame:
+    return with_computed_once(lines, _f=split_skip_empty("line", "\t"))
+
+
 def parse_user_lines(lines: DataFrame, marker: str = USER_HEADER) -> DataFrame:
     """Every row with reason, user_id and value (the reputation)."""
-    f = split_skip_empty("line", "\t")
+    split = _fields(lines)
+    f = F.col("_f")
     first = field(f, 1)
     value = parse_integer(unquote(field(f, 2)))
     reason = (
@@ -62,12 +69,13 @@ def parse_user_lines(lines: DataFrame, marker: str = USER_HEADER) -> DataFrame:
         .when(F.size(f) < 2, F.lit("single_field"))
         .when(value.isNull(), F.lit("bad_integer"))
     )
-    return _parsed(lines, reason, unquote(first), value, {})
+    return _parsed(split, reason, unquote(first), value, {})
 
 
 def parse_post_lines(lines: DataFrame, marker: str = POST_HEADER, min_len: int = MIN_VALUE_LENGTH) -> DataFrame:
     """Every row with reason, user_id and value (the score)."""
-    f = split_skip_empty("line", "\t")
+    split = _fields(lines)
+    f = F.col("_f")
     first = field(f, 1)
     last = field(f, -1)
     value = parse_integer(unquote(last))
@@ -77,12 +85,13 @@ def parse_post_lines(lines: DataFrame, marker: str = POST_HEADER, min_len: int =
         .when(F.length(last) < min_len, F.lit("short"))
         .when(value.isNull(), F.lit("bad_integer"))
     )
-    return _parsed(lines, reason, unquote(first), value, {})
+    return _parsed(split, reason, unquote(first), value, {})
 
 
 def parse_mixed_lines(lines: DataFrame, marker: str = POST_HEADER, min_len: int = MIN_VALUE_LENGTH) -> DataFrame:
     """Every row with reason, source ('user' or 'post'), user_id and value (the second field)."""
-    f = split_skip_empty("line", "\t")
+    split = _fields(lines)
+    f = F.col("_f")
     first = field(f, 1)
     second = field(f, 2)
     value = parse_integer(unquote(second))
@@ -93,8 +102,8 @@ def parse_mixed_lines(lines: DataFrame, marker: str = POST_HEADER, min_len: int
         .when(value.isNull(), F.lit("bad_integer"))
     )
     source = F.when(F.size(f) >= 3, F.lit("user")).when(F.size(f) == 2, F.lit("post"))
-    parsed = _parsed(lines, reason, unquote(first), value, {})
-    return parsed.withColumn("source", F.when(F.col("reason").isNull(), source))
+    parsed = _parsed(split, reason, unquote(first), value, {"_source": source})
+    return parsed.withColumn("source", F.when(F.col("reason").isNull(), F.col("_source"))).drop("_source")
 
 
 def _strict(parsed: DataFrame, what: str, fatal: tuple[str, ...]) -> DataFrame:

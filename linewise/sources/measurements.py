@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import field, parse_decimal, path_segment, split_skip_empty
+from linewise.operators.columns import with_computed_once
 
 # Reasons a measurement line is rejected, in the order they are tested.
 REJECT_REASONS = ("no_fields", "one_field", "short_date", "bad_value")
 
 
-def measurement_columns(line: Column | str = "line") -> dict[str, Column]:
-    """Expressions for date_text, period, value and reason of a raw measurement line."""
-    fields = split_skip_empty(line, ",")
+def measurement_columns(fields: Column) -> dict[str, Column]:
+    """Expressions for date_text, period, value and reason of a line split into ``fields``."""
     n = F.size(fields)
     date_text = field(fields, 1)
     value = parse_decimal(field(fields, -1))
@@ -40,13 +40,16 @@ def measurement_columns(line: Column | str = "line") -> dict[str, Column]:
 
 def parse_measure_lines(lines: DataFrame) -> DataFrame:
     """Every input row with date_text, period, value and reason (NULL when the line parses)."""
-    cols = measurement_columns("line")
-    out = lines.select("*", cols["reason"].alias("reason"))
-    return out.select(
-        "*",
-        F.when(F.col("reason").isNull(), cols["date_text"]).alias("date_text"),
-        F.when(F.col("reason").isNull(), cols["period"]).alias("period"),
-        F.when(F.col("reason").isNull(), cols["value"]).alias("value"),
+    split = with_computed_once(lines, _f=split_skip_empty("line", ","))
+    cols = measurement_columns(F.col("_f"))
+    parsed = with_computed_once(split, reason=cols["reason"], _value=cols["value"])
+    kept = F.col("reason").isNull()
+    return parsed.select(
+        *[c for c in lines.columns],
+        "reason",
+        F.when(kept, cols["date_text"]).alias("date_text"),
+        F.when(kept, cols["period"]).alias("period"),
+        F.when(kept, F.col("_value")).alias("value"),
     )
 
 
