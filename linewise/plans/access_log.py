@@ -239,8 +239,9 @@ def log_hot_key_report(lines: DataFrame, k: int = HOT_KEY_TOP) -> DataFrame:
 # ------------------------------------------------------------- jobs on tables
 
 
-def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines").select(*(cols or ("host", "file_name", "byte_offset", "received_at", "line")))
+def _log(spark: SparkSession, data_dir: str, *cols: str, spread: bool = True) -> DataFrame:
+    all_cols = ("host", "file_name", "byte_offset", "received_at", "line")
+    return read_table(spark, data_dir, "access_lines", spread=spread).select(*(cols or all_cols))
 
 
 def log_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +313,8 @@ def approx_distinct_clients_daily_at(spark: SparkSession, data_dir: str) -> Data
 
 
 def sample_access_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sample_access_lines(_log(spark, data_dir))
+    # Sampled straight off the file splits, so the sample depends on the input alone.
+    return sample_access_lines(_log(spark, data_dir, spread=False))
 
 
 def log_hot_key_report_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,7 +175,11 @@ def approx_reputation_quantiles(user_lines: DataFrame, accuracy: int = QUANTILE_
 
 def user_reputation_latest(user_lines: DataFrame) -> DataFrame:
     """(user_id, reputation, dump_date, dumps): each user's row from the latest dump listing them."""
-    rows = S.users_parsed(user_lines)
+    return user_reputation_latest_from_rows(S.users_parsed(user_lines))
+
+
+def user_reputation_latest_from_rows(rows: DataFrame) -> DataFrame:
+    """The current user table from parsed user rows (user_id, reputation, dump_date)."""
     latest = F.max(F.struct("dump_date", "reputation"))
     return rows.groupBy("user_id").agg(
         latest.alias("latest"), F.count_distinct("dump_date").alias("dumps")

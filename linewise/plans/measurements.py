@@ -158,8 +158,8 @@ def measurement_file_quality(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- jobs on tables
 
 
-def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, data_dir, "measure_lines").select(*cols)
+def _lines(spark: SparkSession, data_dir: str, *cols: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, data_dir, "measure_lines", spread=spread).select(*cols)
 
 
 def period_mean_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,8 @@ def approx_period_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_period_mean_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampled_period_mean(_lines(spark, data_dir, "line"))
+    # Sampled straight off the file splits, so the sample depends on the input alone.
+    return sampled_period_mean(_lines(spark, data_dir, "line", spread=False))
 
 
 def period_anomalies_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,22 @@ def test_sessions_split_only_on_gaps_over_thirty_minutes(spark):
     times = ["00:00:00", "00:30:00", "01:00:01", "01:00:01"]
     got = A.client_sessions(lines_df(spark, [base.format(t) for t in times])).orderBy("session_start").collect()
     assert [(r["requests"], r["bytes"]) for r in got] == [(2, 20), (2, 20)]
+
+
+def test_user_dumps_upsert_in_date_order_and_reapply_changes_nothing(spark):
+    from linewise.sources.forum import users_parsed
+
+    dumps = {
+        "dumps/users-2018-11-28.000.tsv": ['"user_ptr_id"\t"reputation"', '"1"\t"10"', '"2"\t"20"', '"2"\t"25"'],
+        "dumps/users-2018-12-09.000.tsv": ["user_ptr_id\treputation", "1\t15", "3\t7"],
+    }
+    frames = {name: users_parsed(lines_df(spark, rows, name)) for name, rows in dumps.items()}
+    empty = spark.createDataFrame([], "user_id string, reputation bigint, dump_date date, dumps bigint")
+    table = empty
+    for name in sorted(frames):
+        table = FO.upsert_user_dump(table, frames[name])
+    once = as_pairs(table, "user_id", "reputation", "dumps")
+    again = as_pairs(FO.upsert_user_dump(table, frames[sorted(frames)[-1]]), "user_id", "reputation", "dumps")
+    both = frames[sorted(frames)[0]].unionByName(frames[sorted(frames)[1]])
+    direct = as_pairs(FO.user_reputation_latest_from_rows(both), "user_id", "reputation", "dumps")
+    assert once == again == direct == [("1", 15, 2), ("2", 25, 1), ("3", 7, 1)]
