@@ -34,13 +34,19 @@ def top_k_per_group(
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Every row with its position 1, 2, 3, ... in ``order`` (a total order, so no ties).
+    """Every row with its position 1, 2, 3, ... in ``order``.
 
     The rows are range-partitioned and sorted, each row gets its index inside its
     partition, and the sorted table is checkpointed so the indexes are stable.
     Partition sizes (one row per partition) are turned into start offsets.
+
+    Rows equal in ``order`` (identical copies) stay consecutive, but a hashed
+    tiebreak lets the range partitioner split a long run of them over several
+    tasks, so one hot key cannot land in a single partition.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    tie = F.xxhash64(F.monotonically_increasing_id())
+    keyed = df.withColumn("_tie", tie)
+    sorted_rows = keyed.orderBy(*order, F.col("_tie")).drop("_tie").withColumn("_rid", F.monotonically_increasing_id())
     sorted_rows = materialize(sorted_rows)
     part = F.shiftright(F.col("_rid"), 33)
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

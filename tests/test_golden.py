@@ -164,3 +164,17 @@ def test_user_dumps_upsert_in_date_order_and_reapply_changes_nothing(spark):
     both = frames[sorted(frames)[0]].unionByName(frames[sorted(frames)[1]])
     direct = as_pairs(FO.user_reputation_latest_from_rows(both), "user_id", "reputation", "dumps")
     assert once == again == direct == [("1", 15, 2), ("2", 25, 1), ("3", 7, 1)]
+
+
+def test_statistics_text_reads_back_in_any_entry_order(spark):
+    text = spark.createDataFrame([
+        ("1\t{reputation=100, cnt=3, score=3, res_score=1.0}",),
+        ("2\t{res_score=1.0E-4, score=-3, cnt=1, reputation=-5}",),
+        ("3\t{cnt=0, reputation=7, score=0, res_score=NaN}",),
+        ("4\t{reputation=0, cnt=1}",),
+    ], "line string")
+    got = {r["user_id"]: r for r in FO.read_stats_text(text).collect()}
+    assert (got["1"]["reputation"], got["1"]["cnt"], got["1"]["score_sum"], got["1"]["mean_score"]) == (100, 3, 3, 1.0)
+    assert (got["2"]["reputation"], got["2"]["score_sum"], got["2"]["mean_score"]) == (-5, -3, 1.0e-4)
+    assert math.isnan(got["3"]["mean_score"]) and got["3"]["cnt"] == 0
+    assert got["4"]["score_sum"] is None and got["4"]["mean_score"] is None

@@ -196,3 +196,15 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert "TakeOrderedAndProject" in top
     scan = M.period_mean_at(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in scan
+
+
+def test_global_rank_splits_a_hot_run_of_equal_keys(spark):
+    from linewise.operators.ordering import global_rank
+
+    # A third of the rows share one key; positions must still be 1..n in key order.
+    rows = [(1, "hot")] * 3000 + [(i, f"k{i:05d}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(8)
+    ranked = global_rank(df, [F.col("k").asc(), F.col("v").asc()], "pos").toPandas().sort_values("pos")
+    assert list(ranked["pos"]) == list(range(1, len(rows) + 1))
+    expected = sorted(rows)
+    assert list(zip(ranked["k"], ranked["v"])) == expected
