@@ -1,0 +1,133 @@
+"""Whole-table cleaning steps: DataFrame in, DataFrame out, made of built-in expressions.
+
+The readers in ``linewise.sources`` compose these rules into their parsers;
+they are exposed here one by one for jobs over other layouts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linewise.functions.fields import field, parse_decimal, parse_integer, split_keep_empty, split_skip_empty
+from linewise.functions.fields import unquote as unquote_col
+from linewise.functions.logtime import LOG_UTC_OFFSET_SECONDS, with_request_time
+from linewise.functions.metrics import pack_metrics as pack_col
+from linewise.functions.metrics import safe_ratio as ratio_col
+from linewise.functions.metrics import unpack_metric
+
+
+def pick_fields(df: DataFrame, col: str, sep: str, positions: Mapping[str, int], skip_empty: bool) -> DataFrame:
+    """Add named fields by 1-based position (negative from the end) and ``n_fields``."""
+    arr = split_skip_empty(col, sep) if skip_empty else split_keep_empty(col, sep)
+    with_arr = df.withColumn("_fields", arr)
+    out = with_arr.select("*", F.size("_fields").cast("int").alias("n_fields"),
+                          *[field(F.col("_fields"), p).alias(n) for n, p in positions.items()])
+    return out.drop("_fields")
+
+
+def drop_headers(df: DataFrame, col: str, marker: str) -> DataFrame:
+    """Drop rows whose ``col`` contains ``marker`` anywhere (a header, or a key that looks like one)."""
+    return df.filter(~F.coalesce(F.col(col).contains(marker), F.lit(False)))
+
+
+def drop_short_values(df: DataFrame, col: str, min_len: int = 3) -> DataFrame:
+    """Drop rows whose raw ``col`` (quotes included) is shorter than ``min_len``."""
+    return df.filter(F.length(col) >= min_len)
+
+
+def classify_by_width(df: DataFrame, n_fields: str = "n_fields", source: str = "source") -> DataFrame:
+    """Three or more fields is a user row, exactly two a post row; others get NULL."""
+    n = F.col(n_fields)
+    return df.withColumn(source, F.when(n >= 3, F.lit("user")).when(n == 2, F.lit("post")))
+
+
+def require_field_count(df: DataFrame, n: int = 7, n_fields: str = "n_fields") -> DataFrame:
+    """Keep rows with exactly ``n`` fields."""
+    return df.filter(F.col(n_fields) == n)
+
+
+def require_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep rows where every column is > 0 (NULL fails)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.coalesce(F.col(c) > 0, F.lit(False))
+    return df.filter(cond)
+
+
+def drop_sentinel(df: DataFrame, col: str, sentinel: str = "-") -> DataFrame:
+    """Drop rows whose ``col`` is the sentinel for a missing value."""
+    return df.filter(F.col(col) != sentinel)
+
+
+def mask_negative(df: DataFrame, col: str) -> DataFrame:
+    """Replace negative values by NULL so sums and counts skip them while the row's key stays."""
+    return df.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))
+
+
+def unquote(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop the first and last character of each field that contains a double quote."""
+    return df.select(*[unquote_col(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def period_key(df: DataFrame, col: str, name: str = "period") -> DataFrame:
+    """The date field without its first two characters, kept as text."""
+    return df.withColumn(name, F.col(col).substr(F.lit(3), F.length(col)))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], on_error: str = "drop") -> DataFrame:
+    """Convert text columns to 'bigint' (sign and digits) or 'double' (decimal number).
+
+    ``on_error='drop'`` leaves out rows with a value that does not convert;
+    ``'fail'`` fails the job naming the value; ``'null'`` keeps the row with NULL.
+    """
+    parsers = {"bigint": parse_integer, "double": parse_decimal}
+    out = df.select("*", *[parsers[t](F.col(c)).alias(f"_{c}") for c, t in types.items()])
+    bad = F.lit(False)
+    for c in types:
+        bad = bad | (F.col(c).isNotNull() & F.col(f"_{c}").isNull())
+    if on_error == "fail":
+        msg = F.concat(F.lit("value does not convert: "), F.concat_ws(" | ", *[F.col(c) for c in types]))
+        out = out.filter(F.when(bad, F.raise_error(msg)).otherwise(F.lit(True)))
+    elif on_error == "drop":
+        out = out.filter(~bad)
+    elif on_error != "null":
+        raise ValueError(f"on_error must be 'drop', 'fail' or 'null', not {on_error!r}")
+    for c in types:
+        out = out.withColumn(c, F.col(f"_{c}")).drop(f"_{c}")
+    return out
+
+
+def log_timestamps(df: DataFrame, col: str) -> DataFrame:
+    """Add local_time, epoch_s and request_time from a ``[dd/Mon/yyyy:HH:mm:ss`` field."""
+    return with_request_time(df, col)
+
+
+def epoch_seconds(df: DataFrame, col: str, offset_seconds: int = LOG_UTC_OFFSET_SECONDS, name: str = "epoch_s") -> DataFrame:
+    """Seconds since 1970-01-01 UTC of a local wall-clock timestamp_ntz at a fixed UTC offset."""
+    epoch0 = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return df.withColumn(name, F.timestamp_diff("SECOND", epoch0, F.col(col)) - offset_seconds)
+
+
+def safe_ratio(df: DataFrame, total: str, cnt: str, on_empty: float | None = 0.0, name: str = "mean_value") -> DataFrame:
+    """Add total / cnt as a double; ``on_empty`` (0.0, NaN or None) when cnt is 0."""
+    return df.withColumn(name, ratio_col(total, cnt, on_empty))
+
+
+def pack_metrics(df: DataFrame, fields: Sequence[tuple[str, str]], name: str = "metrics") -> DataFrame:
+    """Add ``{name=value, ...}`` text of the given (entry name, column) pairs, in order."""
+    return df.withColumn(name, pack_col([(n, F.col(c)) for n, c in fields]))
+
+
+def unpack_metrics(df: DataFrame, col: str, types: Mapping[str, str]) -> DataFrame:
+    """Read named entries of ``{a=1, b=2.5}`` text into typed columns; a missing entry gives NULL."""
+    return df.select("*", *[unpack_metric(col, n, t).alias(n) for n, t in types.items()])
+
+
+def format_values(df: DataFrame, cols: Sequence[str], name: str = "text") -> DataFrame:
+    """Add the values joined by a single space, as in ``100 2.5``."""
+    from linewise.functions.metrics import format_values as fmt
+
+    return df.withColumn(name, fmt(list(cols)))

@@ -24,3 +24,53 @@ def full_outer_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     on each side and a hot key cannot blow up.
     """
     return left.join(right, on=key, how="full_outer")
+
+
+def join_mean_score(users: DataFrame, posts: DataFrame, key: str = "user_id", value: str = "value") -> DataFrame:
+    """(key, reputation, mean_score) from typed users and posts: the largest reputation
+    beside the mean non-negative score; a missing side gives 0 or 0.0."""
+    from linewise.operators.aggregates import one_value_per_key
+
+    rep = one_value_per_key(users, key, value, name="reputation")
+    nonneg = F.when(F.col(value) >= 0, F.col(value))
+    means = posts.groupBy(key).agg(F.avg(nonneg).alias("mean_score"))
+    return full_outer_on_key(rep, means, key).select(
+        key,
+        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
+        F.coalesce(F.col("mean_score"), F.lit(0.0)).alias("mean_score"),
+    )
+
+
+def join_mixed_records(mixed: DataFrame, key: str = "user_id", value: str = "value", source: str = "source") -> DataFrame:
+    """The same result as join_mean_score from one table holding both kinds of row; no join node."""
+    is_user = F.col(source) == "user"
+    is_post_nonneg = (F.col(source) == "post") & (F.col(value) >= 0)
+    agg = mixed.groupBy(key).agg(
+        F.max(F.when(is_user, F.col(value))).alias("reputation"),
+        F.avg(F.when(is_post_nonneg, F.col(value))).alias("mean_score"),
+    )
+    return agg.select(
+        key,
+        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
+        F.coalesce(F.col("mean_score"), F.lit(0.0)).alias("mean_score"),
+    )
+
+
+def join_score_stats(users: DataFrame, posts: DataFrame, key: str = "user_id", value: str = "value",
+                     on_empty: float | None = float("nan")) -> DataFrame:
+    """(key, reputation, cnt, score_sum, mean_score); negative scores count; no posts gives ``on_empty``."""
+    from linewise.functions.metrics import safe_ratio
+    from linewise.operators.aggregates import one_value_per_key
+
+    rep = one_value_per_key(users, key, value, name="reputation")
+    stats = posts.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"), F.sum(value).cast("long").alias("score_sum"))
+    joined = full_outer_on_key(rep, stats, key)
+    cnt = F.coalesce(F.col("cnt"), F.lit(0)).cast("long")
+    total = F.coalesce(F.col("score_sum"), F.lit(0)).cast("long")
+    return joined.select(
+        key,
+        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
+        cnt.alias("cnt"),
+        total.alias("score_sum"),
+        safe_ratio(total, cnt, on_empty).alias("mean_score"),
+    )

@@ -18,6 +18,26 @@ from pyspark.sql import functions as F
 from linewise.session import materialize
 
 
+def sort_by_value(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows by value descending, ties by key ascending."""
+    return df.orderBy(F.col(value).desc(), F.col(key).asc())
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows by key; strings compare by their UTF-8 bytes, so '10' precedes '2'."""
+    return df.orderBy(F.col(key).asc())
+
+
+def sort_by_time(df: DataFrame, time_col: str = "epoch_s", line_col: str = "line") -> DataFrame:
+    """Records by request time ascending, ties by the raw line."""
+    return df.orderBy(F.col(time_col).asc(), F.col(line_col).asc())
+
+
+def first_n(df: DataFrame, order: Sequence[Column], n: int = 10) -> DataFrame:
+    """The first n rows of an ordering (each task keeps its n best; only those are merged)."""
+    return df.orderBy(*order).limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` with their position 1..k; ties never extend the list."""
     best = df.orderBy(*order).limit(k)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.metrics import pack_metrics, safe_ratio, unpack_metric
-from linewise.operators.joins import full_outer_on_key
+from linewise.functions.metrics import pack_metrics, unpack_metric
+from linewise.operators.joins import join_mean_score, join_mixed_records, join_score_stats
 from linewise.operators.ordering import top_k
 from linewise.sources import forum as S
 from linewise.sources.tables import read_table
@@ -47,12 +47,7 @@ def post_stats(post_lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def reputation_score(user_lines: DataFrame, post_lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """(user_id, reputation, mean_score): full outer join of users with their mean non-negative score."""
-    joined = full_outer_on_key(user_reputation(user_lines, on_error), post_means(post_lines, on_error), "user_id")
-    return joined.select(
-        "user_id",
-        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
-        F.coalesce(F.col("mean_nonneg"), F.lit(0.0)).alias("mean_score"),
-    )
+    return join_mean_score(S.users(user_lines, on_error), S.posts(post_lines, on_error))
 
 
 def reputation_score_mixed(user_lines: DataFrame, post_lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -62,34 +57,14 @@ def reputation_score_mixed(user_lines: DataFrame, post_lines: DataFrame, on_erro
 
 def reputation_score_from_mixed(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """(user_id, reputation, mean_score) from lines of either kind, the kind decided by field count."""
-    rows = S.mixed(lines.select("line"), on_error)
-    is_user = F.col("source") == "user"
-    is_post_nonneg = (F.col("source") == "post") & (F.col("value") >= 0)
-    agg = rows.groupBy("user_id").agg(
-        F.max(F.when(is_user, F.col("value"))).alias("reputation"),
-        F.avg(F.when(is_post_nonneg, F.col("value"))).alias("mean_score"),
-    )
-    return agg.select(
-        "user_id",
-        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
-        F.coalesce(F.col("mean_score"), F.lit(0.0)).alias("mean_score"),
-    )
+    return join_mixed_records(S.mixed(lines.select("line"), on_error))
 
 
 def reputation_score_stats(
     user_lines: DataFrame, post_lines: DataFrame, on_empty: float | None = float("nan"), on_error: str = "drop"
 ) -> DataFrame:
     """(user_id, reputation, cnt, score_sum, mean_score); the mean is ``on_empty`` (NaN) without posts."""
-    joined = full_outer_on_key(user_reputation(user_lines, on_error), post_stats(post_lines, on_error), "user_id")
-    cnt = F.coalesce(F.col("cnt"), F.lit(0)).cast("long")
-    total = F.coalesce(F.col("score_sum"), F.lit(0)).cast("long")
-    return joined.select(
-        "user_id",
-        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
-        cnt.alias("cnt"),
-        total.alias("score_sum"),
-        safe_ratio(total, cnt, on_empty).alias("mean_score"),
-    )
+    return join_score_stats(S.users(user_lines, on_error), S.posts(post_lines, on_error), on_empty=on_empty)
 
 
 def stats_as_text(stats: DataFrame) -> DataFrame:
