@@ -95,6 +95,17 @@ def log_valid_typed(lines: DataFrame) -> DataFrame:
         "request_time", "path", "size", F.to_date("local_time").alias("day"))
 
 
+def host_daily_traffic(lines: DataFrame) -> DataFrame:
+    """(host, day, requests, bytes, mean_response_time, hits) of timed valid records per cache host and local day."""
+    recs = A.timed_records(lines).select("host", F.to_date("local_time").alias("day"), "size", "response_time", "cache_type")
+    return recs.groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("size").cast("long").alias("bytes"),
+        F.avg("response_time").alias("mean_response_time"),
+        F.count_if(F.col("cache_type") == HIT).alias("hits"),
+    )
+
+
 def hourly_traffic(lines: DataFrame) -> DataFrame:
     """(hour_start, requests, bytes, mean_response_time, max_response_time) per local hour."""
     recs = A.timed_records(lines).select(
@@ -272,6 +283,14 @@ def log_quarantine_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quarantine(_log(spark, data_dir))
 
 
+def log_valid_typed_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_valid_typed(_log(spark, data_dir))
+
+
+def host_daily_traffic_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_daily_traffic(_log(spark, data_dir, "host", "line"))
+
+
 def hourly_traffic_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_traffic(_log(spark, data_dir, "line"))
 
@@ -419,3 +438,15 @@ SELECT host, day, count(*) AS lines, count(*) FILTER (WHERE delay > 3600) AS lat
        count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share, CAST(floor(max(delay)) AS BIGINT) AS max_delay_s
 FROM t GROUP BY host, day
 """
+
+LOG_VALID_TYPED_SQL = f"""
+SELECT host, file_name, byte_offset, received_at, rt AS response_time, client, cache_type,
+       make_timestamp((epoch_s) * 1000000) AS request_time, path, sz AS size, CAST(lt AS DATE) AS day
+FROM ({TIMED_LOG_SQL})
+"""
+
+HOST_DAILY_TRAFFIC_SQL = f"""
+SELECT host, CAST(lt AS DATE) AS day, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes,
+       avg(rt) AS mean_response_time, count(*) FILTER (WHERE cache_type = 'HIT') AS hits
+FROM ({TIMED_LOG_SQL}) GROUP BY 1, 2
+"""

@@ -54,6 +54,8 @@ CASES = [
     ("client_sessions", A.client_sessions_at, A.CLIENT_SESSIONS_SQL),
     ("log_dedup", A.log_dedup_at, A.LOG_DEDUP_SQL),
     ("late_arrivals", A.late_arrivals_at, A.LATE_ARRIVALS_SQL),
+    ("log_valid_typed", A.log_valid_typed_at, A.LOG_VALID_TYPED_SQL),
+    ("host_daily_traffic", A.host_daily_traffic_at, A.HOST_DAILY_TRAFFIC_SQL),
 ]
 
 
