@@ -24,6 +24,7 @@ from linewise.plans import forum as FO
 from linewise.plans import measurements as M
 from linewise.plans import text as T
 from linewise.sources import access_log as AS
+from linewise.sources import forum as S
 from linewise.sources import measurements as MS
 from linewise.sources.sinks import write_kv, write_kv_map, write_table
 from linewise.sources.tables import read_lines
@@ -70,7 +71,13 @@ def period_mean_merged_job(spark, inputs, out, summaries, plain=False, quarantin
         write_kv_map(merged, out, "period", [("avg", "mean_value")])
 
 
-def reputation_score_job(spark, users, posts, out, strict=False):
+def _forum_quarantine(spark, users, posts, quarantine):
+    if quarantine:
+        write_table(S.forum_line_rejects(_lines(spark, [users]), _lines(spark, [posts])), quarantine)
+
+
+def reputation_score_job(spark, users, posts, out, strict=False, quarantine=None):
+    _forum_quarantine(spark, users, posts, quarantine)
     joined = FO.reputation_score(_lines(spark, [users]), _lines(spark, [posts]), "fail" if strict else "drop")
     write_kv_map(joined, out, "user_id", [("reputation", "reputation"), ("score", "mean_score")],
                  single_file=True, order=["user_id"])
@@ -81,13 +88,18 @@ def reputation_score_mixed_job(spark, inputs, out, strict=False):
     write_kv(joined, out, "user_id", ["reputation", "mean_score"], single_file=True, order=["user_id"])
 
 
-def reputation_score_stats_job(spark, users, posts, out, strict=False):
+def reputation_score_stats_job(spark, users, posts, out, strict=False, quarantine=None):
+    _forum_quarantine(spark, users, posts, quarantine)
     stats = FO.reputation_score_stats(_lines(spark, [users]), _lines(spark, [posts]), on_error="fail" if strict else "drop")
     write_kv_map(stats, out, "user_id", list(FO.STATS_FIELDS), single_file=True, order=["user_id"])
 
 
-def log_counts_job(spark, log, strict=False):
-    row = A.log_counts(_lines(spark, [log], LOG_MIN_PARTITIONS), "fail" if strict else "drop").first()
+def log_counts_job(spark, log, strict=False, quarantine=None):
+    lines = _lines(spark, [log], LOG_MIN_PARTITIONS)
+    if quarantine:
+        malformed = AS.parse_access_lines(lines).filter(F.col("reason") == "malformed")
+        write_table(malformed.select("file_name", "line", "reason"), quarantine)
+    row = A.log_counts(lines, "fail" if strict else "drop").first()
     print(f"total records: {row['total_records']}")
     print(f"valid records: {row['valid_records']}")
     return row
@@ -143,12 +155,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         p.add_argument("posts")
         p.add_argument("out")
         p.add_argument("--strict", action="store_true")
+        p.add_argument("--quarantine")
     p = sub.add_parser("reputation_score_mixed")
     p.add_argument("paths", nargs="+")
     p.add_argument("--strict", action="store_true")
     p = sub.add_parser("log_counts")
     p.add_argument("log")
     p.add_argument("--strict", action="store_true")
+    p.add_argument("--quarantine")
     p = sub.add_parser("log_earliest")
     p.add_argument("log")
     p.add_argument("--quarantine")
@@ -172,13 +186,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif job == "period_mean_merged":
         period_mean_merged_job(spark, args.paths[:-1], args.paths[-1], args.summaries, args.plain, args.quarantine)
     elif job == "reputation_score":
-        reputation_score_job(spark, args.users, args.posts, args.out, args.strict)
+        reputation_score_job(spark, args.users, args.posts, args.out, args.strict, args.quarantine)
     elif job == "reputation_score_stats":
-        reputation_score_stats_job(spark, args.users, args.posts, args.out, args.strict)
+        reputation_score_stats_job(spark, args.users, args.posts, args.out, args.strict, args.quarantine)
     elif job == "reputation_score_mixed":
         reputation_score_mixed_job(spark, args.paths[:-1], args.paths[-1], args.strict)
     elif job == "log_counts":
-        log_counts_job(spark, args.log, args.strict)
+        log_counts_job(spark, args.log, args.strict, args.quarantine)
     elif job == "log_earliest":
         log_earliest_job(spark, args.log, args.quarantine)
     elif job == "valid_log_sorted":

@@ -83,3 +83,17 @@ def test_command_line_runs_a_job(tmp_path):
     done = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "the\t2" in read_parts(tmp_path / "out")
+
+
+def test_quarantines_are_written_beside_the_results(spark, tmp_path):
+    users = write_text(tmp_path / "users.tsv", USERS + ['"8"\t"x1"\t"0"'])
+    posts = write_text(tmp_path / "posts.tsv", POSTS)
+    jobs.reputation_score_job(spark, users, posts, str(tmp_path / "rs"), quarantine=str(tmp_path / "rejects"))
+    reasons = sorted(r["reason"] for r in spark.read.parquet(str(tmp_path / "rejects")).collect())
+    assert reasons.count("bad_integer") == 1 and "header" in reasons and "short" in reasons
+    log = write_text(tmp_path / "access.log", LOG + ["0.300 u9 HIT [02/Dec/2018:00:00:02 +0700] /i -"])
+    jobs.log_counts_job(spark, log, quarantine=str(tmp_path / "log-rejects"))
+    bad = spark.read.parquet(str(tmp_path / "log-rejects")).collect()
+    assert [r["line"] for r in bad] == ["0.300 u9 HIT [02/Dec/2018:00:00:02 +0700] /i -"]
+    with pytest.raises(Exception, match="/i -"):
+        jobs.log_counts_job(spark, log, strict=True)
