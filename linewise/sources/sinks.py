@@ -3,7 +3,9 @@
 Text outputs are ``key<TAB>value`` part files. A job refuses to write into an
 existing output folder (``errorifexists``), and Spark's output committer only
 publishes the folder when the whole job succeeds. ``single_file=True`` writes
-one file in key order, for outputs that must be read in order.
+one file in key order, for outputs that must be read in order; one task writes
+it, so for large outputs prefer the default, a global sort whose part files,
+read in name order, are in key order.
 """
 
 from __future__ import annotations
