@@ -450,3 +450,27 @@ SELECT host, CAST(lt AS DATE) AS day, count(*) AS requests, CAST(sum(sz) AS BIGI
        avg(rt) AS mean_response_time, count(*) FILTER (WHERE cache_type = 'HIT') AS hits
 FROM ({TIMED_LOG_SQL}) GROUP BY 1, 2
 """
+
+ACCESS_LOG_PARSED_SQL = f"""
+SELECT file_name, byte_offset, CAST(n AS INTEGER) AS n_fields, rt AS response_time,
+       CASE WHEN n = 7 THEN f[2] END AS client, CASE WHEN n = 7 THEN f[3] END AS cache_type,
+       CASE WHEN lt IS NOT NULL THEN make_timestamp((CAST(epoch(lt) AS BIGINT) - 7 * 3600) * 1000000) END AS request_time,
+       CASE WHEN n = 7 THEN f[6] END AS path, sz AS size,
+       reason IN ('ok', 'bad_time') AS valid, CASE WHEN reason <> 'ok' THEN reason END AS reason
+FROM ({LOG_REASONS_SQL})
+"""
+
+LOG_HOT_KEY_REPORT_SQL = f"""
+WITH s AS (SELECT f[2] AS client, f[6] AS path FROM ({LOG_REASONS_SQL}) WHERE n = 7),
+     c AS (SELECT 'client' AS kind, client AS value, count(*) AS rows FROM s GROUP BY 2
+           UNION ALL SELECT 'path', path, count(*) FROM s GROUP BY 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY rows DESC, value) AS rank FROM c)
+SELECT kind, CAST(rank AS INTEGER) AS rank, value, rows, rows / (SELECT count(*) FROM s) AS share FROM r WHERE rank <= 5
+"""
+
+STREAM_LOG_DEDUP_SQL = "SELECT file_name, byte_offset, host, received_at, line FROM (" + LOG_DEDUP_SQL + ")"
+
+STREAM_VALID_LOG_SINK_SQL = (
+    "SELECT file_name, byte_offset, response_time, client, cache_type, request_time, path, size FROM ("
+    + LOG_VALID_TYPED_SQL + ")"
+)

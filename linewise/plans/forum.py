@@ -354,3 +354,43 @@ WITH d AS (SELECT user_id, dump_date, max(reputation) AS rep FROM ({USERS_PARSED
 SELECT user_id, arg_max(rep, dump_date) AS reputation, max(dump_date) AS dump_date, count(*) AS dumps
 FROM d GROUP BY user_id
 """
+
+MIXED_RECORDS_SQL = f"""
+SELECT file_name, line_no, user_id, source, CAST(v AS BIGINT) AS value FROM (
+  SELECT file_name, line_no, {_UNQUOTE.format(f='a[1]')} AS user_id, {_UNQUOTE.format(f='a[2]')} AS v,
+         CASE WHEN len(a) >= 3 THEN 'user' ELSE 'post' END AS source
+  FROM (SELECT file_name, line_no, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS a
+        FROM (SELECT file_name, line_no, line FROM user_lines UNION ALL SELECT file_name, line_no, line FROM post_lines))
+  WHERE len(a) >= 2 AND NOT contains(a[1], 'id') AND length(a[2]) >= 3)
+WHERE regexp_full_match(v, '[+-]?[0-9]+')
+"""
+
+REPUTATION_SCORE_MIXED_SQL = f"""
+SELECT user_id, coalesce(max(value) FILTER (WHERE source = 'user'), 0) AS reputation,
+       coalesce(avg(value) FILTER (WHERE source = 'post' AND value >= 0), 0.0) AS mean_score
+FROM ({MIXED_RECORDS_SQL}) GROUP BY user_id
+"""
+
+FORUM_LINE_REJECTS_SQL = f"""
+SELECT 'user' AS kind, file_name, line_no, line,
+       CASE WHEN contains(coalesce(a[1], ''), 'user_ptr_id') THEN 'header' WHEN len(a) < 2 THEN 'single_field'
+            ELSE 'bad_integer' END AS reason
+FROM (SELECT file_name, line_no, line, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS a FROM user_lines)
+WHERE contains(coalesce(a[1], ''), 'user_ptr_id') OR len(a) < 2
+   OR NOT regexp_full_match({_UNQUOTE.format(f='a[2]')}, '[+-]?[0-9]+')
+UNION ALL
+SELECT 'post' AS kind, file_name, line_no, line,
+       CASE WHEN contains(coalesce(a[1], ''), 'id') THEN 'header' WHEN len(a) < 2 THEN 'single_field'
+            WHEN length(a[-1]) < 3 THEN 'short' ELSE 'bad_integer' END AS reason
+FROM (SELECT file_name, line_no, line, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS a FROM post_lines)
+WHERE contains(coalesce(a[1], ''), 'id') OR len(a) < 2 OR length(a[-1]) < 3
+   OR NOT regexp_full_match({_UNQUOTE.format(f='a[-1]')}, '[+-]?[0-9]+')
+"""
+
+REPUTATION_SCORE_CORRELATION_SQL = f"""
+WITH u AS (SELECT user_id, max(reputation) AS r FROM ({KEPT_USERS_SQL}) GROUP BY 1),
+     p AS (SELECT user_id, count(*) AS n, sum(score) AS s FROM ({KEPT_POSTS_SQL}) GROUP BY 1),
+     j AS (SELECT CAST(r AS DOUBLE) AS x, s / n AS y FROM u JOIN p USING (user_id))
+SELECT count(*) AS users,
+       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS pearson FROM j
+"""

@@ -299,3 +299,18 @@ def period_mean_incremental_at(spark: SparkSession, data_dir: str, store_dir: st
 
     return period_mean_incremental(spark, _lines(spark, data_dir, "file_name", "landed_at", "line"),
                                    store_dir or fresh_folder(spark, "period-mean-store"))
+
+MEASUREMENT_FILE_QUALITY_SQL = r"""
+WITH p AS (
+  SELECT file_name, line_no, line,
+         len(a) >= 2 AND length(a[1]) >= 2
+           AND regexp_full_match(a[-1], '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*') AS ok,
+         substr(a[1], 3) AS period
+  FROM (SELECT file_name, line_no, line, list_filter(string_split(line, ','), lambda x: x <> '') AS a FROM measure_lines)),
+q AS (SELECT p.*, prev.line AS prev_line FROM p LEFT JOIN measure_lines prev
+        ON prev.file_name = p.file_name AND prev.line_no + 1 = p.line_no)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS parsed, count(*) FILTER (WHERE NOT ok) AS rejected,
+       count(*) FILTER (WHERE line = prev_line) AS repeated, count(DISTINCT period) FILTER (WHERE ok) AS periods,
+       min(line_no) FILTER (WHERE NOT ok) AS first_line_no_bad
+FROM q GROUP BY file_name
+"""

@@ -34,7 +34,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return (0, "")
     if isinstance(v, (int, float, np.integer, np.floating)):
         return (1, float(v))

@@ -56,6 +56,15 @@ CASES = [
     ("late_arrivals", A.late_arrivals_at, A.LATE_ARRIVALS_SQL),
     ("log_valid_typed", A.log_valid_typed_at, A.LOG_VALID_TYPED_SQL),
     ("host_daily_traffic", A.host_daily_traffic_at, A.HOST_DAILY_TRAFFIC_SQL),
+    ("access_log_parsed", A.access_log_parsed_at, A.ACCESS_LOG_PARSED_SQL),
+    ("log_hot_key_report", A.log_hot_key_report_at, A.LOG_HOT_KEY_REPORT_SQL),
+    ("mixed_records_parsed", FO.mixed_records_parsed_at, FO.MIXED_RECORDS_SQL),
+    ("reputation_score_mixed", FO.reputation_score_mixed_at, FO.REPUTATION_SCORE_MIXED_SQL),
+    ("forum_line_rejects", FO.forum_line_rejects_at, FO.FORUM_LINE_REJECTS_SQL),
+    ("reputation_score_correlation", FO.reputation_score_correlation_at, FO.REPUTATION_SCORE_CORRELATION_SQL),
+    ("measurement_file_quality", M.measurement_file_quality_at, M.MEASUREMENT_FILE_QUALITY_SQL),
+    ("word_count_incremental", T.word_count_incremental_at, T.WORD_COUNT_SQL),
+    ("period_mean_incremental", M.period_mean_incremental_at, M.PERIOD_MEAN_MERGED_SQL),
 ]
 
 
