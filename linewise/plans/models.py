@@ -25,7 +25,6 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.plans.access_log import log_dedup
 from linewise.sources import access_log as A
 from linewise.sources.tables import read_table
 
@@ -59,8 +58,14 @@ def size_bucket(size: Column | str) -> Column:
 
 
 def model_records(log_lines: DataFrame) -> DataFrame:
-    """Deduplicated timed valid records with features and the train/evaluate split."""
-    recs = A.timed_records(log_dedup(log_lines).drop("copies"))
+    """Deduplicated timed valid records with features and the train/evaluate split.
+
+    Copies of a log position are identical, so records are filtered and
+    narrowed first and deduplicated afterwards: the identity shuffle carries a
+    few typed columns of valid records instead of every raw line.
+    """
+    cols = ["file_name", "byte_offset", "response_time", "cache_type", "path", "size", "client", "local_time"]
+    recs = A.timed_records(log_lines).select(*cols).dropDuplicates(["file_name", "byte_offset"])
     return recs.select(
         "file_name", "byte_offset", "response_time", "cache_type", "path", "size", "client",
         path_group("path").alias("path_group"),
