@@ -208,3 +208,29 @@ def test_global_rank_splits_a_hot_run_of_equal_keys(spark):
     assert list(ranked["pos"]) == list(range(1, len(rows) + 1))
     expected = sorted(rows)
     assert list(zip(ranked["k"], ranked["v"])) == expected
+
+
+@pytest.mark.parametrize("parts", [1, 13])
+def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
+    text = read_table(spark, sf001, "text_lines", spread=False).select("file_name", "line")
+    users = read_table(spark, sf001, "user_lines", spread=False).select("file_name", "line_no", "line")
+    posts = read_table(spark, sf001, "post_lines", spread=False).select("file_name", "line_no", "line")
+    readings = read_table(spark, sf001, "measure_lines", spread=False).select("file_name", "line")
+    pairs = [
+        (T.word_count(text.repartition(parts)), T.word_count(text)),
+        (T.top_words_by_file(text.repartition(parts)), T.top_words_by_file(text)),
+        (FO.reputation_score(users.repartition(parts), posts.repartition(parts)), FO.reputation_score(users, posts)),
+        (M.period_mean(readings.repartition(parts)), M.period_mean(readings)),
+    ]
+    for a, b in pairs:
+        assert_same_rows(a.toPandas(), b.toPandas())
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_merged_mean_is_independent_of_batching(spark, sf001, seed):
+    readings = read_table(spark, sf001, "measure_lines", spread=False).select("file_name", "line")
+    batches = readings.withColumn("file_name", F.concat(F.lit("batch-"), (F.xxhash64("file_name", F.lit(seed)) % 3).cast("string")))
+    merged = M.period_mean_merged(batches).select("period", "mean_value").toPandas()
+    assert_same_rows(merged, M.period_mean(readings).toPandas())
+    by_line = readings.withColumn("file_name", F.concat(F.lit("line-"), (F.xxhash64("line", F.lit(seed)) % 7).cast("string")))
+    assert_same_rows(M.period_mean_merged(by_line).select("period", "mean_value").toPandas(), merged)
