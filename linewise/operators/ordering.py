@@ -57,7 +57,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     """Every row with its position 1, 2, 3, ... in ``order``.
 
     The rows are range-partitioned and sorted, each row gets its index inside its
-    partition, and the sorted table is checkpointed so the indexes are stable.
+    partition, and the sorted table is written once under the checkpoint folder
+    so the indexes are stable.
     Partition sizes (one row per partition) are turned into start offsets.
 
     Rows equal in ``order`` (identical copies) stay consecutive, but a hashed
@@ -67,7 +68,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     tie = F.xxhash64(F.monotonically_increasing_id())
     keyed = df.withColumn("_tie", tie)
     sorted_rows = keyed.orderBy(*order, F.col("_tie")).drop("_tie").withColumn("_rid", F.monotonically_increasing_id())
-    sorted_rows = materialize(sorted_rows)
+    sorted_rows = materialize(sorted_rows, "ranked")
     part = F.shiftright(F.col("_rid"), 33)
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a small table with a known bound.

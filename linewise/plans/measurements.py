@@ -93,10 +93,12 @@ def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS, max_rounds:
     round then works on the histogram only. Each round computes the weighted mean
     and population standard deviation of the kept values per period and drops
     the values further than ``sds`` deviations; it stops when no period changes.
-    The histogram is checkpointed every round so the plan stays short.
+    The histogram is written under the checkpoint folder every round so the
+    plan stays short.
     """
     hist = M.measurements(lines).groupBy("period", "value").agg(F.count(F.lit(1)).alias("n"))
-    state = materialize(hist.select("period", "value", "n", F.lit(True).alias("kept"), F.lit(0).alias("round_out")))
+    state = materialize(hist.select("period", "value", "n", F.lit(True).alias("kept"), F.lit(0).alias("round_out")),
+                        "outlier-rounds")
     for round_no in range(1, max_rounds + 1):
         live = state.filter("kept")
         mean = live.groupBy("period").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("m"))
@@ -108,7 +110,7 @@ def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS, max_rounds:
             "period", "value", "n",
             (F.col("kept") & ~F.coalesce(out, F.lit(False))).alias("kept"),
             F.when(F.coalesce(out, F.lit(False)), F.lit(round_no)).otherwise(F.col("round_out")).alias("round_out"),
-        ))
+        ), "outlier-rounds")
         changed = nxt.filter(F.col("round_out") == round_no).limit(1).count()
         state = nxt
         if changed == 0:

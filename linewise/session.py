@@ -47,10 +47,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return it with its lineage cut."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and return it read back.
+
+    The lineage is cut and the rows are durable, so a lost executor does not
+    recompute them. Unlike ``checkpoint()``, which computes its input once to
+    count it and again to save it, the input is computed once.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, f"materialized-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
