@@ -181,11 +181,15 @@ def approx_top_words(lines: DataFrame, k: int = TOP_K, support: float = HEAVY_HI
     Pass 1 runs Spark's frequent-items sketch (at most 1/support counters per
     task, merged across tasks) to find every word holding more than ``support``
     of all tokens. Pass 2 counts only those candidates, a table bounded by
-    1/support rows that is broadcast to the scan.
+    1/support rows that is broadcast to the scan. A flat vocabulary can leave
+    fewer than k candidates; then the words are counted exactly instead, so the
+    result always has k rows when k distinct words exist.
     """
     norm = normalized_words(lines)
     sketch = norm.stat.freqItems(["word"], support)
     candidates = sketch.select(F.explode(F.col("word_freqItems")).alias("word")).distinct()
+    if candidates.count() < k:
+        return top_words(lines, k)
     counted = norm.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     return top_k(counted, _by_count(), k).select(F.col("rank").cast("int"), "word", "cnt")
 

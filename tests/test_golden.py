@@ -178,3 +178,13 @@ def test_statistics_text_reads_back_in_any_entry_order(spark):
     assert (got["2"]["reputation"], got["2"]["score_sum"], got["2"]["mean_score"]) == (-5, -3, 1.0e-4)
     assert math.isnan(got["3"]["mean_score"]) and got["3"]["cnt"] == 0
     assert got["4"]["score_sum"] is None and got["4"]["mean_score"] is None
+
+
+def test_approx_top_words_on_a_flat_vocabulary_still_returns_k_rows(spark):
+    # 2001 distinct words once each empty every counter of the frequent-items sketch.
+    lines = [" ".join(f"w{i:04d}" for i in range(j, j + 87)) for j in range(0, 2001, 87)]
+    df = lines_df(spark, lines)
+    got = T.approx_top_words(df).orderBy("rank").collect()
+    want = T.top_words(df).orderBy("rank").collect()
+    assert [(r["word"], r["cnt"]) for r in got] == [(r["word"], r["cnt"]) for r in want]
+    assert len(got) == 20
