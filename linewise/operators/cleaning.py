@@ -105,9 +105,18 @@ def log_timestamps(df: DataFrame, col: str) -> DataFrame:
     return with_request_time(df, col)
 
 
-def epoch_seconds(df: DataFrame, col: str, offset_seconds: int = LOG_UTC_OFFSET_SECONDS, name: str = "epoch_s") -> DataFrame:
-    """Seconds since 1970-01-01 UTC of a local wall-clock timestamp_ntz at a fixed UTC offset."""
+def epoch_seconds(df: DataFrame, col: str, tz: str | None = None, offset_seconds: int = LOG_UTC_OFFSET_SECONDS,
+                  name: str = "epoch_s") -> DataFrame:
+    """Seconds since 1970-01-01 UTC of a local wall-clock timestamp_ntz.
+
+    With ``tz`` (a zone name such as 'Asia/Ho_Chi_Minh') the wall clock is
+    localized in that zone; otherwise the fixed ``offset_seconds`` applies.
+    Neither depends on the session time zone.
+    """
     epoch0 = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    if tz is not None:
+        utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col(col))
+        return df.withColumn(name, F.timestamp_diff("SECOND", epoch0, utc_wall))
     return df.withColumn(name, F.timestamp_diff("SECOND", epoch0, F.col(col)) - offset_seconds)
 
 

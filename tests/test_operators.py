@@ -81,3 +81,12 @@ def test_metrics_round_trip(spark):
     back = C.unpack_metrics(C.pack_metrics(df, [("avg", "m"), ("cnt", "cnt")]), "metrics", {"cnt": "bigint", "avg": "double"})
     assert (back.first()["cnt"], back.first()["avg"]) == (3, 2.5)
     assert C.format_values(df, ["cnt", "m"]).first()["text"] == "3 2.5"
+
+
+def test_epoch_seconds_by_zone_name_or_offset(spark):
+    from linewise.functions.logtime import request_local
+
+    df = spark.createDataFrame([("[26/Nov/2018:00:03:03",)], "t string").select(request_local("t").alias("local"))
+    by_zone = C.epoch_seconds(df, "local", tz="Asia/Ho_Chi_Minh").first()["epoch_s"]
+    by_offset = C.epoch_seconds(df, "local").first()["epoch_s"]
+    assert by_zone == by_offset == 1543165383
