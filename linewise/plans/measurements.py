@@ -4,6 +4,8 @@ line_no, landed_at, line). Parsing rules are in ``linewise.sources.measurements`
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def period_anomalies(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame:
     return joined.filter(far).select("file_name", "line_no", "period", "value", "period_mean", "period_sd")
 
 
-def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS, max_rounds: int = 1000) -> DataFrame:
+def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame:
     """(period, kept, removed, rounds, mean_value) after removing outliers round by round.
 
     The readings are first reduced to a histogram of (period, value, n); every
@@ -94,12 +96,13 @@ def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS, max_rounds:
     and population standard deviation of the kept values per period and drops
     the values further than ``sds`` deviations; it stops when no period changes.
     The histogram is written under the checkpoint folder every round so the
-    plan stays short.
+    plan stays short. Every round but the last removes at least one distinct
+    value, so the loop ends after at most that many rounds.
     """
     hist = M.measurements(lines).groupBy("period", "value").agg(F.count(F.lit(1)).alias("n"))
     state = materialize(hist.select("period", "value", "n", F.lit(True).alias("kept"), F.lit(0).alias("round_out")),
                         "outlier-rounds")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         live = state.filter("kept")
         mean = live.groupBy("period").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("m"))
         dev = live.join(mean, "period").groupBy("period", "m").agg(
