@@ -42,6 +42,11 @@ SERVED_FROM_CACHE = ("HIT", "STALE")
 CLUSTERS = 4
 CLUSTER_SEED = 7
 
+# Iteration budget of k-means; it stops earlier once no center moves more than
+# the tolerance, and the result reports whether that happened.
+CLUSTER_MAX_ITER = 1000
+CLUSTER_TOL = 1e-9
+
 
 def path_group(path: Column | str) -> Column:
     """First path segment and file extension, e.g. ``static:png`` or ``api:``."""
@@ -164,18 +169,19 @@ def cache_miss_auc(scored: DataFrame) -> float:
 
 
 def response_time_clusters(log_lines: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
-    """(cluster, requests, mean/min/max response time, mean/min/max size, iterations).
+    """(cluster, requests, mean/min/max response time, mean/min/max size, iterations, converged).
 
     Valid records (copies included) are clustered by k-means on standardized
-    log response time and log size until the assignments settle (Spark's
-    convergence tolerance) or 100 iterations pass.
+    log response time and log size, iterating until no center moves more than
+    the tolerance, that is until the assignments settle.
     """
     recs = A.valid_records(log_lines).select(
         "response_time", "size",
         F.log(F.col("response_time")).alias("lrt"), F.log(F.col("size").cast("double")).alias("lsz"))
     vec = VectorAssembler(inputCols=["lrt", "lsz"], outputCol="raw").transform(recs)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(scaled)
+    model = KMeans(k=k, seed=seed, maxIter=CLUSTER_MAX_ITER, tol=CLUSTER_TOL,
+                   featuresCol="features", predictionCol="cluster").fit(scaled)
     iterations = model.summary.numIter
     out = model.transform(scaled).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -186,7 +192,9 @@ def response_time_clusters(log_lines: DataFrame, k: int = CLUSTERS, seed: int =
         F.min("size").alias("min_size"),
         F.max("size").alias("max_size"),
     )
-    return out.withColumn("iterations", F.lit(iterations).cast("int")).withColumn("cluster", F.col("cluster").cast("int"))
+    return (out.withColumn("iterations", F.lit(iterations).cast("int"))
+            .withColumn("converged", F.lit(iterations < CLUSTER_MAX_ITER))
+            .withColumn("cluster", F.col("cluster").cast("int")))
 
 
 # ------------------------------------------------------------- jobs on tables

@@ -36,3 +36,8 @@ def test_clusters_cover_every_valid_record(log):
 
     clusters = Mo.response_time_clusters(log)
     assert clusters.agg(F.sum("requests")).first()[0] == valid_records(log).count()
+
+
+def test_clusters_settle(log):
+    rows = Mo.response_time_clusters(log).collect()
+    assert all(r["converged"] for r in rows) and len(rows) == Mo.CLUSTERS
