@@ -34,15 +34,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     A local session with no setting gets a new private folder; a cluster session
     must name a shared folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        local = sc is not None and sc.master.startswith("local")
+        if not local:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job on a cluster")
         configured = tempfile.mkdtemp(prefix="linewise-checkpoint-")
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

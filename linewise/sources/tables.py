@@ -22,8 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
