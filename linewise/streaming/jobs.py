@@ -62,12 +62,12 @@ def _out(work_dir: str, name: str = "out") -> str:
 
 
 def run_word_count(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
-                   files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
     """Running (word, cnt); each micro-batch upserts the counts it changed."""
     lines = line_stream(spark, source_dir, schema, files_per_batch)
     counts = lines.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     out = _out(work_dir)
-    _run(counts, work_dir, "update", lambda df, bid: sinks.write_batch(df, bid, out))
+    _run(counts, work_dir, "update", sinks.changelog_writer(spark, out, ["word"], compact_every))
     return sinks.read_changelog(spark, out, ["word"])
 
 
@@ -130,7 +130,7 @@ def _local_hour(window_start: str) -> F.Column:
 
 
 def run_hourly_traffic(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
     """Hourly figures by request time with a 96-hour watermark; late lines update their hour."""
     lines = line_stream(spark, source_dir, schema, files_per_batch)
     recs = A.timed_records(lines).select("request_time", "size", "response_time")
@@ -146,7 +146,7 @@ def run_hourly_traffic(spark: SparkSession, source_dir: str, schema: StructType,
         .select(F.col("w.start").alias("window_start"), "requests", "bytes", "rt_sum", "max_response_time")
     )
     out = _out(work_dir)
-    _run(hourly, work_dir, "update", lambda df, bid: sinks.write_batch(df, bid, out))
+    _run(hourly, work_dir, "update", sinks.changelog_writer(spark, out, ["window_start"], compact_every))
     current = sinks.read_changelog(spark, out, ["window_start"])
     return current.select(
         _local_hour("window_start").alias("hour_start"), "requests", "bytes",
@@ -234,14 +234,14 @@ def run_valid_log_sink(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def run_period_mean(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
-                    files_per_batch: int | None = None) -> DataFrame:
+                    files_per_batch: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
     """Running per-period sums and counts (never means) in state; mean = total / cnt."""
     lines = line_stream(spark, source_dir, schema, files_per_batch)
     parsed = M.parse_measure_lines(lines)
     sums = parsed.filter(F.col("reason").isNull()).groupBy("period").agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("cnt"))
     out = _out(work_dir)
-    _run(sums, work_dir, "update", lambda df, bid: sinks.write_batch(df, bid, out))
+    _run(sums, work_dir, "update", sinks.changelog_writer(spark, out, ["period"], compact_every))
     rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     (rejects.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint-quarantine")
      .option("path", _out(work_dir, "quarantine")).trigger(availableNow=True).start().awaitTermination())
@@ -253,7 +253,8 @@ def run_period_mean(spark: SparkSession, source_dir: str, schema: StructType, wo
 
 
 def run_reputation_score(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
-                         user_lines: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+                         user_lines: DataFrame, files_per_batch: int | None = None,
+                         compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
     """Post lines streamed against the static user dumps; per-key sums and counts in state."""
     posts = S.posts(line_stream(spark, source_dir, schema, files_per_batch))
     nonneg = F.col("value") >= 0
@@ -263,7 +264,7 @@ def run_reputation_score(spark: SparkSession, source_dir: str, schema: StructTyp
         F.count(F.lit(1)).alias("posts"),
     )
     out = _out(work_dir)
-    _run(sums, work_dir, "update", lambda df, bid: sinks.write_batch(df, bid, out))
+    _run(sums, work_dir, "update", sinks.changelog_writer(spark, out, ["user_id"], compact_every))
     current = sinks.read_changelog(spark, out, ["user_id"])
     joined = user_reputation(user_lines).join(current, "user_id", "full_outer")
     return joined.select(
