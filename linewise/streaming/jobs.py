@@ -169,12 +169,14 @@ def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, schema:
 
     def step(df: DataFrame, bid: int) -> None:
         seen = sinks.latest_snapshot_before(spark, marks, bid, "max_epoch_s bigint")
-        mark = seen.agg(F.max("max_epoch_s").alias("wm_base"))
-        # The mark is one row: it rides along every record of the batch.
-        tagged = df.withColumn("_k", F.lit(1)).join(F.broadcast(mark.withColumn("_k", F.lit(1))), "_k", "left")
-        late = F.coalesce(F.col("epoch_s") < F.col("wm_base") - lateness_seconds, F.lit(False))
+        # The watermark is one number per micro-batch, read on the driver.
+        wm_base = seen.agg(F.max("max_epoch_s")).first()[0]
+        if wm_base is None:
+            late = F.lit(False)
+        else:
+            late = F.col("epoch_s") < F.lit(wm_base - lateness_seconds)
         hour = (F.floor((F.col("epoch_s") + LOG_UTC_OFFSET_SECONDS) / 3600) * 3600).cast("long")
-        inc = tagged.groupBy(hour.alias("local_hour_s")).agg(
+        inc = df.groupBy(hour.alias("local_hour_s")).agg(
             F.count_if(~late).alias("requests"),
             F.coalesce(F.sum(F.when(~late, F.col("size"))), F.lit(0)).cast("long").alias("bytes"),
             F.coalesce(F.sum(F.when(~late, F.col("response_time"))), F.lit(0.0)).alias("rt_sum"),
@@ -182,9 +184,9 @@ def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, schema:
             F.count_if(late).alias("dropped_late"),
         )
         sinks.write_batch(inc, bid, out)
-        newest = df.agg(F.max("epoch_s").alias("b")).withColumn("_k", F.lit(1)).join(
-            F.broadcast(mark.withColumn("_k", F.lit(1))), "_k", "left")
-        sinks.write_batch(newest.select(F.greatest("b", "wm_base").alias("max_epoch_s")), bid, marks)
+        newest = df.agg(F.max("epoch_s").alias("b"))
+        base = F.lit(wm_base).cast("long")
+        sinks.write_batch(newest.select(F.coalesce(F.greatest("b", base), base).alias("max_epoch_s")), bid, marks)
 
     _run(recs, work_dir, "append", step)
     inc = sinks.read_batches(spark, out)
