@@ -215,6 +215,18 @@ def approx_response_time_quantiles(lines: DataFrame, accuracy: int = QUANTILE_AC
     return agg.select("cache_type", "requests", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def client_latency_quantiles(lines: DataFrame, min_requests: int = 100, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """(client, requests, p50, p99) for clients with at least ``min_requests`` valid requests.
+
+    Quantile sketches merge across tasks, so a client sending a tenth of the log
+    costs one sketch per task.
+    """
+    q = F.percentile_approx("response_time", [0.5, 0.99], accuracy)
+    agg = A.valid_records(lines).groupBy("client").agg(F.count(F.lit(1)).alias("requests"), q.alias("q"))
+    return agg.filter(F.col("requests") >= min_requests).select(
+        "client", "requests", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
+
+
 def approx_distinct_clients_daily(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(day, requests, clients): exact requests and a HyperLogLog++ estimate of distinct clients."""
     recs = A.timed_records(lines).select(F.to_date("local_time").alias("day"), "client")
@@ -327,6 +339,10 @@ def approx_response_time_quantiles_at(spark: SparkSession, data_dir: str) -> Dat
     return approx_response_time_quantiles(_log(spark, data_dir, "line"))
 
 
+def client_latency_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return client_latency_quantiles(_log(spark, data_dir, "line"))
+
+
 def approx_distinct_clients_daily_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_clients_daily(_log(spark, data_dir, "line"))
 

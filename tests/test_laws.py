@@ -234,3 +234,15 @@ def test_merged_mean_is_independent_of_batching(spark, sf001, seed):
     assert_same_rows(merged, M.period_mean(readings).toPandas())
     by_line = readings.withColumn("file_name", F.concat(F.lit("line-"), (F.xxhash64("line", F.lit(seed)) % 7).cast("string")))
     assert_same_rows(M.period_mean_merged(by_line).select("period", "mean_value").toPandas(), merged)
+
+
+def test_client_latency_quantiles_within_rank_error(spark, folder):
+    recs = AS.valid_records(read_table(spark, folder, "access_lines")).select("client", "response_time").toPandas()
+    got = A.client_latency_quantiles_at(spark, folder).toPandas().set_index("client")
+    sizes = recs.groupby("client").size()
+    assert set(got.index) == set(sizes[sizes >= 100].index)
+    for client, g in recs.groupby("client"):
+        if client in got.index:
+            v = g["response_time"].to_numpy()
+            assert got.loc[client, "requests"] == len(v)
+            assert _rank_ok(v, got.loc[client, "p50"], 0.5) and _rank_ok(v, got.loc[client, "p99"], 0.99)
