@@ -3,9 +3,10 @@
 Spaced seeds: a mask lays over a run of words and picks some of them; the hash
 of the picked words does not change when a skipped word is replaced. Seeds of
 all documents are looked up among the seeds of the benchmark. Each hit fixes an
-alignment of the item with the document, along which the words are then
-compared one by one. An item is reported when the best stretch of the alignment
-holds enough equal words and at most about one replaced word in five.
+alignment of the item with the document and confirms the words that its mask
+picks. The confirmed words of one alignment are put together, and an item is
+reported when their best stretch holds enough of them and at most about one
+other word in five. So texts are read once and never shuffled.
 
 Words are runs of letters and digits, lower-cased. A missing text has
 no words. Items shorter than a mask are too short to tell a copy from chance
@@ -43,7 +44,7 @@ def _starts(words: Column, width: int) -> Column:
 
 
 def seed_table(df: DataFrame, key: str, text: str) -> DataFrame:
-    """One row (``key``, ``seed``, ``at``) for each seed of each text; ``at`` is the word where it starts.
+    """One row (``key``, ``n_words``, ``seed``, ``at``, ``mask``) for each seed of each text; ``at`` is the word where it starts.
 
     Groups of three words are hashed once; the seed of a mask combines the
     hashes of its two groups.
@@ -62,40 +63,40 @@ def seed_table(df: DataFrame, key: str, text: str) -> DataFrame:
 
     seeds = bind(F.col("_groups"), lambda g: F.concat(*[of_mask(g, n, mask) for n, mask in enumerate(MASKS)]))
     placed = hashed.select(key, n_starts.alias("_n"), F.posexplode(seeds).alias("_at", "seed"))
-    return placed.select(key, "seed", (F.col("_at") % F.col("_n")).alias("at"))
+    return placed.select(
+        key,
+        (F.col("_n") + SPAN - 1).alias("n_words"),
+        "seed",
+        (F.col("_at") % F.col("_n")).alias("at"),
+        F.floor(F.col("_at") / F.col("_n")).cast("int").alias("mask"),
+    )
+
 
+def best_stretch(confirmed: Column) -> Column:
+    """The best stretch of an item: struct (equal, start), from the sorted numbers of its confirmed words.
 
-def best_stretch(document: Column, item: Column, offset: Column) -> Column:
-    """The best stretch of ``item`` laid over ``document`` from word ``offset``: struct (equal, start, stop), in item words."""
+    A confirmed word gains one, and a word between two of them costs
+    ``MISMATCH_COST``; a stretch starts afresh where the gain would not be positive.
+    """
     zero = F.lit(0)
-    state = F.struct(*[zero.alias(n) for n in ("gain", "equal", "start", "best_gain", "best_equal", "best_start", "best_stop")])
-
-    def step(acc: Column, i: Column) -> Column:
-        same = F.coalesce((offset + i >= 0) & (F.get(document, offset + i) == F.get(item, i)), F.lit(False))
-        fresh = acc["gain"] <= 0
-        gain = F.greatest(acc["gain"], zero) + F.when(same, 1).otherwise(-MISMATCH_COST)
-        equal = F.when(fresh, zero).otherwise(acc["equal"]) + same.cast("int")
-        start = F.when(fresh, i).otherwise(acc["start"])
-        now = F.struct(gain.alias("gain"), equal.alias("equal"), start.alias("start"))
-        return bind(
-            now,
-            lambda n: F.struct(
-                n["gain"].alias("gain"),
-                n["equal"].alias("equal"),
-                n["start"].alias("start"),
-                *[
-                    F.when(n["gain"] > acc["best_gain"], value).otherwise(acc[name]).alias(name)
-                    for name, value in (("best_gain", n["gain"]), ("best_equal", n["equal"]), ("best_start", n["start"]), ("best_stop", i + 1))
-                ],
-            ),
-        )
+    names = ("last", "gain", "equal", "start", "best_gain", "best_equal", "best_start")
 
-    return F.aggregate(
-        F.sequence(zero, F.size(item) - 1),
-        state,
-        step,
-        lambda a: F.struct(a["best_equal"].alias("equal"), a["best_start"].alias("start"), a["best_stop"].alias("stop")),
-    )
+    def step(acc: Column, at: Column) -> Column:
+        carried = acc["gain"] - MISMATCH_COST * (at - acc["last"] - 1)
+
+        def extend(left: Column) -> Column:
+            gain = F.greatest(left, zero) + 1
+            equal = F.when(left > 0, acc["equal"]).otherwise(zero) + 1
+            start = F.when(left > 0, acc["start"]).otherwise(at)
+            best = gain > acc["best_gain"]
+            now = (at, gain, equal, start)
+            top = [F.when(best, x).otherwise(acc[n]) for x, n in zip((gain, equal, start), names[4:])]
+            return F.struct(*[x.alias(n) for x, n in zip((*now, *top), names)])
+
+        return bind(carried, extend)
+
+    state = F.struct(*[zero.alias(n) for n in names])
+    return F.aggregate(confirmed, state, step, lambda a: F.struct(a["best_equal"].alias("equal"), a["best_start"].alias("start")))
 
 
 def benchmark_overlaps(
@@ -103,43 +104,40 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
-    Columns: ``key``; ``item_id``; ``equal_words`` in the best stretch;
+    Columns: ``key``; ``item_id``; ``equal_words``, confirmed in the best stretch;
     ``item_words``; ``share``, their ratio; ``first_word``, where the stretch
     starts in the document.
     """
     items = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("_item_text"))
-    items = materialize(items.select("item_id", _words(F.col("_item_text")).alias("item")).where(F.size("item") >= SPAN), "items")
-    known = materialize(seed_table(benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("_t")), "item_id", "_t"), "seeds")
-    known = known.withColumnRenamed("at", "item_at").distinct()
+    known = seed_table(items, "item_id", "_item_text").withColumnsRenamed({"at": "item_at", "n_words": "item_words"})
+    known = materialize(known.distinct(), "benchmark-seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     # Documents without an id cannot be reported.
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    hits = seed_table(rows, "_key", "_text").join(known, "seed")
-    hits = hits.select("_key", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
-    # The hits are few; only documents with one are read again and compared word by word.
-    hits = materialize(hits.join(F.broadcast(items) if items.count() <= BROADCAST_SEEDS // 100 else items, "item_id"), "seed-hits")
-    compared = with_computed_once(rows.join(hits, "_key"), found=best_stretch_of_text())
-    best = F.max(F.struct(F.col("found.equal").alias("equal"), (-F.col("offset") - F.col("found.start")).alias("minus_first"), F.size("item").alias("n")))
+    hits = seed_table(rows, "_key", "_text").drop("mask", "n_words").join(known, "seed")
+    offset = (F.col("at") - F.col("item_at")).alias("offset")
+    seen = hits.groupBy("_key", "item_id", "item_words", offset).agg(F.collect_set(F.struct("item_at", "mask")).alias("seeds"))
+    picks = F.array(*[F.array(*[F.lit(i) for i, bit in enumerate(mask) if bit == "1"]) for mask in MASKS])
+    words = F.flatten(F.transform("seeds", lambda s: F.transform(F.get(picks, s["mask"]), lambda i: s["item_at"] + i)))
+    compared = with_computed_once(seen, found=best_stretch(F.array_sort(F.array_distinct(words))))
+    # Of several copies of an item in a document, the fullest and then the first is reported.
+    best = F.max(F.struct(F.col("found.equal").alias("equal"), (-F.col("offset") - F.col("found.start")).alias("minus_first")))
     return (
         compared.where(F.col("found.equal") >= MIN_EQUAL_WORDS)
-        .groupBy("_key", "item_id")
+        .groupBy("_key", "item_id", "item_words")
         .agg(best.alias("b"))
         .select(
             F.col("_key").alias(key),
             "item_id",
             F.col("b.equal").alias("equal_words"),
-            F.col("b.n").alias("item_words"),
-            (F.col("b.equal") / F.col("b.n")).alias("share"),
+            "item_words",
+            (F.col("b.equal") / F.col("item_words")).alias("share"),
             (-F.col("b.minus_first")).alias("first_word"),
         )
     )
 
 
-def best_stretch_of_text() -> Column:
-    return bind(_words(F.col("_text")), lambda words: best_stretch(words, F.col("item"), F.col("offset")))
-
-
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that share no passage with a benchmark item."""
     found = free_name(documents, "found_id")
