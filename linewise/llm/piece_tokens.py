@@ -28,7 +28,7 @@ from linewise.llm.common import free_name, table
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int64).max
 #: Units whose ids a task remembers; the memory is emptied when full, which changes no result.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PieceModel:
