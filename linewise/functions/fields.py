@@ -14,10 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by digits only; no spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # A decimal number with optional exponent, surrounded by optional spaces or tabs.
-DECIMAL_TEXT = r"^[ \t]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*$"
+DECIMAL_TEXT = r"^[ \t]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,7 +62,7 @@ def parse_decimal(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """double of a plain decimal number with no surrounding spaces (log fields)."""
     t = _col(text)
-    return F.when(t.rlike(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"), t.try_cast("double"))
 
 
 def path_segment(path: Column | str, prefix: str) -> Column:

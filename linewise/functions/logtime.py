@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # Layout of the field: [dd/Mon/yyyy:HH:mm:ss
-LOG_TIME_PATTERN = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+LOG_TIME_PATTERN = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 # Offset of the log's wall clock from UTC, in seconds (+07:00).
 LOG_UTC_OFFSET_SECONDS = 7 * 3600

@@ -1,45 +1,59 @@
 """Keeping a stored summary table current as files land, each file merged once.
 
-The store holds one version of the summary per applied landing day
-(``summary/day=D``) and a ledger of the files merged that day
-(``ledger/day=D``). The ledger is written after the summary, so a day counts as
-applied only once both exist; the current table is the summary of the latest
-applied day. Applying a day again does nothing, and a run stopped between the
-two writes is redone from the previous version, so no file is merged twice.
-Each version is a new folder: readers of the current version never see a
-half-written table.
+A version of the store is a folder with the summary and the list of all files
+merged into it. A run takes the files of one landing day that the current
+version does not list, whenever they arrived and in whatever order the days are
+run, merges them and writes the next version to a new folder. Only then is the
+version published, by one row in ``published`` that names the folder: readers
+see summary and file list change together, and a run that stops before leaves
+the store as it was. Applying a day again without new files does nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-def _summary(store: str, day: str) -> str:
-    return f"{store.rstrip('/')}/summary/day={day}"
+def current_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """Number and folder of the published version, or None for a store that does not exist yet."""
+    try:
+        published = spark.read.schema("version int, folder string").parquet(f"{store.rstrip('/')}/published")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = published.orderBy(F.col("version").desc()).first()
+    return (last["version"], last["folder"]) if last else None
 
 
-def _ledger(store: str) -> str:
-    return f"{store.rstrip('/')}/ledger"
+def current_summary(spark: SparkSession, store: str) -> DataFrame | None:
+    """The published summary, or None for an empty store."""
+    version = current_version(spark, store)
+    return spark.read.parquet(f"{version[1]}/summary") if version else None
 
 
-def applied_days(spark: SparkSession, store: str) -> list[str]:
-    """Landing days already merged into the store, in order (one value per day)."""
-    try:
-        ledger = spark.read.parquet(_ledger(store))
-    except AnalysisException:
-        return []
-    return sorted(str(r[0]) for r in ledger.select(F.col("day").cast("string")).distinct().collect())
+def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
+    """(``file_name``) of all files in the published summary, or None for an empty store."""
+    version = current_version(spark, store)
+    return spark.read.parquet(f"{version[1]}/files") if version else None
 
 
-def current_summary(spark: SparkSession, store: str) -> DataFrame | None:
-    """The summary of the latest applied day, or None for an empty store."""
-    days = applied_days(spark, store)
-    return spark.read.parquet(_summary(store, days[-1])) if days else None
+def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """Rejected lines of all files in the store, each once."""
+    published = spark.read.parquet(f"{store.rstrip('/')}/published").select("folder").collect()
+    return spark.read.parquet(*[f"{row['folder']}/rejects" for row in published])
+
+
+def landed_on(lines: DataFrame, day: str) -> DataFrame:
+    """Lines with ``landed_at`` on a UTC day, as a range that the scan can use to skip data."""
+    start = datetime.combine(date.fromisoformat(day), time(), timezone.utc)
+    return lines.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + timedelta(days=1))))
 
 
 def apply_day(
@@ -47,23 +61,36 @@ def apply_day(
     lines: DataFrame,
     store: str,
     day: str,
-    day_of: Column,
     summarize: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    rejects: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
-    """Merge the files landed on ``day`` that the ledger does not list; False when already applied."""
-    days = applied_days(spark, store)
-    if day in days:
+    """Merge the files landed on ``day`` that the store does not hold yet; False when there are none.
+
+    With ``rejects``, the lines that it returns are written beside the version that adds them.
+
+    ``lines`` has ``file_name`` and ``landed_at``. One run at a time may write to a store.
+    """
+    version = current_version(spark, store)
+    todays = landed_on(lines, day)
+    if version:
+        todays = todays.join(spark.read.parquet(f"{version[1]}/files"), "file_name", "left_anti")
+    folder = f"{store.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    todays.select("file_name").distinct().write.parquet(f"{folder}/new-files")
+    new_files = spark.read.parquet(f"{folder}/new-files")
+    if new_files.isEmpty():
         return False
-    earlier = [d for d in days if d < day]
-    todays = lines.filter(day_of == F.lit(day).cast("date"))
-    if days:
-        merged_files = spark.read.parquet(_ledger(store)).select("file_name").distinct()
-        todays = todays.join(merged_files, "file_name", "left_anti")
-    fresh = summarize(todays)
-    table = merge(spark.read.parquet(_summary(store, earlier[-1])), fresh) if earlier else fresh
-    table.write.mode("overwrite").parquet(_summary(store, day))
-    todays.select("file_name").distinct().write.mode("overwrite").parquet(f"{_ledger(store)}/day={day}")
+    fresh, files = summarize(todays), new_files
+    if version:
+        fresh = merge(spark.read.parquet(f"{version[1]}/summary"), fresh)
+        files = files.union(spark.read.parquet(f"{version[1]}/files"))
+    if rejects:
+        rejects(todays).write.parquet(f"{folder}/rejects")
+    fresh.write.parquet(f"{folder}/summary")
+    files.write.parquet(f"{folder}/files")
+    number = (version[0] if version else 0) + 1
+    row = spark.range(0, 1, 1, 1).select(F.lit(number).alias("version"), F.lit(folder).alias("folder"))
+    row.write.mode("append").parquet(f"{store.rstrip('/')}/published")
     return True
 
 
@@ -71,12 +98,12 @@ def catch_up(
     spark: SparkSession,
     lines: DataFrame,
     store: str,
-    day_of: Column,
     summarize: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    rejects: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply every landing day of ``lines`` in date order, as daily runs would, and return the current table."""
-    days = sorted(str(r[0]) for r in lines.select(day_of.cast("string")).distinct().collect())
-    for day in days:
-        apply_day(spark, lines, store, day, day_of, summarize, merge)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
+    for row in lines.select(utc_day.cast("string").alias("day")).where("day is not null").distinct().orderBy("day").collect():
+        apply_day(spark, lines, store, row["day"], summarize, merge, rejects)
     return current_summary(spark, store)

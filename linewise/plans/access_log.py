@@ -11,10 +11,11 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.ordering import global_rank, top_k
+from linewise.operators.samples import sampled
 from linewise.sources import access_log as A
 from linewise.sources.tables import read_table
 
@@ -106,10 +107,16 @@ def host_daily_traffic(lines: DataFrame) -> DataFrame:
     )
 
 
+def _hour_of(local_time: str) -> Column:
+    """The start of the hour, as wall-clock time without a zone like its input (``date_trunc`` would add one)."""
+    t = F.col(local_time)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def hourly_traffic(lines: DataFrame) -> DataFrame:
     """(hour_start, requests, bytes, mean_response_time, max_response_time) per local hour."""
     recs = A.timed_records(lines).select(
-        F.date_trunc("hour", F.col("local_time")).alias("hour_start"), "size", "response_time")
+        _hour_of("local_time").alias("hour_start"), "size", "response_time")
     return recs.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("size").cast("long").alias("bytes"),
@@ -235,8 +242,12 @@ def approx_distinct_clients_daily(lines: DataFrame, rsd: float = 0.01) -> DataFr
 
 
 def sample_access_lines(lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A seeded Bernoulli sample of the rows, all columns unchanged."""
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A seeded Bernoulli sample of the rows of a file scan, all columns unchanged.
+
+    A row is chosen by its file, its place there and the seed, however the scan is split.
+    """
+    places = ["_metadata.file_name", "_metadata.row_index"]
+    return lines.where(sampled(places, fraction, seed))
 
 
 def log_hot_key_report(lines: DataFrame, k: int = HOT_KEY_TOP) -> DataFrame:
@@ -262,9 +273,9 @@ def log_hot_key_report(lines: DataFrame, k: int = HOT_KEY_TOP) -> DataFrame:
 # ------------------------------------------------------------- jobs on tables
 
 
-def _log(spark: SparkSession, data_dir: str, *cols: str, spread: bool = True) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     all_cols = ("host", "file_name", "byte_offset", "received_at", "line")
-    return read_table(spark, data_dir, "access_lines", spread=spread).select(*(cols or all_cols))
+    return read_table(spark, data_dir, "access_lines").select(*(cols or all_cols))
 
 
 def log_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,8 +359,7 @@ def approx_distinct_clients_daily_at(spark: SparkSession, data_dir: str) -> Data
 
 
 def sample_access_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Sampled straight off the file splits, so the sample depends on the input alone.
-    return sample_access_lines(_log(spark, data_dir, spread=False))
+    return sample_access_lines(read_table(spark, data_dir, "access_lines"))
 
 
 def log_hot_key_report_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import mean_partials, merge_partials
+from linewise.operators.samples import sampled
 from linewise.session import materialize
 from linewise.sources import measurements as M
 from linewise.sources.tables import read_table
@@ -72,8 +73,11 @@ def approx_period_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 
 def sampled_period_mean(lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """(period, sample_cnt, mean_value) from a seeded Bernoulli sample of the kept lines."""
-    sample = M.measurements(lines).select("period", "value").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """(period, sample_cnt, mean_value) from a seeded Bernoulli sample of the kept lines.
+
+    A line is chosen by its ``line_id`` and the seed, however the input is split.
+    """
+    sample = M.measurements(lines.where(sampled(["line_id"], fraction, seed))).select("period", "value")
     return sample.groupBy("period").agg(F.count(F.lit(1)).alias("sample_cnt"), F.avg("value").alias("mean_value"))
 
 
@@ -163,8 +167,8 @@ def measurement_file_quality(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- jobs on tables
 
 
-def _lines(spark: SparkSession, data_dir: str, *cols: str, spread: bool = True) -> DataFrame:
-    return read_table(spark, data_dir, "measure_lines", spread=spread).select(*cols)
+def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return read_table(spark, data_dir, "measure_lines").select(*cols)
 
 
 def period_mean_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +196,7 @@ def approx_period_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_period_mean_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Sampled straight off the file splits, so the sample depends on the input alone.
-    return sampled_period_mean(_lines(spark, data_dir, "line", spread=False))
+    return sampled_period_mean(_lines(spark, data_dir, "line_id", "line"))
 
 
 def period_anomalies_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,19 +285,23 @@ WHERE NOT (len(a) >= 2 AND length(a[1]) >= 2
 # --------------------------------------------------------- incremental runs
 
 
+def merge_period_partials(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new (period, total, cnt) rows as one table of the same columns."""
+    return merge_partials(old.select("period", "total", "cnt").unionByName(new), "period").drop("mean_value")
+
+
 def period_mean_incremental(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Stored (period, total, cnt, mean_value) kept current by daily runs over landed files."""
+    """Stored (period, total, cnt, mean_value) kept current by daily runs over landed files.
+
+    Rejected lines are kept with the store; ``incremental.stored_rejects`` reads them.
+    """
     from linewise.operators.incremental import catch_up
-    from linewise.plans.text import utc_day
 
     def summarize(day_lines: DataFrame) -> DataFrame:
         return mean_partials(M.measurements(day_lines), "period", "value")
 
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_partials(old.select("period", "total", "cnt").unionByName(new), "period").drop("mean_value")
-
-    stored = catch_up(spark, lines.select("file_name", "landed_at", "line"), store_dir, utc_day("landed_at"),
-                      summarize, merge)
+    columns = ["file_name", "landed_at", "line_no", "line"]
+    stored = catch_up(spark, lines.select(*columns), store_dir, summarize, merge_period_partials, M.measurement_rejects)
     return stored.select("period", "total", "cnt", (F.col("total") / F.col("cnt")).alias("mean_value"))
 
 
@@ -302,7 +309,7 @@ def period_mean_incremental_at(spark: SparkSession, data_dir: str, store_dir: st
     """Runs every landing day into ``store_dir`` (a new folder under the checkpoint folder by default)."""
     from linewise.session import fresh_folder
 
-    return period_mean_incremental(spark, _lines(spark, data_dir, "file_name", "landed_at", "line"),
+    return period_mean_incremental(spark, _lines(spark, data_dir, "file_name", "landed_at", "line_no", "line"),
                                    store_dir or fresh_folder(spark, "period-mean-store"))
 
 MEASUREMENT_FILE_QUALITY_SQL = r"""

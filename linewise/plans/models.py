@@ -31,8 +31,8 @@ from linewise.sources.tables import read_table
 # Last local request date used for training; later dates are evaluated.
 TRAIN_UNTIL = "2018-12-18"
 
-# Cells with fewer training rows than this use the cache type's median.
-MIN_CELL_ROWS = 30
+# Weight of the cache type's median in a cell's estimate, in training rows.
+TYPE_WEIGHT = 30
 
 MEDIAN_ACCURACY = 10_000
 
@@ -83,21 +83,33 @@ def model_records(log_lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ response time
 
 
-def fit_response_time(train: DataFrame, min_rows: int = MIN_CELL_ROWS) -> DataFrame:
-    """The model table: (cache_type, path_group, size_bucket, cell_median, type_median)."""
+def fit_response_time(train: DataFrame, type_weight: int = TYPE_WEIGHT) -> DataFrame:
+    """The model table: (cache_type, path_group, size_bucket, cell_estimate, type_median).
+
+    A cell's estimate lies between its own median and that of its cache type,
+    the closer to its own the more rows it has. A row without a cache type
+    holds the median of all records, for types not seen in training.
+    """
     med = F.percentile_approx("response_time", 0.5, MEDIAN_ACCURACY)
     cells = train.groupBy("cache_type", "path_group", "size_bucket").agg(
         med.alias("cell_median"), F.count(F.lit(1)).alias("rows"))
     types = train.groupBy("cache_type").agg(med.alias("type_median"))
-    return cells.filter(F.col("rows") >= min_rows).join(types, "cache_type", "right").select(
-        "cache_type", "path_group", "size_bucket", "cell_median", "type_median")
+    weighted = (F.col("rows") * F.col("cell_median") + type_weight * F.col("type_median")) / (F.col("rows") + type_weight)
+    known = cells.join(types, "cache_type").select(
+        "cache_type", "path_group", "size_bucket", weighted.alias("cell_estimate"), "type_median")
+    none = F.lit(None).cast("string")
+    overall = train.agg(med.alias("type_median")).select(
+        none.alias("cache_type"), none.alias("path_group"), F.lit(None).cast("int").alias("size_bucket"),
+        F.lit(None).cast("double").alias("cell_estimate"), "type_median")
+    return known.unionByName(overall)
 
 
 def predict_response_time(model: DataFrame, records: DataFrame) -> DataFrame:
-    types = model.select("cache_type", "type_median").distinct()
-    cells = model.filter(F.col("cell_median").isNotNull()).select("cache_type", "path_group", "size_bucket", "cell_median")
+    types = model.filter(F.col("cache_type").isNotNull()).select("cache_type", "type_median").distinct()
+    cells = model.filter(F.col("cache_type").isNotNull()).select("cache_type", "path_group", "size_bucket", "cell_estimate")
+    overall = model.filter(F.col("cache_type").isNull()).select("type_median").scalar()
     scored = records.join(cells, ["cache_type", "path_group", "size_bucket"], "left").join(types, "cache_type", "left")
-    return scored.withColumn("predicted", F.coalesce("cell_median", "type_median"))
+    return scored.withColumn("predicted", F.coalesce(F.col("cell_estimate"), F.col("type_median"), overall))
 
 
 def response_time_model(log_lines: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def top_words_daily(lines: DataFrame, k: int = TOP_K) -> DataFrame:
 def word_frequency_ranked(lines: DataFrame) -> DataFrame:
     """(rank, word, cnt): the whole vocabulary by count, ranks 1..n with no ties, in rank order."""
     ranked = global_rank(word_count(lines), _by_count(), "rank")
-    return ranked.select("rank", "word", "cnt")
+    return ranked.select("rank", "word", "cnt").orderBy("rank")
 
 
 def merge_word_counts(*partials: DataFrame) -> DataFrame:
@@ -176,20 +176,20 @@ def approx_distinct_words_by_file(lines: DataFrame, rsd: float = 0.01) -> DataFr
 
 
 def approx_top_words(lines: DataFrame, k: int = TOP_K, support: float = HEAVY_HITTER_SUPPORT) -> DataFrame:
-    """(rank, word, cnt): the k most frequent normalized words with bounded memory per word.
+    """(rank, word, cnt): the k most frequent normalized words with a bounded number of counters.
 
     Pass 1 runs Spark's frequent-items sketch (at most 1/support counters per
     task, merged across tasks) to find every word holding more than ``support``
-    of all tokens. Pass 2 counts only those candidates, a table bounded by
-    1/support rows that is broadcast to the scan. A flat vocabulary can leave
-    fewer than k candidates; then the words are counted exactly instead, so the
-    result always has k rows when k distinct words exist.
+    of all tokens. The first word of each of 256 hash buckets joins the
+    candidates, so that a flat vocabulary, where no word stands out, still fills
+    the list. Pass 2 counts only those candidates, a table bounded by
+    1/support + 256 rows that is broadcast to the scan.
     """
     norm = normalized_words(lines)
     sketch = norm.stat.freqItems(["word"], support)
-    candidates = sketch.select(F.explode(F.col("word_freqItems")).alias("word")).distinct()
-    if candidates.count() < k:
-        return top_words(lines, k)
+    frequent = sketch.select(F.explode(F.col("word_freqItems")).alias("word"))
+    spread = norm.groupBy(F.pmod(F.xxhash64("word"), F.lit(256)).alias("bucket")).agg(F.min("word").alias("word"))
+    candidates = frequent.union(spread.select("word")).distinct()
     counted = norm.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     return top_k(counted, _by_count(), k).select(F.col("rank").cast("int"), "word", "cnt")
 
@@ -325,8 +325,7 @@ def word_count_incremental(spark: SparkSession, lines: DataFrame, store_dir: str
     """Stored (word, cnt) kept current by daily runs over files landed that UTC day."""
     from linewise.operators.incremental import catch_up
 
-    return catch_up(spark, lines.select("file_name", "landed_at", "line"), store_dir, utc_day("landed_at"),
-                    word_count, lambda old, new: merge_word_counts(old, new))
+    return catch_up(spark, lines.select("file_name", "landed_at", "line"), store_dir, word_count, merge_word_counts)
 
 
 def word_count_incremental_at(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

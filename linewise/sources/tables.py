@@ -12,25 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Scan a Parquet table; projections and filters on the result still reach the scan.
-
-    With ``spread``, a scan that yields fewer tasks than the session's default
-    parallelism (a small file with a single row group) is spread over that many
-    partitions, so the per-row parsing that follows uses every core. A large
-    input already has more splits than cores and is left as it is.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
-            return df
-        if splits < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a Parquet table; projections and filters on the result still reach the scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], min_partitions: int | None = None) -> DataFrame:

@@ -1,34 +1,66 @@
-"""Daily incremental runs: each file merged once, reruns and interrupted runs change nothing."""
+"""Incremental runs: each file merged once, whenever it lands and however often a run is repeated."""
 
-from pyspark.sql import functions as F
+from datetime import datetime, timezone
 
-from linewise.operators.incremental import applied_days, apply_day, current_summary
+import pytest
+
+from linewise.operators.aggregates import mean_partials
+from linewise.operators.incremental import apply_day, current_summary, current_version, merged_files, stored_rejects
 from linewise.plans import measurements as M
 from linewise.plans import text as T
 from linewise.session import fresh_folder
-from linewise.sources.tables import read_table
+from linewise.sources.measurements import measurements
 from tests.compare import assert_same_rows
 
+STORES = {
+    "words": (T.word_count, T.merge_word_counts, T.word_count, "a b a"),
+    "periods": (lambda x: mean_partials(measurements(x), "period", "value"), M.merge_period_partials, lambda x: mean_partials(measurements(x), "period", "value"), "01012015,1.0,2.5"),
+}
+
+
+def landed(spark, rows, line):
+    return spark.createDataFrame(
+        [(name, datetime(2024, 1, day, 23, 30, tzinfo=timezone.utc), line) for name, day in rows], "file_name string, landed_at timestamp, line string"
+    )
+
+
+@pytest.mark.parametrize("kind", STORES)
+def test_late_files_and_days_out_of_order(spark, kind):
+    summarize, merge, whole, line = STORES[kind]
+    store = fresh_folder(spark, f"test-{kind}")
+    first = landed(spark, [("f1", 1), ("f3", 3)], line)
+    assert apply_day(spark, first, store, "2024-01-01", summarize, merge)
+    assert apply_day(spark, first, store, "2024-01-03", summarize, merge)
+    assert not apply_day(spark, first, store, "2024-01-01", summarize, merge)
+    # f1b lands on a day that is done, and day 2 is run after day 3.
+    later = landed(spark, [("f1", 1), ("f1b", 1), ("f2", 2), ("f3", 3)], line)
+    assert apply_day(spark, later, store, "2024-01-01", summarize, merge)
+    assert apply_day(spark, later, store, "2024-01-02", summarize, merge)
+    assert_same_rows(current_summary(spark, store).toPandas(), whole(later).toPandas())
+    assert sorted(r[0] for r in merged_files(spark, store).collect()) == ["f1", "f1b", "f2", "f3"]
+
+
+@pytest.mark.parametrize("kind", STORES)
+def test_a_run_that_stops_before_publishing_changes_nothing(spark, kind):
+    summarize, merge, whole, line = STORES[kind]
+    store = fresh_folder(spark, f"test-{kind}")
+    lines = landed(spark, [("f1", 1), ("f2", 2)], line)
+    apply_day(spark, lines, store, "2024-01-01", summarize, merge)
+    before = current_version(spark, store)
+
+    def stops(old, new):
+        new.write.parquet(fresh_folder(spark, "half-written"))
+        raise RuntimeError("stopped")
 
-def test_word_count_store_survives_rerun_and_interrupted_day(spark, sf001):
-    lines = read_table(spark, sf001, "text_lines").select("file_name", "landed_at", "line")
-    day_of = T.utc_day("landed_at")
-    days = sorted(str(r[0]) for r in lines.select(day_of.cast("string")).distinct().collect())
-    store = fresh_folder(spark, "test-word-store")
-    merge = T.merge_word_counts
-    for day in days[:5]:
-        assert apply_day(spark, lines, store, day, day_of, T.word_count, merge)
-    assert not apply_day(spark, lines, store, days[2], day_of, T.word_count, merge)
-    # An interrupted run: the next day's summary is written, its ledger is not.
-    half = lines.filter(day_of == F.lit(days[5]).cast("date"))
-    T.word_count(half).write.mode("overwrite").parquet(f"{store}/summary/day={days[5]}")
-    assert applied_days(spark, store) == days[:5]
-    for day in days:
-        apply_day(spark, lines, store, day, day_of, T.word_count, merge)
-    assert_same_rows(current_summary(spark, store).toPandas(), T.word_count(lines).toPandas())
+    with pytest.raises(RuntimeError):
+        apply_day(spark, lines, store, "2024-01-02", summarize, stops)
+    assert current_version(spark, store) == before
+    apply_day(spark, lines, store, "2024-01-02", summarize, merge)
+    assert_same_rows(current_summary(spark, store).toPandas(), whole(lines).toPandas())
 
 
 def test_period_mean_store_equals_merged_mean(spark, odd):
-    got = M.period_mean_incremental_at(spark, odd).toPandas()
-    want = M.period_mean_merged_at(spark, odd).toPandas()
-    assert_same_rows(got, want)
+    store = fresh_folder(spark, "test-period-store")
+    got = M.period_mean_incremental_at(spark, odd, store).toPandas()
+    assert_same_rows(got, M.period_mean_merged_at(spark, odd).toPandas())
+    assert stored_rejects(spark, store).count() == M.measurement_rejects_at(spark, odd).count()

@@ -212,10 +212,10 @@ def test_global_rank_splits_a_hot_run_of_equal_keys(spark):
 
 @pytest.mark.parametrize("parts", [1, 13])
 def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
-    text = read_table(spark, sf001, "text_lines", spread=False).select("file_name", "line")
-    users = read_table(spark, sf001, "user_lines", spread=False).select("file_name", "line_no", "line")
-    posts = read_table(spark, sf001, "post_lines", spread=False).select("file_name", "line_no", "line")
-    readings = read_table(spark, sf001, "measure_lines", spread=False).select("file_name", "line")
+    text = read_table(spark, sf001, "text_lines").select("file_name", "line")
+    users = read_table(spark, sf001, "user_lines").select("file_name", "line_no", "line")
+    posts = read_table(spark, sf001, "post_lines").select("file_name", "line_no", "line")
+    readings = read_table(spark, sf001, "measure_lines").select("file_name", "line")
     pairs = [
         (T.word_count(text.repartition(parts)), T.word_count(text)),
         (T.top_words_by_file(text.repartition(parts)), T.top_words_by_file(text)),
@@ -228,7 +228,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_merged_mean_is_independent_of_batching(spark, sf001, seed):
-    readings = read_table(spark, sf001, "measure_lines", spread=False).select("file_name", "line")
+    readings = read_table(spark, sf001, "measure_lines").select("file_name", "line")
     batches = readings.withColumn("file_name", F.concat(F.lit("batch-"), (F.xxhash64("file_name", F.lit(seed)) % 3).cast("string")))
     merged = M.period_mean_merged(batches).select("period", "mean_value").toPandas()
     assert_same_rows(merged, M.period_mean(readings).toPandas())
@@ -246,3 +246,35 @@ def test_client_latency_quantiles_within_rank_error(spark, folder):
             v = g["response_time"].to_numpy()
             assert got.loc[client, "requests"] == len(v)
             assert _rank_ok(v, got.loc[client, "p50"], 0.5) and _rank_ok(v, got.loc[client, "p99"], 0.99)
+
+
+def test_samples_do_not_depend_on_the_splits(spark, sf001):
+    def both():
+        log = A.sample_access_lines_at(spark, sf001).select("file_name", "byte_offset")
+        return sorted(map(tuple, log.collect())), sorted(map(tuple, M.sampled_period_mean_at(spark, sf001).select("period", "sample_cnt").collect()))
+
+    whole = both()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert both() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_hours_have_no_zone_and_ranks_come_in_order(spark, sf001):
+    assert dict(A.hourly_traffic_at(spark, sf001).dtypes)["hour_start"] == "timestamp_ntz"
+    ranks = [r["rank"] for r in T.word_frequency_ranked_at(spark, sf001).select("rank").collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_a_line_break_is_no_part_of_a_number(spark):
+    from linewise.functions.fields import parse_decimal, parse_integer, parse_number
+
+    row = spark.sql("select '12\\n' as n, '12' as m").select(*[f(c) for f in (parse_integer, parse_decimal, parse_number) for c in ("n", "m")]).first()
+    assert tuple(row) == (None, 12, None, 12.0, None, 12.0)
+
+
+def test_flat_vocabulary_fills_the_approximate_list(spark):
+    # Made-up words that all occur once.
+    lines = spark.range(5000).selectExpr("concat('w', id) as line")
+    assert T.approx_top_words(lines).count() == T.TOP_K
