@@ -1,10 +1,15 @@
-"""Tagged unions and key-level outer joins."""
+"""Tagged unions, key-level outer joins and joins on few keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Shares that join_per_key deals the rows of one key into.
+KEY_COPIES = 64
+
 
 def tagged_union(source_col: str = "source", **frames: DataFrame) -> DataFrame:
     """UNION ALL of the frames, aligned by column name, each tagged with its keyword name."""
@@ -17,6 +22,19 @@ def tagged_union(source_col: str = "source", **frames: DataFrame) -> DataFrame:
     return out
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner",
+                 copies: int = KEY_COPIES) -> DataFrame:
+    """Join many rows with a table of one row per key, spreading each key over ``copies`` tasks.
+
+    The rows of a key are dealt by a hash of ``spread_by``, and every row of
+    ``per_key`` is repeated for each share, so the join scales beyond the number
+    of keys and a hot key does not end in one task.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*spread_by), F.lit(copies)).cast("int"))
+    repeated = per_key.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return dealt.join(repeated, [key, "_share"], how).drop("_share")
+
+
 def full_outer_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer equi-join of two per-key tables; each side must already be unique per key.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import global_rank, top_k
+from linewise.operators.ordering import global_rank, top_k, top_k_per_group
 from linewise.operators.samples import sampled
 from linewise.sources import access_log as A
 from linewise.sources.tables import read_table
@@ -47,7 +47,7 @@ def _share(count_col: str) -> F.Column:
 
 def log_counts(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """(total_records, valid_records) in one scan and one aggregate."""
-    parsed = A.parse_access_lines(lines)
+    parsed = A.parse_access_lines(lines, times=False)
     if on_error == "fail":
         parsed = A.fail_on_malformed(parsed)
     return parsed.agg(
@@ -252,21 +252,17 @@ def sample_access_lines(lines: DataFrame, fraction: float = SAMPLE_FRACTION, see
 
 def log_hot_key_report(lines: DataFrame, k: int = HOT_KEY_TOP) -> DataFrame:
     """(kind, rank, value, rows, share): the top clients and paths of seven-field lines."""
-    seven = A.seven_field_records(lines).select("client", "path")
-    total = seven.agg(F.count(F.lit(1)).alias("total"))
-    both = seven.select(F.explode(F.array(
-        F.struct(F.lit("client").alias("kind"), F.col("client").alias("value")),
-        F.struct(F.lit("path").alias("kind"), F.col("path").alias("value")),
-    )).alias("kv")).select("kv.kind", "kv.value")
-    counts = both.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("rows"))
-    order = [F.col("rows").desc(), F.col("value").asc()]
-    best = [top_k(counts.filter(F.col("kind") == kind), order, k) for kind in ("client", "path")]
-    total_row = total.select(F.lit("_total").alias("kind"), F.lit(None).cast("int").alias("rank"),
-                             F.lit(None).cast("string").alias("value"), F.col("total").alias("rows"))
-    # 2k ranked rows plus the one-row total: a tiny table, so one window spreads the total.
-    small = best[0].unionByName(best[1]).select("kind", "rank", "value", "rows").unionByName(total_row)
-    all_rows = F.max(F.when(F.col("kind") == "_total", F.col("rows"))).over(Window.partitionBy())
-    return small.select("*", all_rows.alias("total")).filter(F.col("kind") != "_total").select(
+    seven = A.parse_access_lines(lines, times=False).filter(F.col("n_fields") == A.RECORD_FIELDS)
+    # Keys and the total are counted together, in one pass over the log.
+    entries = seven.select(F.inline(F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in ("client", "path")],
+        F.struct(F.lit("total").alias("kind"), F.lit(None).cast("string").alias("value")),
+    )))
+    counts = entries.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("rows"))
+    best = top_k_per_group(counts, ["kind"], [F.col("rows").desc(), F.col("value").asc()], k)
+    # At most 2k + 1 rows remain, so one window spreads the total.
+    total = F.max(F.when(F.col("kind") == "total", F.col("rows"))).over(Window.partitionBy())
+    return best.select("*", total.alias("total")).filter(F.col("kind") != "total").select(
         "kind", F.col("rank").cast("int"), "value", "rows", (F.col("rows") / F.col("total")).alias("share"))
 
 

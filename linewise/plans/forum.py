@@ -9,7 +9,7 @@ is reused by the join without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.metrics import pack_metrics, unpack_metric
@@ -113,8 +113,7 @@ def post_score_summaries(post_lines: DataFrame) -> DataFrame:
 def post_score_histogram(post_lines: DataFrame) -> DataFrame:
     """(score, posts, share): number of kept posts per score value."""
     hist = S.posts(post_lines).groupBy(F.col("value").alias("score")).agg(F.count(F.lit(1)).alias("posts"))
-    # One row per distinct score, a small table; the total is taken over all of it.
-    total = F.sum("posts").over(Window.partitionBy())
+    total = hist.agg(F.sum("posts")).scalar()
     return hist.select("score", "posts", (F.col("posts") / total).alias("share"))
 
 
@@ -165,18 +164,19 @@ def upsert_user_dump(current: DataFrame, dump_rows: DataFrame) -> DataFrame:
     """Merge one dump's parsed rows into a stored (user_id, reputation, dump_date, dumps) table.
 
     Users listed in the dump take its row (the largest reputation if listed more
-    than once); others keep theirs. Applying the same dump again changes nothing:
+    than once, also when the dump comes in several files merged one by one);
+    others keep theirs. Applying the same dump again changes nothing:
     ``dumps`` only grows when the dump date is newer than the stored one.
     """
     dump = dump_rows.groupBy("user_id", "dump_date").agg(F.max("reputation").alias("reputation"))
     d = dump.select("user_id", F.col("reputation").alias("d_rep"), F.col("dump_date").alias("d_date"))
     joined = current.join(d, "user_id", "full_outer")
-    newer = F.col("d_date").isNotNull() & (F.col("dump_date").isNull() | (F.col("d_date") >= F.col("dump_date")))
+    same = F.col("d_date") == F.col("dump_date")
     fresh = F.col("d_date").isNotNull() & (F.col("dump_date").isNull() | (F.col("d_date") > F.col("dump_date")))
     return joined.select(
         "user_id",
-        F.when(newer, F.col("d_rep")).otherwise(F.col("reputation")).alias("reputation"),
-        F.when(newer, F.col("d_date")).otherwise(F.col("dump_date")).alias("dump_date"),
+        F.when(fresh, F.col("d_rep")).when(same, F.greatest("d_rep", "reputation")).otherwise(F.col("reputation")).alias("reputation"),
+        F.when(fresh, F.col("d_date")).otherwise(F.col("dump_date")).alias("dump_date"),
         (F.coalesce(F.col("dumps"), F.lit(0)) + F.when(fresh, 1).otherwise(0)).cast("long").alias("dumps"),
     )
 

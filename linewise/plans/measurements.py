@@ -4,12 +4,11 @@ line_no, landed_at, line). Parsing rules are in ``linewise.sources.measurements`
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import mean_partials, merge_partials
+from linewise.operators.joins import join_per_key
 from linewise.operators.samples import sampled
 from linewise.session import materialize
 from linewise.sources import measurements as M
@@ -86,8 +85,7 @@ def period_anomalies(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame:
     kept = M.measurements(lines).select("file_name", "line_no", "period", "value")
     stats = kept.groupBy("period").agg(
         F.avg("value").alias("period_mean"), F.stddev_pop("value").alias("period_sd"))
-    # One row per period; the adaptive planner broadcasts it when it is small.
-    joined = kept.join(stats, "period")
+    joined = join_per_key(kept, stats, "period", ["file_name", "line_no"])
     far = (F.abs(F.col("value") - F.col("period_mean")) > sds * F.col("period_sd")) & (F.col("period_sd") > 0)
     return joined.filter(far).select("file_name", "line_no", "period", "value", "period_mean", "period_sd")
 
@@ -95,42 +93,36 @@ def period_anomalies(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame:
 def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame:
     """(period, kept, removed, rounds, mean_value) after removing outliers round by round.
 
-    The readings are first reduced to a histogram of (period, value, n); every
-    round then works on the histogram only. Each round computes the weighted mean
-    and population standard deviation of the kept values per period and drops
-    the values further than ``sds`` deviations; it stops when no period changes.
-    The histogram is written under the checkpoint folder every round so the
-    plan stays short. Every round but the last removes at least one distinct
-    value, so the loop ends after at most that many rounds.
+    Each round drops the values further than ``sds`` population standard
+    deviations from the mean of a period's kept values; it stops when no period
+    changes. The kept values always lie between a lowest and a highest one, so
+    the readings are reduced once to a table of (period, value, n), and the
+    rounds carry one row per period with those bounds. Only periods that changed
+    in the last round are looked at again. Every round but the last removes at
+    least one distinct value, so the loop ends.
     """
-    hist = M.measurements(lines).groupBy("period", "value").agg(F.count(F.lit(1)).alias("n"))
-    state = materialize(hist.select("period", "value", "n", F.lit(True).alias("kept"), F.lit(0).alias("round_out")),
-                        "outlier-rounds")
-    for round_no in itertools.count(1):
-        live = state.filter("kept")
-        mean = live.groupBy("period").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("m"))
-        dev = live.join(mean, "period").groupBy("period", "m").agg(
-            F.sqrt(F.sum(F.col("n") * (F.col("value") - F.col("m")) ** 2) / F.sum("n")).alias("s"))
-        marked = state.join(dev.select("period", "m", "s"), "period", "left")
-        out = F.col("kept") & (F.abs(F.col("value") - F.col("m")) > sds * F.col("s"))
-        nxt = materialize(marked.select(
-            "period", "value", "n",
-            (F.col("kept") & ~F.coalesce(out, F.lit(False))).alias("kept"),
-            F.when(F.coalesce(out, F.lit(False)), F.lit(round_no)).otherwise(F.col("round_out")).alias("round_out"),
-        ), "outlier-rounds")
-        changed = nxt.filter(F.col("round_out") == round_no).limit(1).count()
-        state = nxt
-        if changed == 0:
-            break
-    removed_rounds = state.filter(F.col("round_out") > 0).groupBy("period").agg(
-        F.count_distinct("round_out").alias("rounds"))
-    totals = state.groupBy("period").agg(
-        F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).cast("long").alias("kept"),
-        F.sum(F.when(~F.col("kept"), F.col("n")).otherwise(0)).cast("long").alias("removed"),
-        (F.sum(F.when(F.col("kept"), F.col("n") * F.col("value"))) / F.sum(F.when(F.col("kept"), F.col("n")))).alias("mean_value"),
-    )
-    return totals.join(removed_rounds, "period", "left").select(
-        "period", "kept", "removed", F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds"), "mean_value")
+    n, v = F.col("n"), F.col("value")
+    counts = materialize(M.measurements(lines).groupBy("period", "value").agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    kept_values = F.struct(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("kept"), (F.sum(n * v) / F.sum("n")).alias("mean"))
+    state = counts.groupBy("period").agg(kept_values.alias("now")).select(
+        "period", "now", F.col("now.kept").alias("all"), F.lit(0).alias("rounds"), F.lit(True).alias("open"))
+    state = materialize(state, "kept-ranges")
+    while state.filter("open").limit(1).count():
+        still_open = state.filter("open").select("period", "now.low", "now.high", "now.mean")
+        inside = v.between(F.col("low"), F.col("high"))
+        spread = join_per_key(counts, still_open, "period", ["value"]).filter(inside).groupBy("period").agg(
+            F.sqrt(F.sum(n * (v - F.col("mean")) ** 2) / F.sum("n")).alias("sd"))
+        near = inside & ~(F.abs(v - F.col("mean")) > sds * F.col("sd"))
+        after = join_per_key(counts, still_open.join(spread, "period"), "period", ["value"]).filter(near).groupBy("period").agg(
+            kept_values.alias("next"))
+        changed = F.coalesce(F.col("next.kept") < F.col("now.kept"), F.lit(False))
+        state = materialize(state.join(after, "period", "left").select(
+            "period", F.when(changed, F.col("next")).otherwise(F.col("now")).alias("now"), "all",
+            (F.col("rounds") + changed.cast("int")).alias("rounds"), changed.alias("open")), "kept-ranges")
+    return state.select(
+        "period", F.col("now.kept").alias("kept"), (F.col("all") - F.col("now.kept")).alias("removed"), "rounds",
+        F.col("now.mean").alias("mean_value"))
 
 
 def duplicate_readings(lines: DataFrame) -> DataFrame:

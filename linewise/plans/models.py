@@ -25,6 +25,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators.joins import join_per_key
 from linewise.sources import access_log as A
 from linewise.sources.tables import read_table
 
@@ -108,7 +109,8 @@ def predict_response_time(model: DataFrame, records: DataFrame) -> DataFrame:
     types = model.filter(F.col("cache_type").isNotNull()).select("cache_type", "type_median").distinct()
     cells = model.filter(F.col("cache_type").isNotNull()).select("cache_type", "path_group", "size_bucket", "cell_estimate")
     overall = model.filter(F.col("cache_type").isNull()).select("type_median").scalar()
-    scored = records.join(cells, ["cache_type", "path_group", "size_bucket"], "left").join(types, "cache_type", "left")
+    scored = records.join(cells, ["cache_type", "path_group", "size_bucket"], "left")
+    scored = join_per_key(scored, types, "cache_type", ["file_name", "byte_offset"], "left")
     return scored.withColumn("predicted", F.coalesce(F.col("cell_estimate"), F.col("type_median"), overall))
 
 

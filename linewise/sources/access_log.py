@@ -36,12 +36,14 @@ NO_CACHE_TYPE = "-"
 REASONS = ("fields", "malformed", "nonpositive", "no_cache", "bad_time", "ok")
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
+def parse_access_lines(lines: DataFrame, times: bool = True) -> DataFrame:
     """Every input row plus n_fields, typed fields, request time, reason and valid.
 
     Added columns: n_fields, response_time, client, cache_type, ts_text, path,
     size, request_time (UTC instant), local_time (timestamp_ntz), epoch_s,
     reason and valid. Typed fields are NULL unless the line has seven fields.
+    Without ``times`` the request time is not read: its columns are missing and
+    a record with a bad one has reason ``ok``.
     """
     split = with_computed_once(lines, _f=split_keep_empty("line", " "))
     f = F.col("_f")
@@ -56,16 +58,17 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         path=F.when(seven, field(f, 6)),
         size=F.when(seven, parse_integer(field(f, 7))),
     ).drop("_f")
-    with_time = with_request_time(with_fields, "ts_text")
+    with_time = with_request_time(with_fields, "ts_text") if times else with_fields
     rt, size = F.col("response_time"), F.col("size")
     reason = (
         F.when(F.col("n_fields") != RECORD_FIELDS, F.lit("fields"))
         .when(rt.isNull() | size.isNull(), F.lit("malformed"))
         .when(~(rt > 0) | (size <= 0), F.lit("nonpositive"))
         .when(F.col("cache_type") == NO_CACHE_TYPE, F.lit("no_cache"))
-        .when(F.col("request_time").isNull(), F.lit("bad_time"))
-        .otherwise(F.lit("ok"))
     )
+    if times:
+        reason = reason.when(F.col("request_time").isNull(), F.lit("bad_time"))
+    reason = reason.otherwise(F.lit("ok"))
     with_reason = with_computed_once(with_time, reason=reason)
     return with_reason.withColumn("valid", F.col("reason").isin("ok", "bad_time"))
 
@@ -78,8 +81,8 @@ def fail_on_malformed(parsed: DataFrame) -> DataFrame:
 
 
 def valid_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Valid records (request time not checked)."""
-    parsed = parse_access_lines(lines)
+    """Valid records, without their request time."""
+    parsed = parse_access_lines(lines, times=False)
     if on_error == "fail":
         parsed = fail_on_malformed(parsed)
     return parsed.filter(F.col("valid"))
