@@ -4,9 +4,10 @@
     python -m linewise.jobs top_words IN OUT
 
 Inputs are text files or folders (any Hadoop filesystem URI), one record per
-line, blank lines included. Text outputs refuse to overwrite an existing
-folder, and Spark's output committer publishes a folder only when the whole
-job succeeds. Add ``--strict`` to fail on the first malformed record instead
+line, blank lines included, or Parquet line tables, whose names end in
+``.parquet`` and which keep line numbers, offsets and hosts. Outputs refuse to
+overwrite an existing folder, and Spark's output committer publishes a folder
+only when the whole job succeeds. Add ``--strict`` to fail on the first malformed record instead
 of quarantining it.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +35,23 @@ from linewise.sources.tables import read_lines
 LOG_MIN_PARTITIONS = 3
 
 
+# Where a line comes from; Parquet line tables have some of these columns, plain text only the file.
+PLACE = {"host": "string", "file_name": "string", "line_no": "int", "byte_offset": "bigint", "received_at": "timestamp"}
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _lines(spark: SparkSession, paths: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Raw lines with the file they came from; line numbers are unknown for plain text."""
-    df = read_lines(spark, list(paths), min_partitions)
-    return df.select(F.input_file_name().alias("file_name"), F.lit(None).cast("int").alias("line_no"), "line")
+    """Raw lines with the place they came from, NULL where that is unknown."""
+    tables, texts = [p for p in paths if _is_table(p)], [p for p in paths if not _is_table(p)]
+    frames = [spark.read.parquet(p) for p in tables] + ([read_lines(spark, texts, min_partitions)] if texts else [])
+    placed = [
+        df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in PLACE.items()], "line")
+        for df in frames
+    ]
+    return reduce(DataFrame.unionByName, placed)
 
 
 def word_count_job(spark, inputs, out):
@@ -48,8 +63,8 @@ def top_words_job(spark, inputs, out):
 
 
 def word_frequency_ranked_job(spark, inputs, out):
-    ranked = T.word_frequency_ranked(_lines(spark, inputs))
-    write_kv(ranked, out, "word", ["cnt"], order=["rank"])
+    counts = T.word_count(_lines(spark, inputs)).withColumn("rarity", -F.col("cnt"))
+    write_kv(counts, out, "word", ["cnt"], order=["rarity", "word"])
 
 
 def period_mean_job(spark, inputs, out, strict=False, quarantine=None):
@@ -83,9 +98,17 @@ def reputation_score_job(spark, users, posts, out, strict=False, quarantine=None
                  single_file=True, order=["user_id"])
 
 
-def reputation_score_mixed_job(spark, inputs, out, strict=False):
-    joined = FO.reputation_score_from_mixed(_lines(spark, inputs), "fail" if strict else "drop")
-    write_kv(joined, out, "user_id", ["reputation", "mean_score"], single_file=True, order=["user_id"])
+def reputation_score_mixed_job(spark, inputs, out, strict=False, quarantine=None, named=False):
+    lines = _lines(spark, inputs)
+    if quarantine:
+        rejects = S.parse_mixed_lines(lines).filter(F.col("reason").isNotNull())
+        write_table(rejects.select("file_name", "line_no", "line", "reason"), quarantine)
+    joined = FO.reputation_score_from_mixed(lines, "fail" if strict else "drop")
+    if named:
+        write_kv_map(joined, out, "user_id", [("reputation", "reputation"), ("score", "mean_score")],
+                     single_file=True, order=["user_id"])
+    else:
+        write_kv(joined, out, "user_id", ["reputation", "mean_score"], single_file=True, order=["user_id"])
 
 
 def reputation_score_stats_job(spark, users, posts, out, strict=False, quarantine=None):
@@ -98,7 +121,7 @@ def log_counts_job(spark, log, strict=False, quarantine=None):
     lines = _lines(spark, [log], LOG_MIN_PARTITIONS)
     if quarantine:
         malformed = AS.parse_access_lines(lines).filter(F.col("reason") == "malformed")
-        write_table(malformed.select("file_name", "line", "reason"), quarantine)
+        write_table(malformed.select(*PLACE, "line", "reason"), quarantine)
     row = A.log_counts(lines, "fail" if strict else "drop").first()
     print(f"total records: {row['total_records']}")
     print(f"valid records: {row['valid_records']}")
@@ -109,7 +132,7 @@ def log_earliest_job(spark, log, quarantine=None):
     lines = _lines(spark, [log], LOG_MIN_PARTITIONS)
     if quarantine:
         bad_time = AS.parse_access_lines(lines).filter(F.col("reason") == "bad_time")
-        write_table(bad_time.select("file_name", "line", "reason"), quarantine)
+        write_table(bad_time.select(*PLACE, "line", "reason"), quarantine)
     rows = A.log_earliest(lines).orderBy("rank").collect()
     for r in rows:
         print(r["line"])
@@ -117,27 +140,50 @@ def log_earliest_job(spark, log, quarantine=None):
 
 
 def valid_log_sorted_job(spark, log, out):
-    ranked = A.valid_log_sorted(_lines(spark, [log], LOG_MIN_PARTITIONS))
-    ranked.orderBy("position").select("line").write.mode("errorifexists").text(out)
+    timed = AS.timed_records(_lines(spark, [log], LOG_MIN_PARTITIONS)).select("epoch_s", "line")
+    timed.orderBy("epoch_s", "line").select("line").write.mode("errorifexists").text(out)
 
 
 def access_log_parsed_job(spark, log, out):
-    lines = _lines(spark, [log], LOG_MIN_PARTITIONS).withColumn("byte_offset", F.lit(None).cast("bigint"))
+    lines = _lines(spark, [log], LOG_MIN_PARTITIONS)
     write_table(AS.access_log_parsed(lines, with_day=True), out, partition_by=["day"])
 
 
 def log_quarantine_job(spark, log, valid_out, quarantine_out):
-    lines = _lines(spark, [log], LOG_MIN_PARTITIONS).select(
-        F.lit(None).cast("string").alias("host"), "file_name", F.lit(None).cast("bigint").alias("byte_offset"),
-        F.lit(None).cast("timestamp").alias("received_at"), "line")
+    lines = _lines(spark, [log], LOG_MIN_PARTITIONS)
     write_table(A.log_valid_typed(lines), valid_out, partition_by=["day"])
     write_table(A.log_quarantine(lines), quarantine_out)
 
 
+def log_dedup_job(spark, inputs, out):
+    if not all(map(_is_table, inputs)):
+        raise ValueError("log_dedup needs Parquet line tables: plain text has no byte offsets to tell copies by")
+    write_table(A.log_dedup(_lines(spark, inputs)), out)
+
+
+def merge_user_dumps_job(spark, inputs, store):
+    """Merge dumps into the user table stored in ``store``, which may exist."""
+    FO.merge_user_dumps(spark, _lines(spark, inputs), store)
+
+
+# Jobs that write a typed or partial table of the lines they read.
+TABLES = {
+    "users_parsed": S.users_parsed,
+    "posts_parsed": S.posts_parsed,
+    "measurements_parsed": MS.measurements_parsed,
+    "post_score_summaries": FO.post_score_summaries,
+    "user_reputation_history": FO.user_reputation_history,
+}
+
+
+def table_job(spark, name, inputs, out):
+    write_table(TABLES[name](_lines(spark, inputs)), out)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linewise.jobs", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("word_count", "top_words", "word_frequency_ranked"):
+    for name in ("word_count", "top_words", "word_frequency_ranked", "log_dedup", "merge_user_dumps", *TABLES):
         p = sub.add_parser(name)
         p.add_argument("paths", nargs="+", help="input paths, then the output folder")
     p = sub.add_parser("period_mean")
@@ -159,6 +205,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     p = sub.add_parser("reputation_score_mixed")
     p.add_argument("paths", nargs="+")
     p.add_argument("--strict", action="store_true")
+    p.add_argument("--quarantine")
+    p.add_argument("--named", action="store_true", help="write {reputation=..., score=...} instead of plain numbers")
     p = sub.add_parser("log_counts")
     p.add_argument("log")
     p.add_argument("--strict", action="store_true")
@@ -178,9 +226,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
     job = args.job
-    if job in ("word_count", "top_words", "word_frequency_ranked"):
-        {"word_count": word_count_job, "top_words": top_words_job,
-         "word_frequency_ranked": word_frequency_ranked_job}[job](spark, args.paths[:-1], args.paths[-1])
+    path_jobs = {"word_count": word_count_job, "top_words": top_words_job, "word_frequency_ranked": word_frequency_ranked_job,
+                 "log_dedup": log_dedup_job, "merge_user_dumps": merge_user_dumps_job}
+    if job in path_jobs:
+        path_jobs[job](spark, args.paths[:-1], args.paths[-1])
+    elif job in TABLES:
+        table_job(spark, job, args.paths[:-1], args.paths[-1])
     elif job == "period_mean":
         period_mean_job(spark, args.paths[:-1], args.paths[-1], args.strict, args.quarantine)
     elif job == "period_mean_merged":
@@ -190,7 +241,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif job == "reputation_score_stats":
         reputation_score_stats_job(spark, args.users, args.posts, args.out, args.strict, args.quarantine)
     elif job == "reputation_score_mixed":
-        reputation_score_mixed_job(spark, args.paths[:-1], args.paths[-1], args.strict)
+        reputation_score_mixed_job(spark, args.paths[:-1], args.paths[-1], args.strict, args.quarantine, args.named)
     elif job == "log_counts":
         log_counts_job(spark, args.log, args.strict, args.quarantine)
     elif job == "log_earliest":

@@ -50,6 +50,18 @@ def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(*[f"{row['folder']}/rejects" for row in published])
 
 
+def new_version_folder(store: str) -> str:
+    return f"{store.rstrip('/')}/versions/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, store: str, folder: str) -> None:
+    """Make ``folder``, which holds a complete ``summary``, the current version."""
+    version = current_version(spark, store)
+    number = (version[0] if version else 0) + 1
+    row = spark.range(0, 1, 1, 1).select(F.lit(number).alias("version"), F.lit(folder).alias("folder"))
+    row.write.mode("append").parquet(f"{store.rstrip('/')}/published")
+
+
 def landed_on(lines: DataFrame, day: str) -> DataFrame:
     """Lines with ``landed_at`` on a UTC day, as a range that the scan can use to skip data."""
     start = datetime.combine(date.fromisoformat(day), time(), timezone.utc)
@@ -75,7 +87,7 @@ def apply_day(
     todays = landed_on(lines, day)
     if version:
         todays = todays.join(spark.read.parquet(f"{version[1]}/files"), "file_name", "left_anti")
-    folder = f"{store.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    folder = new_version_folder(store)
     todays.select("file_name").distinct().write.parquet(f"{folder}/new-files")
     new_files = spark.read.parquet(f"{folder}/new-files")
     if new_files.isEmpty():
@@ -88,9 +100,7 @@ def apply_day(
         rejects(todays).write.parquet(f"{folder}/rejects")
     fresh.write.parquet(f"{folder}/summary")
     files.write.parquet(f"{folder}/files")
-    number = (version[0] if version else 0) + 1
-    row = spark.range(0, 1, 1, 1).select(F.lit(number).alias("version"), F.lit(folder).alias("folder"))
-    row.write.mode("append").parquet(f"{store.rstrip('/')}/published")
+    publish(spark, store, folder)
     return True
 
 

@@ -194,6 +194,20 @@ def client_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def client_retention(lines: DataFrame) -> DataFrame:
+    """(first_day, days_later, clients, new_clients, share): how many clients first seen on a day come back later.
+
+    A client is reduced to the days it was seen on before its days are compared.
+    """
+    seen = A.timed_records(lines).select("client", F.to_date("local_time").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("client"))
+    returns = seen.select(first.alias("first_day"), "day").groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("clients"))
+    # Every client is seen on its first day, so the row 0 days later counts them all.
+    new = F.max(F.when(F.col("days_later") == 0, F.col("clients"))).over(Window.partitionBy("first_day"))
+    return returns.select("*", new.alias("new_clients")).select("*", (F.col("clients") / F.col("new_clients")).alias("share"))
+
+
 def log_dedup(lines: DataFrame) -> DataFrame:
     """One row per (file_name, byte_offset) from its earliest received copy, with copies."""
     earliest = F.min(F.struct("received_at", "host", "line"))
@@ -334,6 +348,10 @@ def client_sessions_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_sessions(_log(spark, data_dir, "line"))
 
 
+def client_retention_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return client_retention(_log(spark, data_dir, "line"))
+
+
 def log_dedup_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_dedup(_log(spark, data_dir))
 
@@ -446,6 +464,15 @@ SELECT client, make_timestamp(min(epoch_s) * 1000000) AS session_start, make_tim
 FROM s GROUP BY client, sid
 """
 
+CLIENT_RETENTION_SQL = f"""
+WITH seen AS (SELECT DISTINCT client, CAST(lt AS DATE) AS day FROM ({TIMED_LOG_SQL})),
+     firsts AS (SELECT client, min(day) AS first_day FROM seen GROUP BY client),
+     cohorts AS (SELECT first_day, count(*) AS new_clients FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS clients, any_value(new_clients) AS new_clients,
+       count(*) / any_value(new_clients) AS share
+FROM seen JOIN firsts USING (client) JOIN cohorts USING (first_day) GROUP BY 1, 2
+"""
+
 LOG_DEDUP_SQL = """
 SELECT file_name, byte_offset, arg_min(host, received_at) AS host, min(received_at) AS received_at,
        arg_min(line, received_at) AS line, count(*) AS copies

@@ -9,12 +9,16 @@ is reused by the join without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.metrics import pack_metrics, unpack_metric
-from linewise.operators.joins import join_mean_score, join_mixed_records, join_score_stats
+from linewise.operators.incremental import current_summary, new_version_folder, publish
+from linewise.operators.joins import join_mean_score, join_mixed_records, join_per_key, join_score_stats
 from linewise.operators.ordering import top_k
+from linewise.session import fresh_folder, materialize
 from linewise.sources import forum as S
 from linewise.sources.tables import read_table
 
@@ -181,6 +185,52 @@ def upsert_user_dump(current: DataFrame, dump_rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_user_dumps(spark: SparkSession, user_lines: DataFrame, store: str) -> DataFrame:
+    """Merge each dump, in date order, into the user table kept in ``store``; return the stored table.
+
+    A merge writes a new version of the table and publishes it once complete, so
+    a stopped merge leaves the table as it was. A dump that brings nothing newer
+    writes no version: merging it again changes nothing. Files without a date in
+    their name belong to no dump. Malformed lines of each run are kept under
+    ``store/rejects``.
+    """
+    S.user_line_rejects(user_lines).write.parquet(f"{store.rstrip('/')}/rejects/{uuid.uuid4().hex}")
+    rows = materialize(S.users_parsed(user_lines).select("user_id", "reputation", "dump_date"), "user-rows")
+    for dump in rows.select("dump_date").where("dump_date is not null").distinct().orderBy("dump_date").collect():
+        listed = rows.where(F.col("dump_date") == F.lit(dump["dump_date"]))
+        current = current_summary(spark, store)
+        if current is None:
+            current = spark.createDataFrame([], "user_id string, reputation bigint, dump_date date, dumps bigint")
+        kept = current.where(F.col("dump_date") >= F.lit(dump["dump_date"]))
+        if listed.join(kept, "user_id", "left_anti").isEmpty():
+            continue
+        folder = new_version_folder(store)
+        upsert_user_dump(current, listed).write.parquet(f"{folder}/summary")
+        publish(spark, store, folder)
+    return current_summary(spark, store)
+
+
+def user_reputation_history(user_lines: DataFrame) -> DataFrame:
+    """(user_id, valid_from, valid_to, reputation): how long each user held each reputation.
+
+    Each dump lists all users, so a user missing from a dump is absent from then
+    on. A row ends at the next dump that no longer shows it.
+    """
+    date = S.dump_date("file_name")
+    # One row per dump, so a window without partitioning is cheap here.
+    dumps = user_lines.select(date.alias("dump_date")).where("dump_date is not null").distinct()
+    dumps = dumps.select("dump_date", F.lead("dump_date").over(Window.orderBy("dump_date")).alias("next_dump"))
+    held = S.users_parsed(user_lines).groupBy("user_id", "dump_date").agg(F.max("reputation").alias("reputation"))
+    held = join_per_key(held, dumps, "dump_date", ["user_id"])
+    w = Window.partitionBy("user_id").orderBy("dump_date")
+    goes_on = (F.lag("next_dump").over(w) == F.col("dump_date")) & (F.lag("reputation").over(w) == F.col("reputation"))
+    starts = held.withColumn("start", F.when(goes_on, 0).otherwise(1))
+    stretches = starts.withColumn("stretch", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return stretches.groupBy("user_id", "stretch").agg(
+        F.min("dump_date").alias("valid_from"), F.max_by("next_dump", "dump_date").alias("valid_to"), F.max("reputation").alias("reputation"),
+    ).drop("stretch")
+
+
 def reputation_change(user_lines: DataFrame) -> DataFrame:
     """(user_id, first_dump, last_dump, first_reputation, last_reputation, change)."""
     per_dump = S.users_parsed(user_lines).groupBy("user_id", "dump_date").agg(F.max("reputation").alias("rep"))
@@ -237,6 +287,21 @@ def forum_line_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.forum_line_rejects(_users(spark, data_dir), _posts(spark, data_dir))
 
 
+def mixed_line_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.mixed_line_rejects(**{name: read_table(spark, data_dir, name) for name in ("user_lines", "post_lines")})
+
+
+def user_reputation_history_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_reputation_history(_users(spark, data_dir))
+
+
+def user_table_upsert_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user table after merging all dumps twice, with the merges that changed each row."""
+    store = fresh_folder(spark, "user-table")
+    merge_user_dumps(spark, _users(spark, data_dir), store)
+    return merge_user_dumps(spark, _users(spark, data_dir), store).withColumnRenamed("dumps", "changes")
+
+
 def users_without_posts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_without_posts(_users(spark, data_dir), _posts(spark, data_dir))
 
@@ -355,6 +420,8 @@ SELECT user_id, arg_max(rep, dump_date) AS reputation, max(dump_date) AS dump_da
 FROM d GROUP BY user_id
 """
 
+USER_TABLE_UPSERT_SQL = f"SELECT user_id, reputation, dump_date, dumps AS changes FROM ({USER_REPUTATION_LATEST_SQL})"
+
 MIXED_RECORDS_SQL = f"""
 SELECT file_name, line_no, user_id, source, CAST(v AS BIGINT) AS value FROM (
   SELECT file_name, line_no, {_UNQUOTE.format(f='a[1]')} AS user_id, {_UNQUOTE.format(f='a[2]')} AS v,
@@ -371,6 +438,24 @@ SELECT user_id, coalesce(max(value) FILTER (WHERE source = 'user'), 0) AS reputa
 FROM ({MIXED_RECORDS_SQL}) GROUP BY user_id
 """
 
+MIXED_LINE_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT source_table, line_id, file_name, line_no, line,
+         CASE WHEN contains(coalesce(a[1], ''), 'id') THEN 'header' WHEN len(a) < 2 THEN 'single_field' WHEN length(a[2]) < 3 THEN 'short'
+              WHEN NOT regexp_full_match({_UNQUOTE.format(f='a[2]')}, '[+-]?[0-9]+') THEN 'bad_integer' END AS reason
+  FROM (SELECT *, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS a
+        FROM (SELECT 'user_lines' AS source_table, * FROM user_lines UNION ALL SELECT 'post_lines' AS source_table, * FROM post_lines)))
+WHERE reason IS NOT NULL
+"""
+
+USER_REPUTATION_HISTORY_SQL = f"""
+WITH dumps AS (SELECT day, row_number() OVER (ORDER BY day) AS i, lead(day) OVER (ORDER BY day) AS next_day
+               FROM (SELECT DISTINCT CAST(regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS day FROM user_lines)),
+     held AS (SELECT user_id, dump_date, max(reputation) AS reputation FROM ({USERS_PARSED_SQL}) GROUP BY 1, 2),
+     numbered AS (SELECT *, i - row_number() OVER (PARTITION BY user_id, reputation ORDER BY i) AS stretch FROM held JOIN dumps ON day = dump_date)
+SELECT user_id, min(day) AS valid_from, arg_max_null(next_day, day) AS valid_to, reputation FROM numbered GROUP BY user_id, reputation, stretch
+"""
+
 FORUM_LINE_REJECTS_SQL = f"""
 SELECT 'user' AS kind, file_name, line_no, line,
        CASE WHEN contains(coalesce(a[1], ''), 'user_ptr_id') THEN 'header' WHEN len(a) < 2 THEN 'single_field'

@@ -4,7 +4,7 @@ line_no, landed_at, line). Parsing rules are in ``linewise.sources.measurements`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import mean_partials, merge_partials
@@ -125,6 +125,39 @@ def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame
         F.col("now.mean").alias("mean_value"))
 
 
+def station_coverage(lines: DataFrame) -> DataFrame:
+    """(station, first_day, last_day, periods, days, missing_days) from readings with a real date.
+
+    ``missing_days`` counts the dates between a station's first and last reading that have none.
+    """
+    dated = M.dated_measurements(lines).select(M.station_of("file_name").alias("station"), "day").distinct()
+    agg = dated.groupBy("station").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count_distinct(F.trunc("day", "month")).alias("periods"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    span = F.date_diff("last_day", "first_day") + 1
+    return agg.select("*", (span - F.col("days")).cast("long").alias("missing_days"))
+
+
+def station_month_normals(lines: DataFrame) -> DataFrame:
+    """(station, period, mean_value, other_years, normal_value): a month's mean beside that of the station's other years.
+
+    Readings that carry the missing mark are left out. Every other year weighs the same.
+    """
+    real = M.dated_measurements(lines).filter(F.col("value") != M.MISSING_VALUE)
+    means = real.groupBy(M.station_of("file_name").alias("station"), "period").agg(F.avg("value").alias("mean_value"))
+    # At most one row per year and window. Adding the years before and after keeps a large value out of its own normal.
+    years = Window.partitionBy("station", F.substring("period", 1, 2)).orderBy("period")
+    around = years.rowsBetween(Window.unboundedPreceding, -1), years.rowsBetween(1, Window.unboundedFollowing)
+    others = sum(F.count("mean_value").over(w) for w in around)
+    total = sum(F.coalesce(F.sum("mean_value").over(w), F.lit(0.0)) for w in around)
+    counted = means.select("*", others.alias("other_years"), total.alias("total"))
+    return counted.select("station", "period", "mean_value", "other_years",
+                          F.when(F.col("other_years") > 0, F.col("total") / F.col("other_years")).alias("normal_value"))
+
+
 def duplicate_readings(lines: DataFrame) -> DataFrame:
     """(file_name, line, copies, first_line_no) for non-blank lines repeated within a file."""
     return (
@@ -199,6 +232,14 @@ def clipped_period_mean_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipped_period_mean(_lines(spark, data_dir, "line"))
 
 
+def station_coverage_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_coverage(_lines(spark, data_dir, "file_name", "line"))
+
+
+def station_month_normals_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_month_normals(_lines(spark, data_dir, "file_name", "line"))
+
+
 def duplicate_readings_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_readings(_lines(spark, data_dir, "file_name", "line_no", "line"))
 
@@ -259,6 +300,25 @@ SELECT file_name, line_no, k.period, value, m AS period_mean, sd AS period_sd
 FROM k JOIN s USING (period) WHERE sd > 0 AND abs(value - m) > 3 * sd
 """
 
+DATED_READINGS_SQL = f"""
+SELECT *, regexp_extract(file_name, 'readings/([^/]*)/', 1) AS station FROM (
+  SELECT *, CAST(try_strptime(date_text, '%d%m%Y') AS DATE) AS day FROM ({KEPT_READINGS_SQL}) WHERE regexp_full_match(date_text, '[0-9]{{8}}'))
+WHERE day IS NOT NULL
+"""
+
+STATION_COVERAGE_SQL = f"""
+SELECT station, min(day) AS first_day, max(day) AS last_day, count(DISTINCT period) AS periods, count(DISTINCT day) AS days,
+       max(day) - min(day) + 1 - count(DISTINCT day) AS missing_days
+FROM ({DATED_READINGS_SQL}) GROUP BY station
+"""
+
+STATION_MONTH_NORMALS_SQL = f"""
+WITH m AS (SELECT station, period, avg(value) AS mean_value FROM ({DATED_READINGS_SQL}) WHERE value <> -999.9 GROUP BY 1, 2)
+SELECT a.station, a.period, any_value(a.mean_value) AS mean_value, count(b.period) AS other_years, avg(b.mean_value) AS normal_value
+FROM m a LEFT JOIN m b ON a.station = b.station AND substr(a.period, 1, 2) = substr(b.period, 1, 2) AND a.period <> b.period
+GROUP BY 1, 2
+"""
+
 DUPLICATE_READINGS_SQL = """
 SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no
 FROM measure_lines WHERE regexp_matches(line, '[^ ]') GROUP BY file_name, line HAVING count(*) >= 2

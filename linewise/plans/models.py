@@ -119,7 +119,7 @@ def response_time_model(log_lines: DataFrame, model_path: str | None = None) ->
     recs = model_records(log_lines)
     model = fit_response_time(recs.filter("is_train"))
     if model_path:
-        model.write.mode("overwrite").parquet(model_path)
+        model.write.parquet(model_path)
         model = model.sparkSession.read.parquet(model_path)
     scored = predict_response_time(model, recs.filter(~F.col("is_train")))
     return scored.select("file_name", "byte_offset", "response_time", "predicted")
@@ -165,7 +165,7 @@ def cache_miss_model(log_lines: DataFrame, model_path: str | None = None) -> Dat
     data = _miss_frame(model_records(log_lines))
     fitted = miss_pipeline().fit(data.filter("is_train"))
     if model_path:
-        fitted.write().overwrite().save(model_path)
+        fitted.write().save(model_path)
         fitted = PipelineModel.load(model_path)
     scored = fitted.transform(data.filter(~F.col("is_train")))
     from pyspark.ml.functions import vector_to_array

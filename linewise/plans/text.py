@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linewise.functions.tokens import TOKEN_PATTERN, normalized_tokens, token_count, tokens
 from linewise.operators.aggregates import count_by_key, merge_counts
 from linewise.operators.ordering import global_rank, top_k, top_k_per_group
+from linewise.session import fresh_folder
 from linewise.sources.tables import read_table
 
 TOP_K = 20
@@ -101,6 +102,18 @@ def merge_word_counts(*partials: DataFrame) -> DataFrame:
     return merge_counts(stacked, "word")
 
 
+def corpus_word_index(lines: DataFrame) -> DataFrame:
+    """(word, file_name, line_nos, cnt): the lines of each document that hold a normalized word."""
+    per_line = normalized_words(lines, ("file_name", "line_no")).groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "file_name").agg(
+        F.sort_array(F.collect_list("line_no")).alias("line_nos"), F.sum("n").alias("cnt"))
+
+
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Write the index ordered by word, so that a filter on one word reads few row groups."""
+    index.orderBy("word", "file_name").write.mode("errorifexists").parquet(path)
+
+
 def word_document_frequency(lines: DataFrame) -> DataFrame:
     """(word, files, cnt): documents containing each normalized word, and its occurrences."""
     per_file = count_by_key(normalized_words(lines, ("file_name",)), ["file_name", "word"])
@@ -229,6 +242,13 @@ def word_frequency_ranked_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_frequency_ranked(_text(spark, data_dir, "line"))
 
 
+def corpus_word_index_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index as stored: written in word order to a new folder and read back."""
+    path = fresh_folder(spark, "word-index")
+    write_word_index(corpus_word_index(read_table(spark, data_dir, "text_lines")), path)
+    return spark.read.parquet(path)
+
+
 def word_document_frequency_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_document_frequency(_text(spark, data_dir, "file_name", "line"))
 
@@ -292,6 +312,11 @@ WORD_FREQUENCY_RANKED_SQL = (
     f"SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM ({WORD_COUNT_SQL})"
 )
 
+CORPUS_WORD_INDEX_SQL = (
+    "SELECT word, file_name, list_sort(list(DISTINCT line_no)) AS line_nos, count(*) AS cnt "
+    f"FROM ({NORMALIZED_TOKENS_SQL.replace('landed_at', 'line_no')}) GROUP BY word, file_name"
+)
+
 WORD_DOCUMENT_FREQUENCY_SQL = (
     f"SELECT word, count(DISTINCT file_name) AS files, count(*) AS cnt FROM ({NORMALIZED_TOKENS_SQL}) GROUP BY word"
 )

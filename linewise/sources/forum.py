@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.fields import field, parse_integer, split_skip_empty, unquote
 from linewise.operators.columns import with_computed_once
+from linewise.operators.joins import tagged_union
 
 # Header markers: a user line whose first field contains USER_HEADER, or a post
 # line whose first field contains POST_HEADER, is a header and is skipped.
@@ -96,8 +97,8 @@ def parse_mixed_lines(lines: DataFrame, marker: str = POST_HEADER, min_len: int
     second = field(f, 2)
     value = parse_integer(unquote(second))
     reason = (
-        F.when(F.size(f) < 2, F.lit("single_field"))
-        .when(first.contains(marker), F.lit("header"))
+        F.when(F.coalesce(first.contains(marker), F.lit(False)), F.lit("header"))
+        .when(F.size(f) < 2, F.lit("single_field"))
         .when(F.length(second) < min_len, F.lit("short"))
         .when(value.isNull(), F.lit("bad_integer"))
     )
@@ -156,6 +157,18 @@ def mixed_records_parsed(user_lines: DataFrame, post_lines: DataFrame) -> DataFr
     return mixed(both).select("file_name", "line_no", "user_id", "source", "value")
 
 
+def mixed_line_rejects(**tables: DataFrame) -> DataFrame:
+    """Lines that the mixed reader leaves out: source_table (the keyword name), line_id, file_name, line_no, line, reason."""
+    columns = ["line_id", "file_name", "line_no", "line"]
+    both = tagged_union("source_table", **{name: df.select(*columns) for name, df in tables.items()})
+    return parse_mixed_lines(both).filter(F.col("reason").isNotNull()).select("source_table", *columns, "reason")
+
+
+def user_line_rejects(user_lines: DataFrame) -> DataFrame:
+    """User lines that are skipped or malformed: file_name, line_no, line, reason."""
+    return parse_user_lines(user_lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def forum_line_rejects(user_lines: DataFrame, post_lines: DataFrame) -> DataFrame:
     """Quarantine of skipped and malformed lines: kind, file_name, line_no, line, reason."""
     u = parse_user_lines(user_lines).filter(F.col("reason").isNotNull()).select(

@@ -18,6 +18,9 @@ from linewise.operators.columns import with_computed_once
 # Reasons a measurement line is rejected, in the order they are tested.
 REJECT_REASONS = ("no_fields", "one_field", "short_date", "bad_value")
 
+# Value that stands for a missing reading.
+MISSING_VALUE = -999.9
+
 
 def measurement_columns(fields: Column) -> dict[str, Column]:
     """Expressions for date_text, period, value and reason of a line split into ``fields``."""
@@ -100,3 +103,12 @@ def measurement_rejects(lines: DataFrame) -> DataFrame:
     return parse_measure_lines(lines).filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"
     )
+
+
+def dated_measurements(lines: DataFrame) -> DataFrame:
+    """Kept lines whose first field is a real ``ddMMyyyy`` date, with that ``day``."""
+    d = F.col("date_text")
+    real = F.try_make_timestamp_ntz(
+        d.substr(5, 4).try_cast("int"), d.substr(3, 2).try_cast("int"), d.substr(1, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    day = F.when(d.rlike(r"^[0-9]{8}\z"), real.cast("date"))
+    return with_computed_once(measurements(lines), day=day).filter(F.col("day").isNotNull())

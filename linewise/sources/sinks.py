@@ -57,8 +57,8 @@ def write_kv_map(
     _text_out(df, text, path, order, single_file, mode)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a Parquet table; a rerun replaces it (``overwrite``) instead of appending."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a Parquet table to a new folder."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

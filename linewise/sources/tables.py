@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,14 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """One row per line of the text files or directories in ``paths``, blank lines included.
+    """(file_name, line): every line of the text files or directories in ``paths``, blank lines included.
 
     Any Hadoop filesystem URI works. ``min_partitions`` spreads the lines over at
     least that many tasks, as a job that must not run in one task may ask.
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.text(list(paths)).withColumnRenamed("value", "line")
+    # The file is known only while its lines are read, before they are spread.
+    df = spark.read.text(list(paths)).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         df = df.repartition(min_partitions)
     return df

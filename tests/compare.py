@@ -23,6 +23,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
+        if s.dtype == object:
+            s = s.map(lambda v: v.tolist() if isinstance(v, np.ndarray) else v)
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if s.dtype == object and len(s) and s.dropna().map(lambda v: hasattr(v, "isoformat")).all():

@@ -8,6 +8,11 @@ from pathlib import Path
 import pytest
 
 from linewise import jobs
+from linewise.operators.incremental import current_summary
+from linewise.plans import access_log as A
+from linewise.plans import forum as FO
+from linewise.plans import measurements as M
+from tests.compare import assert_same_rows, spark_frame
 from tests.test_golden import CORPUS, LOG, POSTS, READINGS, USERS
 
 
@@ -97,3 +102,55 @@ def test_quarantines_are_written_beside_the_results(spark, tmp_path):
     assert [r["line"] for r in bad] == ["0.300 u9 HIT [02/Dec/2018:00:00:02 +0700] /i -"]
     with pytest.raises(Exception, match="/i -"):
         jobs.log_counts_job(spark, log, strict=True)
+
+
+def test_tables_are_written_with_the_places_of_their_lines(spark, data_root, tmp_path):
+    def table(name):
+        return str(data_root / "odd" / f"{name}.parquet")
+
+    wanted = {
+        "users_parsed": ("user_lines", FO.users_parsed_at),
+        "posts_parsed": ("post_lines", FO.posts_parsed_at),
+        "measurements_parsed": ("measure_lines", M.measurements_parsed_at),
+        "post_score_summaries": ("post_lines", FO.post_score_summaries_at),
+        "user_reputation_history": ("user_lines", FO.user_reputation_history_at),
+    }
+    for job, (name, plain) in wanted.items():
+        jobs.table_job(spark, job, [table(name)], str(tmp_path / job))
+        assert_same_rows(spark_frame(spark.read.parquet(str(tmp_path / job))), spark_frame(plain(spark, str(data_root / "odd"))))
+    jobs.log_dedup_job(spark, [table("access_lines")], str(tmp_path / "dedup"))
+    assert_same_rows(spark_frame(spark.read.parquet(str(tmp_path / "dedup"))), spark_frame(A.log_dedup_at(spark, str(data_root / "odd"))))
+    with pytest.raises(ValueError, match="byte offsets"):
+        jobs.log_dedup_job(spark, ["access.log"], str(tmp_path / "other"))
+
+
+def test_access_log_tables_keep_host_and_offset(spark, data_root, tmp_path):
+    log = str(data_root / "odd" / "access_lines.parquet")
+    jobs.access_log_parsed_job(spark, log, str(tmp_path / "typed"))
+    assert spark.read.parquet(str(tmp_path / "typed")).count() == spark.read.parquet(log).count()
+    jobs.log_quarantine_job(spark, log, str(tmp_path / "valid"), str(tmp_path / "rejects"))
+    valid, rejects = (spark.read.parquet(str(tmp_path / name)) for name in ("valid", "rejects"))
+    assert valid.count() + rejects.count() == spark.read.parquet(log).count()
+    assert rejects.where("host is null or byte_offset is null or received_at is null").isEmpty()
+
+
+def test_user_dumps_merge_into_a_stored_table(spark, data_root, tmp_path):
+    dumps, store = str(data_root / "odd" / "user_lines.parquet"), str(tmp_path / "users")
+    want = spark_frame(FO.user_reputation_latest_at(spark, str(data_root / "odd")))
+    for _ in range(2):
+        jobs.merge_user_dumps_job(spark, [dumps], store)
+        assert_same_rows(spark_frame(current_summary(spark, store)), want)
+
+
+def test_mixed_join_writes_named_values_and_its_quarantine(spark, tmp_path):
+    users, posts = write_text(tmp_path / "users.tsv", USERS), write_text(tmp_path / "posts.tsv", POSTS)
+    jobs.reputation_score_mixed_job(spark, [users, posts], str(tmp_path / "mx"), quarantine=str(tmp_path / "rejects"), named=True)
+    assert "5\t{reputation=9, score=0.0}" in read_parts(tmp_path / "mx")
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert "header" in {r["reason"] for r in rejects} and all(r["file_name"] for r in rejects)
+
+
+def test_small_logs_keep_their_file_name(spark, tmp_path):
+    log = write_text(tmp_path / "access.log", LOG + ["0.300 u9 HIT [02/Dec/2018:00:00:02 +0700] /i -"])
+    jobs.log_counts_job(spark, log, quarantine=str(tmp_path / "rejects"))
+    assert [r["file_name"].endswith("access.log") for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [True]

@@ -63,6 +63,13 @@ CASES = [
     ("forum_line_rejects", FO.forum_line_rejects_at, FO.FORUM_LINE_REJECTS_SQL),
     ("reputation_score_correlation", FO.reputation_score_correlation_at, FO.REPUTATION_SCORE_CORRELATION_SQL),
     ("measurement_file_quality", M.measurement_file_quality_at, M.MEASUREMENT_FILE_QUALITY_SQL),
+    ("corpus_word_index", T.corpus_word_index_at, T.CORPUS_WORD_INDEX_SQL),
+    ("station_coverage", M.station_coverage_at, M.STATION_COVERAGE_SQL),
+    ("station_month_normals", M.station_month_normals_at, M.STATION_MONTH_NORMALS_SQL),
+    ("client_retention", A.client_retention_at, A.CLIENT_RETENTION_SQL),
+    ("mixed_line_rejects", FO.mixed_line_rejects_at, FO.MIXED_LINE_REJECTS_SQL),
+    ("user_reputation_history", FO.user_reputation_history_at, FO.USER_REPUTATION_HISTORY_SQL),
+    ("user_table_upsert", FO.user_table_upsert_at, FO.USER_TABLE_UPSERT_SQL),
     ("word_count_incremental", T.word_count_incremental_at, T.WORD_COUNT_SQL),
     ("period_mean_incremental", M.period_mean_incremental_at, M.PERIOD_MEAN_MERGED_SQL),
 ]
