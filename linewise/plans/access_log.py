@@ -169,23 +169,30 @@ def top_clients(lines: DataFrame, k: int = TOP_K) -> DataFrame:
         F.col("rank").cast("int"), "client", "requests", "bytes", "mean_response_time")
 
 
+def _join_spans(spans: DataFrame, group: list[str], gap_seconds: int) -> DataFrame:
+    """Join the spans (s0, s1, requests, bytes) of a group that lie at most ``gap_seconds`` apart."""
+    w = Window.partitionBy(*group).orderBy("s0")
+    starts = spans.withColumn("start", F.when(F.col("s0") - F.lag("s1").over(w) <= gap_seconds, 0).otherwise(1))
+    numbered = starts.withColumn("session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*group, "session").agg(
+        F.min("s0").alias("s0"), F.max("s1").alias("s1"),
+        F.sum("requests").cast("long").alias("requests"), F.sum("bytes").cast("long").alias("bytes")).drop("session")
+
+
 def client_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(client, session_start, session_end, requests, bytes) with sessions split by gaps > gap.
 
-    Requests are first summed per client and second of request time (the log's
-    resolution), so a client's ordered timeline has at most one row per second
-    however many requests it sends; only then is each client's timeline ordered.
+    Requests are summed per client and second of request time (the log's
+    resolution). Sessions are then found within each client's days, and those of
+    neighbouring days joined: a task orders the seconds of one day at most, and
+    a client's whole history only as a few sessions.
     """
     recs = A.timed_records(lines).select("client", "epoch_s", "size")
     per_second = recs.groupBy("client", "epoch_s").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("size").cast("long").alias("b"))
-    w = Window.partitionBy("client").orderBy("epoch_s")
-    gap = F.col("epoch_s") - F.lag("epoch_s").over(w)
-    starts = per_second.withColumn("start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn("session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = numbered.groupBy("client", "session").agg(
-        F.min("epoch_s").alias("s0"), F.max("epoch_s").alias("s1"),
-        F.sum("n").cast("long").alias("requests"), F.sum("b").cast("long").alias("bytes"))
+        F.count(F.lit(1)).alias("requests"), F.sum("size").cast("long").alias("bytes"))
+    spans = per_second.select(
+        "client", F.floor(F.col("epoch_s") / 86_400).alias("day"), F.col("epoch_s").alias("s0"), F.col("epoch_s").alias("s1"), "requests", "bytes")
+    sessions = _join_spans(_join_spans(spans, ["client", "day"], gap_seconds), ["client"], gap_seconds)
     return sessions.select(
         "client",
         F.timestamp_seconds("s0").alias("session_start"),

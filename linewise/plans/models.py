@@ -16,16 +16,17 @@ models; later days evaluate them.
 
 from __future__ import annotations
 
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.joins import join_per_key
+from linewise.session import fresh_folder
 from linewise.sources import access_log as A
 from linewise.sources.tables import read_table
 
@@ -37,6 +38,9 @@ TYPE_WEIGHT = 30
 
 MEDIAN_ACCURACY = 10_000
 
+# Iteration budget of the logistic regression, which settles long before.
+MISS_MAX_ITER = 1000
+
 # Cache outcomes served from cache; every other outcome is a miss.
 SERVED_FROM_CACHE = ("HIT", "STALE")
 
@@ -114,22 +118,26 @@ def predict_response_time(model: DataFrame, records: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", F.coalesce(F.col("cell_estimate"), F.col("type_median"), overall))
 
 
-def response_time_model(log_lines: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(file_name, byte_offset, response_time, predicted) for every evaluation record."""
+def response_time_model(log_lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """(file_name, byte_offset, response_time, predicted) for every evaluation record.
+
+    With ``folder``, a new one, the trained model, the predictions and their
+    errors are stored there as the tables ``model``, ``predictions`` and ``errors``.
+    """
     recs = model_records(log_lines)
     model = fit_response_time(recs.filter("is_train"))
-    if model_path:
-        model.write.parquet(model_path)
-        model = model.sparkSession.read.parquet(model_path)
+    if folder:
+        model = _stored(model, f"{folder}/model")
     scored = predict_response_time(model, recs.filter(~F.col("is_train")))
-    return scored.select("file_name", "byte_offset", "response_time", "predicted")
+    scored = scored.select("file_name", "byte_offset", "response_time", "predicted", "type_median")
+    if folder:
+        scored = _stored(scored, f"{folder}/predictions")
+        response_time_errors(scored).write.parquet(f"{folder}/errors")
+    return scored.drop("type_median")
 
 
-def response_time_errors(log_lines: DataFrame) -> DataFrame:
+def response_time_errors(scored: DataFrame) -> DataFrame:
     """(records, mae, baseline_mae): model error beside the cache-type median's error."""
-    recs = model_records(log_lines)
-    model = fit_response_time(recs.filter("is_train"))
-    scored = predict_response_time(model, recs.filter(~F.col("is_train")))
     return scored.agg(
         F.count(F.lit(1)).alias("records"),
         F.avg(F.abs(F.col("response_time") - F.col("predicted"))).alias("mae"),
@@ -137,6 +145,11 @@ def response_time_errors(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------------- cache misses
 
 
@@ -145,7 +158,7 @@ def miss_pipeline() -> Pipeline:
     index = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_size"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MISS_MAX_ITER, regParam=0.001)
     return Pipeline(stages=[index, onehot, assemble, lr])
 
 
@@ -160,17 +173,25 @@ def _miss_frame(recs: DataFrame) -> DataFrame:
     )
 
 
-def cache_miss_model(log_lines: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(file_name, byte_offset, is_miss, p_miss) for every evaluation record."""
+def cache_miss_model(log_lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """(file_name, byte_offset, is_miss, p_miss) for every evaluation record.
+
+    With ``folder``, a new one, the trained model, the predictions and the table
+    ``errors`` (area under the ROC curve, iterations and whether the regression
+    settled) are stored there.
+    """
     data = _miss_frame(model_records(log_lines))
     fitted = miss_pipeline().fit(data.filter("is_train"))
-    if model_path:
-        fitted.write().save(model_path)
-        fitted = PipelineModel.load(model_path)
-    scored = fitted.transform(data.filter(~F.col("is_train")))
-    from pyspark.ml.functions import vector_to_array
-
-    return scored.select("file_name", "byte_offset", "is_miss", vector_to_array("probability")[1].alias("p_miss"))
+    scored = fitted.transform(data.filter(~F.col("is_train"))).select(
+        "file_name", "byte_offset", "is_miss", vector_to_array("probability")[1].alias("p_miss"))
+    if folder:
+        fitted.write().save(f"{folder}/model")
+        scored = _stored(scored, f"{folder}/predictions")
+        iterations = fitted.stages[-1].summary.totalIterations
+        scored.sparkSession.range(1).select(
+            F.lit(cache_miss_auc(scored)).alias("area_under_roc"), F.lit(iterations).alias("iterations"),
+            F.lit(iterations < MISS_MAX_ITER).alias("converged")).write.parquet(f"{folder}/errors")
+    return scored
 
 
 def cache_miss_auc(scored: DataFrame) -> float:
@@ -219,11 +240,11 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_time_model_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return response_time_model(_log(spark, data_dir))
+    return response_time_model(_log(spark, data_dir), fresh_folder(spark, "response-time-model"))
 
 
 def cache_miss_model_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cache_miss_model(_log(spark, data_dir))
+    return cache_miss_model(_log(spark, data_dir), fresh_folder(spark, "cache-miss-model"))
 
 
 def response_time_clusters_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,17 +73,23 @@ def run_word_count(spark: SparkSession, source_dir: str, schema: StructType, wor
 
 def run_top_words(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Top-20 normalized words after each micro-batch, from full per-word counts kept in state."""
+    """Top-20 normalized words after each micro-batch, from per-word counts kept in state.
+
+    Counts only grow, so the new list holds words of the previous one and words
+    that the batch changed: only those leave the state.
+    """
     lines = line_stream(spark, source_dir, schema, files_per_batch)
     counts = lines.select(F.explode(normalized_tokens("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("cnt"))
     out = _out(work_dir)
 
     def publish(df: DataFrame, bid: int) -> None:
-        best = top_k(df, [F.col("cnt").desc(), F.col("word").asc()], TOP_K)
+        before = sinks.latest_snapshot_before(spark, out, bid, "rank int, word string, cnt bigint").select("word", "cnt")
+        counts = df.select("word", "cnt").unionByName(before).groupBy("word").agg(F.max("cnt").alias("cnt"))
+        best = top_k(counts, [F.col("cnt").desc(), F.col("word").asc()], TOP_K)
         sinks.write_batch(best.select(F.col("rank").cast("int"), "word", "cnt"), bid, out)
 
-    _run(counts, work_dir, "complete", publish)
+    _run(counts, work_dir, "update", publish)
     return sinks.read_snapshot(spark, out)
 
 

@@ -1,6 +1,7 @@
 """Held-out accuracy of the access-log models."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from linewise.plans import models as Mo
@@ -12,8 +13,10 @@ def log(spark, data_root, request):
     return read_table(spark, str(data_root / request.param), "access_lines")
 
 
-def test_response_time_beats_cache_type_median(log):
-    row = Mo.response_time_errors(log).first()
+def test_response_time_beats_cache_type_median(spark, log, tmp_path):
+    scored = Mo.response_time_model(log, str(tmp_path / "stored"))
+    row = spark.read.parquet(str(tmp_path / "stored" / "errors")).first()
+    assert row["records"] == scored.count()
     assert row["records"] > 0
     assert row["mae"] <= row["baseline_mae"]
 
@@ -24,9 +27,12 @@ def test_response_time_model_scores_each_evaluation_record_once(log):
     assert scored.filter(F.col("predicted").isNull()).count() == 0
 
 
-def test_cache_miss_model_ranks_misses(log, tmp_path):
-    scored = Mo.cache_miss_model(log, model_path=str(tmp_path / "miss-model"))
+def test_cache_miss_model_ranks_misses(spark, log, tmp_path):
+    scored = Mo.cache_miss_model(log, str(tmp_path / "stored"))
     assert Mo.cache_miss_auc(scored) >= 0.70
+    errors = spark.read.parquet(str(tmp_path / "stored" / "errors")).first()
+    assert errors["area_under_roc"] >= 0.70 and errors["converged"]
+    assert PipelineModel.load(str(tmp_path / "stored" / "model")).stages
     bounds = scored.agg(F.min("p_miss"), F.max("p_miss")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linewise.operators import aggregates as AG
 from linewise.operators import cleaning as C
 from linewise.operators import ordering as O
-from linewise.operators.joins import tagged_union
+from linewise.operators.joins import join_per_key, tagged_union
 
 
 def test_pick_fields_both_conventions(spark):
@@ -90,3 +90,16 @@ def test_epoch_seconds_by_zone_name_or_offset(spark):
     by_zone = C.epoch_seconds(df, "local", tz="Asia/Ho_Chi_Minh").first()["epoch_s"]
     by_offset = C.epoch_seconds(df, "local").first()["epoch_s"]
     assert by_zone == by_offset == 1543165383
+
+
+def test_joins_on_few_keys_are_dealt_by_more_than_the_key(spark):
+    rows = spark.range(1000).select((F.col("id") % 2).cast("string").alias("k"), "id")
+    per_key = spark.createDataFrame([("0", 10), ("1", 11)], "k string, v int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_per_key(rows, per_key, "k", ["id"])
+        assert "hashpartitioning(k#" in (plan := joined._jdf.queryExecution().executedPlan().toString())
+        assert all("_share" in line for line in plan.splitlines() if "hashpartitioning" in line)
+        assert joined.groupBy("k", "v").count().orderBy("k").collect() == [("0", 10, 500), ("1", 11, 500)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
