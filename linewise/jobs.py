@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators.ordering import sort_by_time
 from linewise.plans import access_log as A
 from linewise.plans import forum as FO
 from linewise.plans import measurements as M
@@ -141,7 +142,7 @@ def log_earliest_job(spark, log, quarantine=None):
 
 def valid_log_sorted_job(spark, log, out):
     timed = AS.timed_records(_lines(spark, [log], LOG_MIN_PARTITIONS)).select("epoch_s", "line")
-    timed.orderBy("epoch_s", "line").select("line").write.mode("errorifexists").text(out)
+    sort_by_time(timed).select("line").write.mode("errorifexists").text(out)
 
 
 def access_log_parsed_job(spark, log, out):

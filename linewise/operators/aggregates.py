@@ -55,10 +55,6 @@ def conditional_totals(df: DataFrame, key: str | Sequence[str], value: str, cond
     )
 
 
-def count_records(df: DataFrame, name: str = "total_records") -> DataFrame:
-    """Number of rows, as a one-row table."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
 
 def one_value_per_key(df: DataFrame, key: str | Sequence[str], value: str, order: str | None = None,
                       name: str | None = None) -> DataFrame:
@@ -71,8 +67,3 @@ def one_value_per_key(df: DataFrame, key: str | Sequence[str], value: str, order
         return df.groupBy(*_keys(key)).agg(F.max(value).alias(name))
     ordered = F.when(F.col(value).isNotNull(), F.col(order))
     return df.groupBy(*_keys(key)).agg(F.max_by(F.col(value), ordered).alias(name))
-
-
-def count_valid_records(df: DataFrame, valid: str = "valid", name: str = "valid_records") -> DataFrame:
-    """Number of rows whose ``valid`` flag is true, as a one-row table."""
-    return df.agg(F.count_if(F.col(valid)).alias(name))

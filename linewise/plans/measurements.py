@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.aggregates import mean_partials, merge_partials
+from linewise.operators.aggregates import mean_by_key, mean_partials, merge_partials
 from linewise.operators.joins import join_per_key
 from linewise.operators.samples import sampled
 from linewise.session import materialize
@@ -30,7 +30,7 @@ SAMPLE_SEED = 42
 
 def period_mean(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """(period, mean_value): mean of the last value of each kept line."""
-    return M.measurements(lines, on_error).groupBy("period").agg(F.avg("value").alias("mean_value"))
+    return mean_by_key(M.measurements(lines, on_error), "period", "value")
 
 
 def period_summaries(lines: DataFrame) -> DataFrame:

@@ -1,49 +1,31 @@
-"""The named cleaning, aggregate and ordering steps on small tables."""
+"""Field, aggregate, join and ordering steps on small tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
+from linewise.functions.fields import field, parse_decimal, parse_integer, split_keep_empty, split_skip_empty, unquote
+from linewise.functions.logtime import with_request_time
+from linewise.functions.metrics import format_values, pack_metrics, unpack_metric
 from linewise.operators import aggregates as AG
-from linewise.operators import cleaning as C
 from linewise.operators import ordering as O
 from linewise.operators.joins import join_per_key, tagged_union
 
 
-def test_pick_fields_both_conventions(spark):
+def test_fields_by_position_with_and_without_empty_ones(spark):
     df = spark.createDataFrame([("a,,b,",), ("x",)], "line string")
-    skip = C.pick_fields(df, "line", ",", {"first": 1, "last": -1}, skip_empty=True).collect()
-    assert [(r["n_fields"], r["first"], r["last"]) for r in skip] == [(2, "a", "b"), (1, "x", "x")]
-    keep = C.pick_fields(df, "line", ",", {"last": -1}, skip_empty=False).collect()
-    assert [(r["n_fields"], r["last"]) for r in keep] == [(4, ""), (1, "x")]
+    skip, keep = split_skip_empty("line", ","), split_keep_empty("line", ",")
+    got = df.select(F.size(skip), field(skip, 1), field(skip, -1), F.size(keep), field(keep, -1)).collect()
+    assert [tuple(r) for r in got] == [(2, "a", "b", 4, ""), (1, "x", "x", 1, "x")]
 
 
-def test_header_short_width_and_sentinel_filters(spark):
-    df = spark.createDataFrame([('"id"', '"5"', 2), ("avid", '"6"', 2), ('"7"', "5", 2), ('"8"', '""', 3), ('"9"', '"-"', 2)],
-                               "k string, v string, n_fields int")
-    assert [r["k"] for r in C.drop_headers(df, "k", "id").collect()] == ['"7"', '"8"', '"9"']
-    assert [r["k"] for r in C.drop_short_values(df, "v").collect()] == ['"id"', "avid", '"9"']
-    assert [r["source"] for r in C.classify_by_width(df).collect()] == ["post", "post", "post", "user", "post"]
-    assert C.drop_sentinel(df, "v", '"-"').count() == 4
-    assert [r["k"] for r in C.unquote(df, ["k"]).collect()][:3] == ["id", "avid", "7"]
+def test_quotes_and_numbers(spark):
+    df = spark.createDataFrame([("\"12\"", " 1.5"), ("+3", "2e1"), (" 4", "NA"), ("12\n", "x")], "a string, b string")
+    got = df.select(parse_integer(unquote("a")), parse_decimal("b")).collect()
+    assert [tuple(r) for r in got] == [(12, 1.5), (3, 20.0), (None, None), (None, None)]
 
 
-def test_positive_and_field_count(spark):
-    df = spark.createDataFrame([(0.5, 3, 7), (0.0, 3, 7), (1.0, None, 7), (1.0, 1, 6)], "rt double, size bigint, n_fields int")
-    assert C.require_positive(df, ["rt", "size"]).count() == 2
-    assert C.require_field_count(df, 7).count() == 3
-
-
-def test_cast_columns_modes(spark):
-    df = spark.createDataFrame([("12", " 1.5"), ("+3", "2e1"), (" 4", "NA")], "a string, b string")
-    assert [(r["a"], r["b"]) for r in C.cast_columns(df, {"a": "bigint", "b": "double"}).collect()] == [(12, 1.5), (3, 20.0)]
-    assert C.cast_columns(df, {"a": "bigint"}, on_error="null").filter(F.col("a").isNull()).count() == 1
-    with pytest.raises(Exception, match="does not convert"):
-        C.cast_columns(df, {"b": "double"}, on_error="fail").collect()
-
-
-def test_mask_negative_keeps_the_key(spark):
+def test_keys_with_only_negative_values_stay(spark):
     df = spark.createDataFrame([("k", -1), ("k", 3), ("j", -2)], "key string, v bigint")
-    got = {r["key"]: (r["total"], r["cnt"]) for r in AG.conditional_totals(C.mask_negative(df, "v"), "key", "v", F.lit(True)).collect()}
+    got = {r["key"]: (r["total"], r["cnt"]) for r in AG.conditional_totals(df, "key", "v", F.col("v") >= 0).collect()}
     assert got == {"k": (3, 1), "j": (0, 0)}
 
 
@@ -76,20 +58,14 @@ def test_tagged_union_aligns_columns(spark):
 
 def test_metrics_round_trip(spark):
     df = spark.createDataFrame([("k", 3, 2.5)], "k string, cnt bigint, m double")
-    packed = C.pack_metrics(df, [("cnt", "cnt"), ("avg", "m")]).first()["metrics"]
-    assert packed == "{cnt=3, avg=2.5}"
-    back = C.unpack_metrics(C.pack_metrics(df, [("avg", "m"), ("cnt", "cnt")]), "metrics", {"cnt": "bigint", "avg": "double"})
-    assert (back.first()["cnt"], back.first()["avg"]) == (3, 2.5)
-    assert C.format_values(df, ["cnt", "m"]).first()["text"] == "3 2.5"
-
+    packed = df.select(pack_metrics([("cnt", F.col("cnt")), ("avg", F.col("m"))]).alias("t"), format_values(["cnt", "m"]).alias("plain"))
+    assert tuple(packed.first()) == ("{cnt=3, avg=2.5}", "3 2.5")
+    assert tuple(packed.select(unpack_metric("t", "avg", "double"), unpack_metric("t", "cnt", "bigint")).first()) == (2.5, 3)
 
-def test_epoch_seconds_by_zone_name_or_offset(spark):
-    from linewise.functions.logtime import request_local
 
-    df = spark.createDataFrame([("[26/Nov/2018:00:03:03",)], "t string").select(request_local("t").alias("local"))
-    by_zone = C.epoch_seconds(df, "local", tz="Asia/Ho_Chi_Minh").first()["epoch_s"]
-    by_offset = C.epoch_seconds(df, "local").first()["epoch_s"]
-    assert by_zone == by_offset == 1543165383
+def test_request_time_is_local_to_the_log(spark):
+    df = with_request_time(spark.createDataFrame([("[26/Nov/2018:00:03:03",)], "ts_text string"))
+    assert df.first()["epoch_s"] == 1543165383
 
 
 def test_joins_on_few_keys_are_dealt_by_more_than_the_key(spark):
