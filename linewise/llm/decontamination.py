@@ -3,10 +3,11 @@
 Spaced seeds: a mask lays over a run of words and picks some of them; the hash
 of the picked words does not change when a skipped word is replaced. Seeds of
 all documents are looked up among the seeds of the benchmark. Each hit fixes an
-alignment of the item with the document and confirms the words that its mask
-picks. The confirmed words of one alignment are put together, and an item is
-reported when their best stretch holds enough of them and at most about one
-other word in five. So texts are read once and never shuffled.
+alignment of the item with the document, along which the words are then
+compared one by one. An item is reported when the best stretch of the alignment
+holds enough equal words and at most about one replaced word in five. Only
+documents with a hit are read again for that, and of their words only those
+beside the item are kept.
 
 Words are runs of letters and digits, lower-cased. A missing text has
 no words. Items shorter than a mask are too short to tell a copy from chance
@@ -30,7 +31,7 @@ SPAN = max(map(len, MASKS))
 MIN_EQUAL_WORDS = 10
 #: What a differing word costs, in equal words: stretches with over four fifths equal words gain.
 MISMATCH_COST = 4
-#: Most benchmark seeds that are sent to every executor (24 bytes each); above it both sides are shuffled.
+#: Most benchmark seeds, or ids of documents with a hit, that are sent to every executor (24 bytes each); above it both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -44,7 +45,7 @@ def _starts(words: Column, width: int) -> Column:
 
 
 def seed_table(df: DataFrame, key: str, text: str) -> DataFrame:
-    """One row (``key``, ``n_words``, ``seed``, ``at``, ``mask``) for each seed of each text; ``at`` is the word where it starts.
+    """One row (``key``, ``n_words``, ``seed``, ``at``) for each seed of each text; ``at`` is the word where it starts.
 
     Groups of three words are hashed once; the seed of a mask combines the
     hashes of its two groups.
@@ -63,19 +64,13 @@ def seed_table(df: DataFrame, key: str, text: str) -> DataFrame:
 
     seeds = bind(F.col("_groups"), lambda g: F.concat(*[of_mask(g, n, mask) for n, mask in enumerate(MASKS)]))
     placed = hashed.select(key, n_starts.alias("_n"), F.posexplode(seeds).alias("_at", "seed"))
-    return placed.select(
-        key,
-        (F.col("_n") + SPAN - 1).alias("n_words"),
-        "seed",
-        (F.col("_at") % F.col("_n")).alias("at"),
-        F.floor(F.col("_at") / F.col("_n")).cast("int").alias("mask"),
-    )
+    return placed.select(key, (F.col("_n") + SPAN - 1).alias("n_words"), "seed", (F.col("_at") % F.col("_n")).alias("at"))
 
 
-def best_stretch(confirmed: Column) -> Column:
-    """The best stretch of an item: struct (equal, start), from the sorted numbers of its confirmed words.
+def best_stretch(equal_at: Column) -> Column:
+    """The best stretch of an item: struct (equal, start), from the sorted numbers of its words that the document has too.
 
-    A confirmed word gains one, and a word between two of them costs
+    An equal word gains one, and a word between two of them costs
     ``MISMATCH_COST``; a stretch starts afresh where the gain would not be positive.
     """
     zero = F.lit(0)
@@ -96,7 +91,7 @@ def best_stretch(confirmed: Column) -> Column:
         return bind(carried, extend)
 
     state = F.struct(*[zero.alias(n) for n in names])
-    return F.aggregate(confirmed, state, step, lambda a: F.struct(a["best_equal"].alias("equal"), a["best_start"].alias("start")))
+    return F.aggregate(equal_at, state, step, lambda a: F.struct(a["best_equal"].alias("equal"), a["best_start"].alias("start")))
 
 
 def benchmark_overlaps(
@@ -104,23 +99,33 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
-    Columns: ``key``; ``item_id``; ``equal_words``, confirmed in the best stretch;
+    Columns: ``key``; ``item_id``; ``equal_words`` in the best stretch;
     ``item_words``; ``share``, their ratio; ``first_word``, where the stretch
     starts in the document.
     """
     items = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("_item_text"))
     known = seed_table(items, "item_id", "_item_text").withColumnsRenamed({"at": "item_at", "n_words": "item_words"})
     known = materialize(known.distinct(), "benchmark-seeds")
+    items = items.select(F.col("item_id").alias("_id"), _words(F.col("_item_text")).alias("_item")).distinct()
     if known.count() <= BROADCAST_SEEDS:
-        known = F.broadcast(known)
+        known, items = F.broadcast(known), F.broadcast(items)
     # Documents without an id cannot be reported.
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    hits = seed_table(rows, "_key", "_text").drop("mask", "n_words").join(known, "seed")
-    offset = (F.col("at") - F.col("item_at")).alias("offset")
-    seen = hits.groupBy("_key", "item_id", "item_words", offset).agg(F.collect_set(F.struct("item_at", "mask")).alias("seeds"))
-    picks = F.array(*[F.array(*[F.lit(i) for i, bit in enumerate(mask) if bit == "1"]) for mask in MASKS])
-    words = F.flatten(F.transform("seeds", lambda s: F.transform(F.get(picks, s["mask"]), lambda i: s["item_at"] + i)))
-    compared = with_computed_once(seen, found=best_stretch(F.array_sort(F.array_distinct(words))))
+    hits = seed_table(rows, "_key", "_text").join(known, "seed")
+    hits = hits.select("_key", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
+    hits = materialize(hits.groupBy("_key").agg(F.collect_list(F.struct("item_id", "item_words", "offset")).alias("hits")), "seed-hits")
+    ids = hits.select("_key")
+    if hits.count() <= BROADCAST_SEEDS:
+        ids = F.broadcast(ids)
+    again = with_computed_once(rows.join(ids, "_key", "left_semi").join(hits, "_key"), _words=_words(F.col("_text")))
+    placed = again.select("_key", "_words", F.inline("hits"))
+    first = F.greatest("offset", F.lit(0))
+    beside = placed.select("_key", "item_id", "item_words", "offset", F.slice("_words", first + 1, F.col("item_words")).alias("_beside"))
+    beside = beside.join(items, F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_words") == F.size("_item")))
+    places = F.sequence(F.lit(0), F.col("item_words") - 1)
+    equal_at = F.filter(places, lambda i: F.get("_beside", F.col("offset") - first + i) == F.get("_item", i))
+    compared = beside.select("_key", "item_id", "item_words", "offset", equal_at.alias("equal_at"))
+    compared = with_computed_once(compared, found=best_stretch(F.col("equal_at")))
     # Of several copies of an item in a document, the fullest and then the first is reported.
     best = F.max(F.struct(F.col("found.equal").alias("equal"), (-F.col("offset") - F.col("found.start")).alias("minus_first")))
     return (

@@ -73,6 +73,17 @@ def test_replaced_words_do_not_hide_a_passage(spark):
     assert {r["doc_id"]: r["equal_words"] for r in found.collect()} == {1: 32, 3: 20}
 
 
+def test_equal_words_between_close_replacements_count(spark):
+    item = text(12, 40).split()
+    # No mask picks the words between two replaced ones that stand three apart.
+    changed = [w if i not in (12, 15, 27, 30) else "other" for i, w in enumerate(item)]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame([(1, "before it " + " ".join(changed)), (2, " ".join(changed[5:]))], "doc_id int, text string"),
+        spark.createDataFrame([(5, " ".join(item))], "item_id int, text string"),
+    )
+    assert {r["doc_id"]: (r["equal_words"], r["first_word"]) for r in found.collect()} == {1: (36, 2), 2: (31, 0)}
+
+
 def test_fingerprints_and_groups(spark):
     texts = [text(i // 4, 60) + (" extra" * (i % 4)) for i in range(60)] + ["", None, "one", "ONE"]
 
