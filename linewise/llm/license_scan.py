@@ -34,7 +34,7 @@ LICENCES = (
     ("mit", "mit|expat", "mit|expat"),
     ("mit-0", "mit", "mit 0|mit no attribution"),
     ("x11", "x11", "x11"),
-    ("isc", "isc|internet", "isc|internet systems consortium"),
+    ("isc", "isc|internet systems", "isc|internet systems consortium"),
     ("apache-1", "apache", r"apache(?: software)?(?: license)?(?: version| v)? ?1(?: [01])?"),
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("bsd-0", "bsd|0bsd", "0bsd|bsd zero clause|zero clause bsd"),
@@ -44,24 +44,24 @@ LICENCES = (
     ("gpl-1", "gpl|general public", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?"),
     ("gpl-2", "gpl|general public", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?|gplv2"),
     ("gpl-3", "gpl|general public", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?|gplv3"),
-    ("lgpl-2", "lgpl|lesser|library", r"(?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2(?: [01])?|lgplv2"),
-    ("lgpl-3", "lgpl|lesser|library", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?|lgplv3"),
+    ("lgpl-2", "lgpl|lesser general|library general", r"(?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: version| v)? ?2(?: [01])?|lgplv2"),
+    ("lgpl-3", "lgpl|lesser general", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?|lgplv3"),
     ("agpl-3", "agpl|affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?|agplv3"),
-    ("gfdl", "gfdl|documentation", r"(?:gnu )?(?:gfdl|free documentation license)(?: version| v)?(?: 1(?: [123])?)?"),
+    ("gfdl", "gfdl|free documentation", r"(?:gnu )?(?:gfdl|free documentation license)(?: version| v)?(?: 1(?: [123])?)?"),
     ("mpl-1", "mpl|mozilla", r"(?:mpl|mozilla public license)(?: version| v)? ?1(?: [01])?"),
     ("mpl-2", "mpl|mozilla", r"(?:mpl|mozilla public license)(?: version| v)? ?2(?: 0)?"),
     ("epl-1", "epl|eclipse", r"(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
     ("epl-2", "epl|eclipse", r"(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
-    ("cpl-1", "common", r"common public license(?: version| v)?(?: 1(?: 0)?)?"),
-    ("cddl-1", "cddl|common", r"(?:cddl|common development and distribution license)(?: version| v)?(?: 1(?: [01])?)?"),
-    ("eupl-1", "eupl|european", r"(?:eupl|european union public licen[cs]e)(?: version| v)?(?: 1(?: [012])?)?"),
-    ("osl-3", "osl|open", r"(?:osl|open software license)(?: version| v)?(?: 3(?: 0)?)?"),
-    ("afl-3", "academic", r"academic free license(?: version| v)?(?: 3(?: 0)?)?"),
+    ("cpl-1", "common public", r"common public license(?: version| v)?(?: 1(?: 0)?)?"),
+    ("cddl-1", "cddl|common development", r"(?:cddl|common development and distribution license)(?: version| v)?(?: 1(?: [01])?)?"),
+    ("eupl-1", "eupl|european union", r"(?:eupl|european union public licen[cs]e)(?: version| v)?(?: 1(?: [012])?)?"),
+    ("osl-3", "osl|open software", r"(?:osl|open software license)(?: version| v)?(?: 3(?: 0)?)?"),
+    ("afl-3", "academic free", r"academic free license(?: version| v)?(?: 3(?: 0)?)?"),
     ("artistic-1", "artistic", r"artistic(?: license)?(?: version| v)? ?1(?: 0)?"),
     ("artistic-2", "artistic", r"artistic(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("bsl-1", "bsl|boost", r"(?:bsl|boost software license)(?: version| v)?(?: 1(?: 0)?)?"),
-    ("busl-1", "business", r"business source license(?: version| v)?(?: 1(?: 1)?)?"),
-    ("sspl-1", "server", r"server side public license(?: version| v)?(?: 1)?"),
+    ("busl-1", "business source", r"business source license(?: version| v)?(?: 1(?: 1)?)?"),
+    ("sspl-1", "server side", r"server side public license(?: version| v)?(?: 1)?"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
@@ -70,18 +70,18 @@ LICENCES = (
     ("ruby", "ruby", "ruby license"),
     ("php-3", "php", r"php license(?: version| v)?(?: 3(?: 0[01]?)?)?"),
     ("openssl", "openssl", "openssl license"),
-    ("ofl-1", "sil", r"sil open font license(?: version| v)?(?: 1(?: [01])?)?"),
-    ("ms-pl", "microsoft|ms", "microsoft public license|ms pl"),
-    ("ms-rl", "microsoft|ms", "microsoft reciprocal license|ms rl"),
-    ("cc0", "cc|creative", r"cc0(?: 1 0)?|creative commons zero"),
-    ("cc-by", "cc|creative", r"cc by(?: [1234] [05])?|creative commons attribution(?: [1234] [05])?"),
-    ("cc-by-sa", "cc|creative", r"cc by sa(?: [1234] [05])?|creative commons attribution share ?alike(?: [1234] [05])?"),
-    ("cc-by-nd", "cc|creative", r"cc by nd(?: [1234] [05])?|creative commons attribution no ?deriv(?:atives|s)(?: [1234] [05])?"),
-    ("cc-by-nc", "cc|creative", r"cc by nc(?: [1234] [05])?|creative commons attribution non ?commercial(?: [1234] [05])?"),
-    ("cc-by-nc-sa", "cc|creative", r"cc by nc sa(?: [1234] [05])?|creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
-    ("cc-by-nc-nd", "cc|creative", r"cc by nc nd(?: [1234] [05])?|creative commons attribution non ?commercial no ?deriv(?:atives|s)(?: [1234] [05])?"),
-    ("odbl-1", "odbl|open", r"(?:odbl|open database license)(?: version| v)?(?: 1(?: 0)?)?"),
-    ("pddl-1", "public", r"public domain dedication and license(?: version| v)?(?: 1(?: 0)?)?"),
+    ("ofl-1", "sil open", r"sil open font license(?: version| v)?(?: 1(?: [01])?)?"),
+    ("ms-pl", "microsoft public|ms pl", "microsoft public license|ms pl"),
+    ("ms-rl", "microsoft reciprocal|ms rl", "microsoft reciprocal license|ms rl"),
+    ("cc0", "cc0|creative commons", r"cc0(?: 1 0)?|creative commons zero"),
+    ("cc-by", "cc by|creative commons", r"cc by(?: [1234] [05])?|creative commons attribution(?: [1234] [05])?"),
+    ("cc-by-sa", "cc by|creative commons", r"cc by sa(?: [1234] [05])?|creative commons attribution share ?alike(?: [1234] [05])?"),
+    ("cc-by-nd", "cc by|creative commons", r"cc by nd(?: [1234] [05])?|creative commons attribution no ?deriv(?:atives|s)(?: [1234] [05])?"),
+    ("cc-by-nc", "cc by|creative commons", r"cc by nc(?: [1234] [05])?|creative commons attribution non ?commercial(?: [1234] [05])?"),
+    ("cc-by-nc-sa", "cc by|creative commons", r"cc by nc sa(?: [1234] [05])?|creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
+    ("cc-by-nc-nd", "cc by|creative commons", r"cc by nc nd(?: [1234] [05])?|creative commons attribution non ?commercial no ?deriv(?:atives|s)(?: [1234] [05])?"),
+    ("odbl-1", "odbl|open database", r"(?:odbl|open database license)(?: version| v)?(?: 1(?: 0)?)?"),
+    ("pddl-1", "public domain", r"public domain dedication and license(?: version| v)?(?: 1(?: 0)?)?"),
     ("openrail", "rail|openrail", r"(?:open|creativeml open) ?rail(?: m)?"),
 )
 
@@ -100,8 +100,6 @@ STATEMENTS = (
 )
 #: Names long enough to mean the licence wherever they stand.
 NAMED = (3, 0.5, r"(?:{name})")
-#: A text without any of these word beginnings cannot match a rule.
-GATE = r" (?:licen[cs]|spdx|copying|creative commons|cc|unlicense|wtfpl|gpl|agpl|lgpl|under |subject to|terms of|covered by|governed by)"
 
 
 def signature_rules() -> list[dict]:
@@ -123,6 +121,11 @@ def signature_rules() -> list[dict]:
     return rules
 
 
+def gate(rules: list[dict]) -> str:
+    """Pattern without which no rule can match: one of their keywords."""
+    return "|".join(dict.fromkeys(r["keyword"] for r in rules))
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -220,7 +223,7 @@ def scan_licences(df: DataFrame, text: str = "text") -> DataFrame:
     words, low, out = (free_name(df, n) for n in ("_scan_words", "_scan_low", "licences"))
     step = with_computed_once(df, **{words: spaced_words(F.col(text))})
     # Only texts that pass the gate are lower-cased and matched any further.
-    step = with_computed_once(step, **{low: F.when(F.col(words).rlike(f"(?i){GATE}|{'|'.join(f' {p}' for p in PHRASES)}"), lower_ascii(F.col(words)))})
+    step = with_computed_once(step, **{low: F.when(F.col(words).rlike(f"(?i){gate(signature_rules())}|{'|'.join(f' {p}' for p in PHRASES)}"), lower_ascii(F.col(words)))})
     w = F.col(low)
     phrase = f"(?:{'|'.join(f' {p}' for p in PHRASES)})(?= )"
     n_phrases = F.coalesce(F.regexp_count(w, F.lit(phrase)), F.lit(0))

@@ -62,6 +62,23 @@ def test_licences(spark):
         assert (r.n_phrases, r.first_word, r.last_word, set(r.labels)) == texts[r.text]
 
 
+def matching_text(pattern, r):
+    """A text that the pattern of a licence rule matches, with its optional parts by chance."""
+    pattern = pattern.removesuffix("(?= )")
+    while group := re.search(r"\(\?:([^()]*)\)([?*]?)|\[([^]]*)\]([?]?)", pattern):
+        one = r.choice(group[1].split("|")) if group[3] is None else r.choice(group[3])
+        pattern = pattern[: group.start()] + (one if not (group[2] or group[4]) or r.random() < 0.5 else "") + pattern[group.end() :]
+    return re.sub(r"(.)\?", lambda m: r.choice([m[1], ""]), pattern.replace(r"\d+", "1")).strip()
+
+
+def test_every_licence_rule_matches_alone(spark):
+    r = random.Random(8)
+    texts = {matching_text(s["pattern"], r) for rule in license_scan.signature_rules() for s in rule["signatures"] for _ in range(3)}
+    texts |= {"MPL-2.0", "Apache 2.0", "EPL-2.0", "GFDL"}
+    found = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [x["text"] for x in found.where(F.size("licences.labels") == 0).collect()] == []
+
+
 def test_replaced_words_do_not_hide_a_passage(spark):
     item = text(9, 40).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
