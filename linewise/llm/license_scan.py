@@ -1,8 +1,9 @@
 """Licence detection by ordered signature rules.
 
-Several hundred patterns, built from the names below and a few forms of
-statement, are matched against the words of a text (lower-cased, punctuation
-dropped). A pattern runs only if its keyword occurs in the text. Where
+Several hundred patterns are matched against the words of a text (lower-cased, punctuation
+dropped). Most are built from the names below and a few forms of statement;
+others are sentences of the licence texts and notices, which often do not name
+their licence. A pattern runs only if its keyword occurs in the text. Where
 detections overlap, one that lies inside another of the same or a higher
 priority is suppressed, so "GNU Lesser General Public License" is not also
 reported as the General Public License; of two equal spans the higher priority
@@ -101,14 +102,74 @@ STATEMENTS = (
 #: Names long enough to mean the licence wherever they stand.
 NAMED = (3, 0.5, r"(?:{name})")
 
+#: Up to so many words between two marks of one licence text.
+GAP = r"(?: [^ ]++){0,%d}?"
+BSD_GRANT = "redistribution and use in source and binary forms"
+MIT_GRANT = "permission is hereby granted free of charge to any person obtaining a copy"
+ISC_GRANT = r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+PUBLISHED = r"general public license as published by the free software foundation(?: either)? version"
+#: label, priority, words of which one must occur in the text, pattern of a sentence that marks the licence. Texts that
+#: begin alike are told apart by a later mark: the longer match suppresses the shorter, and of equal ones the first counts.
+SENTENCES = (
+    ("mit-0", 1, "permission is hereby granted", f"{MIT_GRANT}{GAP % 70} furnished to do so the software is provided as is"),
+    ("ofl-1", 1, "permission is hereby granted", f"{MIT_GRANT} of the font software"),
+    ("bsl-1", 1, "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("mit", 1, "permission is hereby granted", MIT_GRANT),
+    ("x11", 1, "except as contained in this notice", "except as contained in this notice the name of the x consortium shall not be used in advertising"),
+    ("bsd-0", 1, "permission to use copy", f"{ISC_GRANT} the software is provided as is"),
+    ("isc", 1, "permission to use copy", ISC_GRANT),
+    (
+        "postgresql", 1, "permission to use copy",
+        "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted",
+    ),
+    ("openssl", 1, "redistribution and use", f"{BSD_GRANT}{GAP % 200} the names openssl toolkit and openssl project must not be used to endorse"),
+    ("php-3", 1, "redistribution and use", f"{BSD_GRANT}{GAP % 200} the name php must not be used to endorse"),
+    ("apache-1", 1, "redistribution and use", f"{BSD_GRANT}{GAP % 200} the names{GAP % 5} apache software foundation must not be used to endorse"),
+    (
+        "bsd-4", 1, "redistribution and use",
+        f"{BSD_GRANT}{GAP % 150} all advertising materials mentioning features or use of this software must display{GAP % 60} may be used to endorse or promote products",
+    ),
+    ("bsd-3", 1, "redistribution and use", f"{BSD_GRANT}{GAP % 150} (?:neither )?the names? of{GAP % 30} may(?: not)? be used to endorse or promote products"),
+    ("bsd-2", 1, "redistribution and use", BSD_GRANT),
+    ("zlib", 1, "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("apache-2", 1, "unless required by applicable law", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2", 1, "each contributor hereby grants", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("gpl-1", 1, "general public", rf"(?:gnu )?{PUBLISHED} 1"),
+    ("gpl-2", 1, "general public", rf"(?:gnu )?{PUBLISHED} 2"),
+    ("gpl-3", 1, "general public", rf"(?:gnu )?{PUBLISHED} 3"),
+    ("lgpl-2", 1, "lesser general|library general", rf"(?:gnu )?(?:lesser|library) {PUBLISHED} 2(?: 1)?"),
+    ("lgpl-3", 1, "lesser general", rf"(?:gnu )?lesser {PUBLISHED} 3"),
+    ("agpl-3", 1, "affero general", rf"(?:gnu )?affero {PUBLISHED} 3"),
+    ("gpl-2", 2, "the licenses for most software", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license is intended"),
+    ("gpl-3", 2, "the licenses for most software", f"the licenses for most software and other practical works{GAP % 20} by contrast the gnu general public license is intended"),
+    ("lgpl-2", 2, "the licenses for most software", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public licenses are intended"),
+    ("agpl-3", 2, "your modified version must", "your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    ("gfdl", 2, "the purpose of this license", "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("mpl-2", 2, "covered software is provided", "covered software is provided under this license on an as is basis"),
+    ("sspl-1", 2, "if you make the functionality", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("artistic-1", 2, "the intent of this document", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2", 2, "this license establishes", "this license establishes the terms under which a given free software package may be copied"),
+    ("python-2", 2, "psf hereby grants", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("unlicense", 1, "this is free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", 1, "you just do what", "you just do what the fuck you want to"),
+    ("cc0", 2, "affirmer hereby overtly", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+)
+
 
 def signature_rules() -> list[dict]:
     """The rules of each licence, in order of the strength of the statement.
 
-    ``rule`` numbers all rules: those of the strongest form come first, and
-    within a form the order of the licences holds.
+    ``rule`` numbers all rules: sentences of licence texts come first, then the
+    strongest form of statement; within a form the order of the licences holds.
     """
-    rules = []
+    rules = [
+        {
+            "label": label,
+            "keyword": f" (?:{keyword})",
+            "signatures": [{"rule": place - len(SENTENCES), "priority": priority, "confidence": 0.9, "pattern": f" {sentence}(?= )"}],
+        }
+        for place, (label, priority, keyword, sentence) in enumerate(SENTENCES)
+    ]
     for place, (label, keyword, name) in enumerate(LICENCES):
         forms = list(STATEMENTS)
         if "license" in name or name.startswith(("cc", "wtfpl", "unlicense")):

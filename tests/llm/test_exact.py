@@ -64,7 +64,7 @@ def test_licences(spark):
 
 def matching_text(pattern, r):
     """A text that the pattern of a licence rule matches, with its optional parts by chance."""
-    pattern = pattern.removesuffix("(?= )")
+    pattern = re.sub(r"\(\?: \[\^ \]\+\+\)\{0,\d+\}\?", " some words", pattern.removesuffix("(?= )"))
     while group := re.search(r"\(\?:([^()]*)\)([?*]?)|\[([^]]*)\]([?]?)", pattern):
         one = r.choice(group[1].split("|")) if group[3] is None else r.choice(group[3])
         pattern = pattern[: group.start()] + (one if not (group[2] or group[4]) or r.random() < 0.5 else "") + pattern[group.end() :]
@@ -79,6 +79,29 @@ def test_every_licence_rule_matches_alone(spark):
     assert [x["text"] for x in found.where(F.size("licences.labels") == 0).collect()] == []
 
 
+def test_licence_texts_without_a_name(spark):
+    # Opening and closing parts of well-known licence texts, shortened for the test.
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    ends = "Neither the name of the owner nor the names of its contributors may be used to endorse or promote products"
+    adverts = "All advertising materials mentioning features or use of this software must display the following:"
+    texts = {
+        mit: {"mit"},
+        f"{mit} of the Font Software": {"ofl-1"},
+        f"{mit}, and to permit persons to whom it is furnished to do so. The software is provided as is": {"mit-0"},
+        bsd: {"bsd-2"},
+        f"{bsd}. {ends}": {"bsd-3"},
+        f"{bsd}. {adverts} {ends}": {"bsd-4"},
+        f"{isc}, provided that the above copyright notice appears": {"isc"},
+        f"{isc}. The software is provided as is": {"bsd-0"},
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": {"lgpl-2"},
+        "permission is granted to park here": set(),
+    }
+    found = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["text"]: set(r["labels"]) for r in found.select("text", "licences.labels").collect()} == texts
+
+
 def test_replaced_words_do_not_hide_a_passage(spark):
     item = text(9, 40).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
