@@ -20,16 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def current_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """Number and folder of the published version, or None for a store that does not exist yet."""
+def _published(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+    """Number and folder of every published version, oldest first; none for a store that does not exist yet."""
     try:
-        published = spark.read.schema("version int, folder string").parquet(f"{store.rstrip('/')}/published")
+        rows = spark.read.schema("version int, folder string").parquet(f"{store.rstrip('/')}/published").collect()
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return []
         raise
-    last = published.orderBy(F.col("version").desc()).first()
-    return (last["version"], last["folder"]) if last else None
+    return sorted((r["version"], r["folder"]) for r in rows)
+
+
+def current_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """Number and folder of the published version, or None for a store that does not exist yet."""
+    return max(_published(spark, store), default=None)
+
+
+def published_folders(spark: SparkSession, store: str) -> list[str]:
+    """Folders of all published versions, oldest first."""
+    return [folder for _, folder in _published(spark, store)]
 
 
 def current_summary(spark: SparkSession, store: str) -> DataFrame | None:
@@ -46,8 +55,7 @@ def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
 
 def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Rejected lines of all files in the store, each once."""
-    published = spark.read.parquet(f"{store.rstrip('/')}/published").select("folder").collect()
-    return spark.read.parquet(*[f"{row['folder']}/rejects" for row in published])
+    return spark.read.parquet(*[f"{folder}/rejects" for folder in published_folders(spark, store)])
 
 
 def new_version_folder(store: str) -> str:
@@ -62,10 +70,17 @@ def publish(spark: SparkSession, store: str, folder: str) -> None:
     row.write.mode("append").parquet(f"{store.rstrip('/')}/published")
 
 
-def landed_on(lines: DataFrame, day: str) -> DataFrame:
-    """Lines with ``landed_at`` on a UTC day, as a range that the scan can use to skip data."""
+def landed_on(lines: DataFrame, day: str, at: str = "landed_at") -> DataFrame:
+    """Lines whose time ``at`` is on a UTC day, as a range that the scan can use to skip data."""
     start = datetime.combine(date.fromisoformat(day), time(), timezone.utc)
-    return lines.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + timedelta(days=1))))
+    return lines.where((F.col(at) >= F.lit(start)) & (F.col(at) < F.lit(start + timedelta(days=1))))
+
+
+def utc_days(lines: DataFrame, at: str = "landed_at") -> list[str]:
+    """The UTC days on which lines arrived, in order; there are at most as many as days in the calendar."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(86_400_000_000)).cast("int"))
+    days = lines.select(day.cast("string").alias("day")).where("day is not null").distinct().collect()
+    return sorted(row["day"] for row in days)
 
 
 def apply_day(
@@ -112,8 +127,11 @@ def catch_up(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     rejects: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Apply every landing day of ``lines`` in date order, as daily runs would, and return the current table."""
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
-    for row in lines.select(utc_day.cast("string").alias("day")).where("day is not null").distinct().orderBy("day").collect():
-        apply_day(spark, lines, store, row["day"], summarize, merge, rejects)
-    return current_summary(spark, store)
+    """Apply every landing day of ``lines`` in date order, as daily runs would, and return the current table.
+
+    While no file has landed, the table is the empty summary.
+    """
+    for day in utc_days(lines):
+        apply_day(spark, lines, store, day, summarize, merge, rejects)
+    current = current_summary(spark, store)
+    return summarize(lines.limit(0)) if current is None else current

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Shares that join_per_key deals the rows of one key into.
@@ -35,6 +35,22 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Seque
     return dealt.join(repeated, [key, "_share"], how).drop("_share")
 
 
+def as_of_join(rows: DataFrame, history: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """Every row of ``rows`` beside the entry of ``history`` that was current for its key at its time ``at``.
+
+    An entry is current from its time ``since`` until the key's next one; an
+    entry that starts at the very time of the row counts. ``history`` has one
+    entry per key and time. Without an entry its columns are NULL.
+
+    Each row meets one entry at most, so nothing is ranked after the join, and
+    adaptive execution can split a key that holds a large part of the rows.
+    """
+    until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    spans = history.select(F.col(key).alias("_key"), *[c for c in history.columns if c != key], until.alias("_until"))
+    current = (F.col(since) <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    return rows.join(spans, (F.col(key) == F.col("_key")) & current, "left").drop("_key", "_until")
+
+
 def full_outer_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer equi-join of two per-key tables; each side must already be unique per key.
 

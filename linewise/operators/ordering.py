@@ -79,3 +79,30 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     ranked = sorted_rows.join(F.broadcast(offsets), part == F.col("_part"))
     local = F.col("_rid") - F.shiftleft(F.col("_part"), 33)
     return ranked.withColumn(rank_col, (F.col("_start") + local + 1).cast("long")).drop("_rid", "_part", "_start")
+
+
+def exact_medians(df: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:
+    """(key, rows, ``name``): the exact median of each key's values; the mean of the two middle ones for an even number.
+
+    Equal values are counted first. The counts are range-partitioned by key and
+    value and written once, and the sums of the partitions (one row per key and
+    partition) tell which of them hold a key's middle. Only those are searched, so
+    no task sees all values of a key.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = materialize(counts.orderBy(key, value).withColumn("_part", F.spark_partition_id()), "value-counts")
+    by_part = Window.partitionBy(key).orderBy("_part")
+    parts = ordered.groupBy(key, "_part").agg(F.sum("_n").alias("_size")).select(
+        key, "_part", "_size",
+        F.coalesce(F.sum("_size").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_size").over(Window.partitionBy(key)).alias("rows"))
+    low, high = F.floor((F.col("rows") + 1) / 2), F.floor((F.col("rows") + 2) / 2)
+    middle = parts.where((F.col("_before") < high) & (F.col("_before") + F.col("_size") >= low)).drop("_size")
+    inside = Window.partitionBy(key, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_before") + F.sum("_n").over(inside)
+    placed = ordered.join(middle, [key, "_part"]).withColumn("_last", last)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("_last") - F.col("_n") + 1, F.col("_last")), F.col(value)))
+
+    return placed.groupBy(key, "rows").agg(((at(low) + at(high)) / 2).alias(name))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import global_rank, top_k, top_k_per_group
+from linewise.operators.ordering import exact_medians, global_rank, top_k, top_k_per_group
 from linewise.operators.samples import sampled
 from linewise.sources import access_log as A
 from linewise.sources.tables import read_table
@@ -170,35 +170,44 @@ def top_clients(lines: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def _join_spans(spans: DataFrame, group: list[str], gap_seconds: int) -> DataFrame:
-    """Join the spans (s0, s1, requests, bytes) of a group that lie at most ``gap_seconds`` apart."""
+    """Join the spans (s0, s1, requests, bytes) of a group that lie at most ``gap_seconds`` apart or overlap."""
     w = Window.partitionBy(*group).orderBy("s0")
-    starts = spans.withColumn("start", F.when(F.col("s0") - F.lag("s1").over(w) <= gap_seconds, 0).otherwise(1))
+    reached = F.max("s1").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.withColumn("start", F.when(F.col("s0") - reached <= gap_seconds, 0).otherwise(1))
     numbered = starts.withColumn("session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*group, "session").agg(
         F.min("s0").alias("s0"), F.max("s1").alias("s1"),
         F.sum("requests").cast("long").alias("requests"), F.sum("bytes").cast("long").alias("bytes")).drop("session")
 
 
-def client_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """(client, session_start, session_end, requests, bytes) with sessions split by gaps > gap.
-
-    Requests are summed per client and second of request time (the log's
-    resolution). Sessions are then found within each client's days, and those of
-    neighbouring days joined: a task orders the seconds of one day at most, and
-    a client's whole history only as a few sessions.
-    """
-    recs = A.timed_records(lines).select("client", "epoch_s", "size")
+def request_spans(recs: DataFrame) -> DataFrame:
+    """(client, s0, s1, requests, bytes): timed records summed per client and second, the log's resolution."""
     per_second = recs.groupBy("client", "epoch_s").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("size").cast("long").alias("bytes"))
-    spans = per_second.select(
-        "client", F.floor(F.col("epoch_s") / 86_400).alias("day"), F.col("epoch_s").alias("s0"), F.col("epoch_s").alias("s1"), "requests", "bytes")
-    sessions = _join_spans(_join_spans(spans, ["client", "day"], gap_seconds), ["client"], gap_seconds)
+    return per_second.select("client", F.col("epoch_s").alias("s0"), F.col("epoch_s").alias("s1"), "requests", "bytes")
+
+
+def join_client_spans(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions (client, s0, s1, requests, bytes) from the spans of any number of requests each.
+
+    Spans are joined within each client's days, then those of neighbouring days:
+    a task orders the seconds of one day at most, and a client's whole history
+    only as a few sessions.
+    """
+    dated = spans.withColumn("day", F.floor(F.col("s0") / 86_400))
+    return _join_spans(_join_spans(dated, ["client", "day"], gap_seconds), ["client"], gap_seconds)
+
+
+def session_times(sessions: DataFrame) -> DataFrame:
+    """(client, session_start, session_end, requests, bytes) with times as UTC instants."""
     return sessions.select(
-        "client",
-        F.timestamp_seconds("s0").alias("session_start"),
-        F.timestamp_seconds("s1").alias("session_end"),
-        "requests", "bytes",
-    )
+        "client", F.timestamp_seconds("s0").alias("session_start"), F.timestamp_seconds("s1").alias("session_end"), "requests", "bytes")
+
+
+def client_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """(client, session_start, session_end, requests, bytes) with sessions split by gaps > gap."""
+    recs = A.timed_records(lines).select("client", "epoch_s", "size")
+    return session_times(join_client_spans(request_spans(recs), gap_seconds))
 
 
 def client_retention(lines: DataFrame) -> DataFrame:
@@ -243,6 +252,12 @@ def approx_response_time_quantiles(lines: DataFrame, accuracy: int = QUANTILE_AC
     return agg.select("cache_type", "requests", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def response_time_medians(lines: DataFrame) -> DataFrame:
+    """(cache_type, requests, median_response_time) over valid records; the median is exact."""
+    recs = A.valid_records(lines).select("cache_type", "response_time")
+    return exact_medians(recs, "cache_type", "response_time", "median_response_time").withColumnRenamed("rows", "requests")
+
+
 def client_latency_quantiles(lines: DataFrame, min_requests: int = 100, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """(client, requests, p50, p99) for clients with at least ``min_requests`` valid requests.
 
@@ -371,6 +386,10 @@ def approx_response_time_quantiles_at(spark: SparkSession, data_dir: str) -> Dat
     return approx_response_time_quantiles(_log(spark, data_dir, "line"))
 
 
+def response_time_medians_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return response_time_medians(_log(spark, data_dir, "line"))
+
+
 def client_latency_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_latency_quantiles(_log(spark, data_dir, "line"))
 
@@ -449,6 +468,8 @@ SELECT cache_type, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes, avg(r
 FROM ({VALID_LOG_SQL}) GROUP BY cache_type
 """
 
+RESPONSE_TIME_MEDIANS_SQL = f"SELECT cache_type, count(*) AS requests, median(rt) AS median_response_time FROM ({VALID_LOG_SQL}) GROUP BY cache_type"
+
 TOP_PATHS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INTEGER) AS rank, path, requests, bytes FROM (
   SELECT path, count(*) AS requests, CAST(sum(sz) AS BIGINT) AS bytes FROM ({VALID_LOG_SQL}) GROUP BY path)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from linewise.functions.metrics import pack_metrics, unpack_metric
 from linewise.operators.incremental import current_summary, new_version_folder, publish
-from linewise.operators.joins import join_mean_score, join_mixed_records, join_per_key, join_score_stats
+from linewise.operators.joins import as_of_join, join_mean_score, join_mixed_records, join_per_key, join_score_stats
 from linewise.operators.ordering import top_k
 from linewise.session import fresh_folder, materialize
 from linewise.sources import forum as S
-from linewise.sources.tables import read_table
+from linewise.sources.sinks import write_kv_map
+from linewise.sources.tables import read_numbered_lines, read_table
 
 TOP_K = 20
 
@@ -32,6 +33,10 @@ QUANTILE_ACCURACY = 10_000
 STATS_FIELDS = (("reputation", "reputation"), ("cnt", "cnt"), ("score", "score_sum"), ("res_score", "mean_score"))
 
 
+# Entry names of the score file, in the order written.
+SCORE_FIELDS = [("reputation", "reputation"), ("score", "mean_score")]
+
+
 def user_reputation(user_lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """(user_id, reputation): the largest reputation among a key's user lines."""
     return S.users(user_lines, on_error).groupBy("user_id").agg(F.max("value").alias("reputation"))
@@ -88,6 +93,26 @@ def read_stats_text(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_score_file(scores: DataFrame, path: str) -> None:
+    """Write (user_id, reputation, mean_score) as one file of ``user_id<TAB>{reputation=R, score=M}`` lines in key order."""
+    write_kv_map(scores, path, "user_id", SCORE_FIELDS, single_file=True, order=["user_id"])
+
+
+def read_score_file(spark: SparkSession, path: str) -> DataFrame:
+    """(position, user_id, reputation, score): the lines of a score file, values taken by name."""
+    body = F.substring_index("line", "\t", -1)
+    return read_numbered_lines(spark, path).select(
+        F.col("line_no").alias("position"), F.substring_index("line", "\t", 1).alias("user_id"),
+        unpack_metric(body, "reputation", "bigint").alias("reputation"), unpack_metric(body, "score", "double").alias("score"))
+
+
+def post_scores_with_reputation(user_lines: DataFrame, post_lines: DataFrame) -> DataFrame:
+    """(line_id, user_id, score, reputation, known_since): each kept post beside its owner's reputation when it landed."""
+    known = S.users(user_lines).groupBy("user_id", F.col("landed_at").alias("known_since")).agg(F.max("value").alias("reputation"))
+    posts = S.posts(post_lines).select("line_id", "user_id", F.col("value").alias("score"), "landed_at")
+    return as_of_join(posts, known, "user_id", "landed_at", "known_since").select("line_id", "user_id", "score", "reputation", "known_since")
+
+
 def users_without_posts(user_lines: DataFrame, post_lines: DataFrame) -> DataFrame:
     """(user_id, reputation) for user keys with no kept post line."""
     has_posts = S.posts(post_lines).select("user_id").distinct()
@@ -190,7 +215,8 @@ def merge_user_dumps(spark: SparkSession, user_lines: DataFrame, store: str) ->
 
     A merge writes a new version of the table and publishes it once complete, so
     a stopped merge leaves the table as it was. A dump that brings nothing newer
-    writes no version: merging it again changes nothing. Files without a date in
+    and no larger reputation writes no version: merging it again changes nothing,
+    and its files may come one by one in any order. Files without a date in
     their name belong to no dump. Malformed lines of each run are kept under
     ``store/rejects``.
     """
@@ -198,16 +224,22 @@ def merge_user_dumps(spark: SparkSession, user_lines: DataFrame, store: str) ->
     rows = materialize(S.users_parsed(user_lines).select("user_id", "reputation", "dump_date"), "user-rows")
     for dump in rows.select("dump_date").where("dump_date is not null").distinct().orderBy("dump_date").collect():
         listed = rows.where(F.col("dump_date") == F.lit(dump["dump_date"]))
-        current = current_summary(spark, store)
-        if current is None:
-            current = spark.createDataFrame([], "user_id string, reputation bigint, dump_date date, dumps bigint")
-        kept = current.where(F.col("dump_date") >= F.lit(dump["dump_date"]))
-        if listed.join(kept, "user_id", "left_anti").isEmpty():
+        current = _user_table(spark, store)
+        newer = F.col("now.dump_date") > F.col("new.dump_date")
+        same = (F.col("now.dump_date") == F.col("new.dump_date")) & (F.col("now.reputation") >= F.col("new.reputation"))
+        known = (F.col("now.user_id") == F.col("new.user_id")) & (newer | same)
+        if listed.alias("new").join(current.alias("now"), known, "left_anti").isEmpty():
             continue
         folder = new_version_folder(store)
         upsert_user_dump(current, listed).write.parquet(f"{folder}/summary")
         publish(spark, store, folder)
-    return current_summary(spark, store)
+    return _user_table(spark, store)
+
+
+def _user_table(spark: SparkSession, store: str) -> DataFrame:
+    """The user table of a store, without rows while no dump is merged."""
+    current = current_summary(spark, store)
+    return spark.createDataFrame([], "user_id string, reputation bigint, dump_date date, dumps bigint") if current is None else current
 
 
 def user_reputation_history(user_lines: DataFrame) -> DataFrame:
@@ -302,6 +334,17 @@ def user_table_upsert_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_user_dumps(spark, _users(spark, data_dir), store).withColumnRenamed("dumps", "changes")
 
 
+def mixed_score_file_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixed join's score file, written to a new folder under the checkpoint folder and read back."""
+    path = fresh_folder(spark, "scores")
+    write_score_file(reputation_score_mixed_at(spark, data_dir), path)
+    return read_score_file(spark, path)
+
+
+def post_scores_with_reputation_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return post_scores_with_reputation(read_table(spark, data_dir, "user_lines"), read_table(spark, data_dir, "post_lines"))
+
+
 def users_without_posts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_without_posts(_users(spark, data_dir), _posts(spark, data_dir))
 
@@ -438,6 +481,18 @@ SELECT user_id, coalesce(max(value) FILTER (WHERE source = 'user'), 0) AS reputa
 FROM ({MIXED_RECORDS_SQL}) GROUP BY user_id
 """
 
+MIXED_SCORE_FILE_SQL = f"""
+SELECT row_number() OVER (ORDER BY user_id) AS position, user_id, reputation, mean_score AS score FROM ({REPUTATION_SCORE_MIXED_SQL})
+"""
+
+POST_SCORES_WITH_REPUTATION_SQL = f"""
+WITH u AS (SELECT user_id, landed_at, max(reputation) AS reputation
+           FROM ({KEPT_USERS_SQL}) JOIN user_lines USING (file_name, line_no) GROUP BY 1, 2),
+     p AS (SELECT line_id, user_id, score, landed_at FROM ({KEPT_POSTS_SQL}) JOIN post_lines USING (file_name, line_no))
+SELECT line_id, p.user_id, score, arg_max(reputation, u.landed_at) AS reputation, max(u.landed_at) AS known_since
+FROM p LEFT JOIN u ON u.user_id = p.user_id AND u.landed_at <= p.landed_at GROUP BY ALL
+"""
+
 MIXED_LINE_REJECTS_SQL = f"""
 SELECT * FROM (
   SELECT source_table, line_id, file_name, line_no, line,

@@ -23,6 +23,9 @@ QUANTILE_ACCURACY = 10_000
 # Values further than this many standard deviations from their period mean are outliers.
 OUTLIER_SDS = 3.0
 
+# Gaps of up to this many days are filled in the daily series.
+LONGEST_FILLED_GAP = 7
+
 # Sampling fraction and default seed of the sampled mean.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -158,6 +161,25 @@ def station_month_normals(lines: DataFrame) -> DataFrame:
                           F.when(F.col("other_years") > 0, F.col("total") / F.col("other_years")).alias("normal_value"))
 
 
+def station_daily_series(lines: DataFrame, longest_gap: int = LONGEST_FILLED_GAP) -> DataFrame:
+    """(station, day, value, filled): one value per station and day, gaps of up to ``longest_gap`` days filled.
+
+    A day's value is the mean of its distinct readings. A missing day gets its
+    value on the straight line between the days around the gap.
+    """
+    real = M.dated_measurements(lines).filter(F.col("value") != M.MISSING_VALUE)
+    readings = real.select(M.station_of("file_name").alias("station"), "day", "value").distinct()
+    daily = readings.groupBy("station", "day").agg(F.avg("value").alias("value"))
+    # At most one row per calendar day and station.
+    following = Window.partitionBy("station").orderBy("day")
+    beside = daily.select("*", F.lead("day").over(following).alias("next_day"), F.lead("value").over(following).alias("next_value"))
+    step = F.date_diff("next_day", "day")
+    days_on = F.when(step.between(2, longest_gap + 1), F.sequence(F.lit(0), step - 1)).otherwise(F.array(F.lit(0)))
+    on_line = F.when(F.col("i") > 0, F.col("value") + (F.col("next_value") - F.col("value")) * F.col("i") / step).otherwise(F.col("value"))
+    return beside.select("*", F.explode(days_on).alias("i")).select(
+        "station", F.date_add("day", F.col("i")).alias("day"), F.round(on_line, 9).alias("value"), (F.col("i") > 0).alias("filled"))
+
+
 def duplicate_readings(lines: DataFrame) -> DataFrame:
     """(file_name, line, copies, first_line_no) for non-blank lines repeated within a file."""
     return (
@@ -240,6 +262,11 @@ def station_month_normals_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_month_normals(_lines(spark, data_dir, "file_name", "line"))
 
 
+def station_daily_series_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series as stored: written to a new folder under the checkpoint folder and read back."""
+    return materialize(station_daily_series(_lines(spark, data_dir, "file_name", "line")), "daily-series")
+
+
 def duplicate_readings_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_readings(_lines(spark, data_dir, "file_name", "line_no", "line"))
 
@@ -319,6 +346,15 @@ FROM m a LEFT JOIN m b ON a.station = b.station AND substr(a.period, 1, 2) = sub
 GROUP BY 1, 2
 """
 
+STATION_DAILY_SERIES_SQL = f"""
+WITH d AS (SELECT station, day, avg(DISTINCT value) AS value FROM ({DATED_READINGS_SQL}) WHERE value <> -999.9 GROUP BY 1, 2),
+     n AS (SELECT *, lead(day) OVER w AS next_day, lead(value) OVER w AS next_value FROM d WINDOW w AS (PARTITION BY station ORDER BY day)),
+     f AS (SELECT *, unnest(range(1, CASE WHEN next_day - day BETWEEN 2 AND 8 THEN next_day - day ELSE 1 END)) AS i FROM n)
+SELECT station, day, round(value, 9) AS value, false AS filled FROM d
+UNION ALL
+SELECT station, CAST(day + CAST(i AS INTEGER) AS DATE), round(value + (next_value - value) * i / (next_day - day), 9), true FROM f
+"""
+
 DUPLICATE_READINGS_SQL = """
 SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no
 FROM measure_lines WHERE regexp_matches(line, '[^ ]') GROUP BY file_name, line HAVING count(*) >= 2

@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 
 from linewise.functions.tokens import TOKEN_PATTERN, normalized_tokens, token_count, tokens
 from linewise.operators.aggregates import count_by_key, merge_counts
+from linewise.operators.columns import with_computed_once
 from linewise.operators.ordering import global_rank, top_k, top_k_per_group
 from linewise.session import fresh_folder
 from linewise.sources.tables import read_table
 
 TOP_K = 20
 
+# Days that the weekly list looks back on, its own day included.
+WEEK_DAYS = 7
+
+# Pairs of neighbouring words are reported from this count and this many times the expected count.
+MIN_PAIR_COUNT = 5
+MIN_PAIR_LIFT = 3
+
+# Words reported per document by the keyword list.
+KEYWORDS = 10
+
 # Ranks reported by the vocabulary concentration report.
 SKEW_RANKS = (1, 10, 100, 1000)
 
@@ -86,6 +97,58 @@ def top_words_daily(lines: DataFrame, k: int = TOP_K) -> DataFrame:
         "day", F.col("rank").cast("int"), "word", "cnt")
 
 
+def top_words_last_week(lines: DataFrame, k: int = TOP_K, days: int = WEEK_DAYS) -> DataFrame:
+    """(day, rank, word, cnt): for each UTC landing day, the k most frequent normalized words of the last ``days`` days.
+
+    Words are counted once per day. A day's counts then enter the landing days
+    that look back on it, so the text is read once however long the time is.
+    """
+    dated = lines.select(utc_day("landed_at").alias("day"), "line")
+    landing_days = dated.agg(F.collect_set("day")).scalar()
+    counts = count_by_key(normalized_words(dated, ("day",)), ["day", "word"])
+    looking_back = F.filter("landing_days", lambda d: d.between(F.col("day"), F.date_add("day", days - 1)))
+    ahead = counts.select("*", landing_days.alias("landing_days")).select(F.explode(looking_back).alias("day"), "word", "cnt")
+    sums = merge_counts(ahead, ["day", "word"])
+    return top_k_per_group(sums, ["day"], _by_count(), k).select("day", F.col("rank").cast("int"), "word", "cnt")
+
+
+def word_pairs(lines: DataFrame, min_count: int = MIN_PAIR_COUNT, min_lift: int = MIN_PAIR_LIFT) -> DataFrame:
+    """(first_word, second_word, cnt, first_cnt, second_cnt, lift): neighbours that occur together more than by chance.
+
+    ``lift`` compares the pair's count with the one expected of independent
+    words. Every word is counted with the one after it, the last of a line with
+    none, so one table gives the counts of pairs and of words. Rare pairs go
+    before any join.
+    """
+    in_line = with_computed_once(lines.select("line"), words=normalized_tokens("line"))
+    followed = in_line.select(F.posexplode("words").alias("i", "first_word"), "words").select(
+        "first_word", F.get("words", F.col("i") + 1).alias("second_word"))
+    counts = count_by_key(followed, ["first_word", "second_word"])
+    words = counts.groupBy("first_word").agg(F.sum("cnt").alias("first_cnt"))
+    total = words.agg(F.sum("first_cnt")).scalar()
+    often = counts.where(F.col("second_word").isNotNull() & (F.col("cnt") >= min_count))
+    known = often.join(words, "first_word").join(
+        words.select(F.col("first_word").alias("second_word"), F.col("first_cnt").alias("second_cnt")), "second_word")
+    together, apart = F.col("cnt").cast("decimal(38,0)") * total, F.col("first_cnt").cast("decimal(38,0)") * F.col("second_cnt")
+    return known.where(together >= min_lift * apart).select(
+        "first_word", "second_word", "cnt", "first_cnt", "second_cnt", (together.cast("double") / apart.cast("double")).alias("lift"))
+
+
+def document_keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """(file_name, rank, word, cnt, score): the k words that best tell a document from the others.
+
+    The score is a word's count in the document times the logarithm of all
+    documents over those that hold the word.
+    """
+    counts = count_by_key(normalized_words(lines, ("file_name",)), ["file_name", "word"])
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    documents = lines.agg(F.count_distinct("file_name")).scalar()
+    scored = counts.join(spread, "word").select("file_name", "word", "cnt", (F.col("cnt") * F.ln(documents / F.col("files"))).alias("score"))
+    order = [F.round("score", 6).desc(), F.col("word").asc()]
+    return top_k_per_group(scored.where(F.col("score") > 0), ["file_name"], order, k).select(
+        "file_name", F.col("rank").cast("int"), "word", "cnt", "score")
+
+
 def word_frequency_ranked(lines: DataFrame) -> DataFrame:
     """(rank, word, cnt): the whole vocabulary by count, ranks 1..n with no ties, in rank order."""
     ranked = global_rank(word_count(lines), _by_count(), "rank")
@@ -238,6 +301,18 @@ def top_words_daily_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_words_daily(_text(spark, data_dir, "landed_at", "line"))
 
 
+def top_words_last_week_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_words_last_week(_text(spark, data_dir, "landed_at", "line"))
+
+
+def word_pairs_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_pairs(_text(spark, data_dir, "line"))
+
+
+def document_keywords_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_keywords(_text(spark, data_dir, "file_name", "line"))
+
+
 def word_frequency_ranked_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_frequency_ranked(_text(spark, data_dir, "line"))
 
@@ -308,6 +383,32 @@ TOP_WORDS_DAILY_SQL = (
     "WHERE rank <= 20"
 )
 
+TOP_WORDS_LAST_WEEK_SQL = f"""
+WITH c AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, word FROM ({NORMALIZED_TOKENS_SQL})),
+     d AS (SELECT DISTINCT CAST(timezone('UTC', landed_at) AS DATE) AS day FROM text_lines),
+     n AS (SELECT d.day, word, count(*) AS cnt FROM d JOIN c ON c.day BETWEEN d.day - 6 AND d.day GROUP BY 1, 2)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, cnt
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, word) AS rank FROM n) WHERE rank <= 20
+"""
+
+WORD_PAIRS_SQL = r"""
+WITH l AS (SELECT list_transform(regexp_extract_all(lower(line), '[^ \t\n\r\f_|$#<>,]+'),
+                                 lambda t: regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS w FROM text_lines),
+     words AS (SELECT word, count(*) AS n FROM (SELECT unnest(w) AS word FROM l) GROUP BY word),
+     pairs AS (SELECT a, b, count(*) AS cnt FROM (SELECT unnest(w[:-2]) AS a, unnest(w[2:]) AS b FROM l WHERE len(w) > 1) GROUP BY a, b)
+SELECT a AS first_word, b AS second_word, cnt, f.n AS first_cnt, s.n AS second_cnt, cnt * (SELECT sum(n) FROM words) / (f.n * s.n) AS lift
+FROM pairs JOIN words f ON f.word = a JOIN words s ON s.word = b
+WHERE cnt >= 5 AND cnt * (SELECT sum(n) FROM words) >= 3 * f.n * s.n
+"""
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH c AS (SELECT file_name, word, count(*) AS cnt FROM ({NORMALIZED_TOKENS_SQL}) GROUP BY 1, 2),
+     f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+     s AS (SELECT *, cnt * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS score FROM c JOIN f USING (word))
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, cnt, score
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word) AS rank FROM s WHERE score > 0) WHERE rank <= 10
+"""
+
 WORD_FREQUENCY_RANKED_SQL = (
     f"SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM ({WORD_COUNT_SQL})"
 )
