@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from linewise.functions.logtime import LOG_UTC_OFFSET_SECONDS
 from linewise.functions.tokens import normalized_tokens, tokens
+from linewise.operators.joins import tagged_union
 from linewise.operators.ordering import top_k
+from linewise.plans.access_log import join_client_spans, request_spans, session_times
 from linewise.plans.forum import user_reputation
 from linewise.sources import access_log as A
 from linewise.sources import forum as S
@@ -28,6 +31,9 @@ from linewise.streaming import sinks
 TOP_K = 20
 EARLIEST_N = 10
 
+# What the quarantine tells of a log line beside the reason.
+LOG_PLACE = ("host", "file_name", "byte_offset", "received_at", "line")
+
 # Lateness accepted by the hourly traffic stream: far more than any line's delay.
 HOURLY_LATENESS = "96 hours"
 
@@ -43,15 +49,31 @@ def line_stream(spark: SparkSession, source_dir: str, schema: StructType, files_
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, work_dir: str, mode: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _run(stream: DataFrame, work_dir: str, mode: str, on_batch: Callable[[DataFrame, int], None],
+         rejects: DataFrame | None = None) -> None:
+    """Process what has landed. With ``rejects``, a second query beside the main one writes those lines to the quarantine."""
+    query = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(on_batch)
+    _finish(query, *([_table_writer(rejects, work_dir, "quarantine")] if rejects is not None else []))
+
+
+def _table_writer(stream: DataFrame, work_dir: str, name: str, **options: str) -> DataStreamWriter:
+    """A writer that appends ``stream`` to the table ``work_dir/name``, each row exactly once."""
+    checkpoint = "checkpoint" if name == "out" else f"checkpoint-{name}"
+    return stream.writeStream.format("parquet").options(
+        checkpointLocation=f"{work_dir}/{checkpoint}", path=_out(work_dir, name), **options)
+
+
+def _finish(*writers: DataStreamWriter) -> None:
+    """Start all queries together and wait until each has processed what has landed; one that fails stops the others."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _out(work_dir: str, name: str = "out") -> str:
@@ -104,19 +126,19 @@ def run_log_counts(spark: SparkSession, source_dir: str, schema: StructType, wor
     counts = parsed.groupBy().agg(
         F.count(F.lit(1)).alias("total_records"), F.count_if(F.col("valid")).alias("valid_records"))
     out = _out(work_dir)
-    _run(counts, work_dir, "complete", lambda df, bid: sinks.write_batch(df, bid, out))
-    quarantine = parsed.filter(F.col("reason") == "malformed").select(
-        "host", "file_name", "byte_offset", "received_at", "line", "reason")
-    (quarantine.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint-quarantine")
-     .option("path", _out(work_dir, "quarantine")).trigger(availableNow=True).start().awaitTermination())
+    malformed = parsed.filter(F.col("reason") == "malformed").select(*LOG_PLACE, "reason")
+    _run(counts, work_dir, "complete", lambda df, bid: sinks.write_batch(df, bid, out), malformed)
     return sinks.read_snapshot(spark, out)
 
 
 def run_log_earliest(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
                      files_per_batch: int | None = None) -> DataFrame:
-    """The ten earliest timed valid records so far; each batch merges its rows into the last ten."""
-    lines = line_stream(spark, source_dir, schema, files_per_batch)
-    recs = A.timed_records(lines).select("line", "epoch_s")
+    """The ten earliest timed valid records so far; each batch merges its rows into the last ten.
+
+    Valid records with an impossible time go to a quarantine folder.
+    """
+    parsed = A.parse_access_lines(line_stream(spark, source_dir, schema, files_per_batch))
+    recs = parsed.filter(F.col("reason") == "ok").select("line", "epoch_s")
     out = _out(work_dir)
     order = [F.col("epoch_s").asc(), F.col("line").asc()]
 
@@ -126,10 +148,35 @@ def run_log_earliest(spark: SparkSession, source_dir: str, schema: StructType, w
         best = top_k(pool, order, EARLIEST_N).select(F.col("rank").cast("int"), "line", "epoch_s")
         sinks.write_batch(best, bid, out)
 
-    _run(recs, work_dir, "append", merge)
+    _run(recs, work_dir, "append", merge, parsed.filter(F.col("reason") == "bad_time").select(*LOG_PLACE, "reason"))
     return sinks.read_snapshot(spark, out)
 
 
+def run_client_sessions(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
+                        files_per_batch: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
+    """Client sessions kept current: a late line may extend a session, open one, or join two.
+
+    Each batch reads the stored sessions of its own clients, joins them with the
+    new requests and writes all sessions of these clients again. No line is too
+    late, and other clients are not touched. Lines that are no valid record with a
+    real time go to a quarantine folder.
+    """
+    parsed = A.parse_access_lines(line_stream(spark, source_dir, schema, files_per_batch))
+    recs = parsed.filter(F.col("reason") == "ok").select("client", "epoch_s", "size")
+    out = _out(work_dir)
+    write = sinks.changelog_writer(spark, out, ["client"], compact_every, sinks.read_groups)
+
+    def merge(df: DataFrame, bid: int) -> None:
+        spans = request_spans(df)
+        if bid > 0:
+            stored = sinks.read_groups(spark, out, ["client"], upto=bid - 1)
+            spans = spans.unionByName(stored.join(df.select("client").distinct(), "client", "left_semi"))
+        write(join_client_spans(spans), bid)
+
+    _run(recs, work_dir, "append", merge, parsed.filter(F.col("reason") != "ok").select(*LOG_PLACE, "reason"))
+    return session_times(sinks.read_groups(spark, out, ["client"]))
+
+
 def _local_hour(window_start: str) -> F.Column:
     epoch0 = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     return F.timestamp_add("SECOND", F.unix_seconds(F.col(window_start)) + LOG_UTC_OFFSET_SECONDS, epoch0)
@@ -214,10 +261,8 @@ def run_log_dedup(spark: SparkSession, source_dir: str, schema: StructType, work
     lines = line_stream(spark, source_dir, schema, files_per_batch)
     first = lines.select("file_name", "byte_offset", "host", "received_at", "line").dropDuplicates(
         ["file_name", "byte_offset"])
-    out = _out(work_dir)
-    (first.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint")
-     .option("path", out).trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out)
+    _finish(_table_writer(first, work_dir, "out"))
+    return spark.read.parquet(_out(work_dir))
 
 
 def run_valid_log_sink(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
@@ -228,14 +273,9 @@ def run_valid_log_sink(spark: SparkSession, source_dir: str, schema: StructType,
     valid = parsed.filter(F.col("reason") == "ok").select(
         "file_name", "byte_offset", "response_time", "client", "cache_type", "request_time", "path", "size",
         F.to_date("local_time").alias("day"))
-    other = parsed.filter(F.col("reason") != "ok").select(
-        "host", "file_name", "byte_offset", "received_at", "line", "reason")
-    out, quarantine = _out(work_dir), _out(work_dir, "quarantine")
-    (valid.writeStream.format("parquet").partitionBy("day").option("checkpointLocation", f"{work_dir}/checkpoint")
-     .option("path", out).trigger(availableNow=True).start().awaitTermination())
-    (other.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint-quarantine")
-     .option("path", quarantine).trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out).drop("day")
+    other = parsed.filter(F.col("reason") != "ok").select(*LOG_PLACE, "reason")
+    _finish(_table_writer(valid, work_dir, "out").partitionBy("day"), _table_writer(other, work_dir, "quarantine"))
+    return spark.read.parquet(_out(work_dir)).drop("day")
 
 
 # ----------------------------------------------------------- measurements
@@ -249,10 +289,8 @@ def run_period_mean(spark: SparkSession, source_dir: str, schema: StructType, wo
     sums = parsed.filter(F.col("reason").isNull()).groupBy("period").agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("cnt"))
     out = _out(work_dir)
-    _run(sums, work_dir, "update", sinks.changelog_writer(spark, out, ["period"], compact_every))
     rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    (rejects.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint-quarantine")
-     .option("path", _out(work_dir, "quarantine")).trigger(availableNow=True).start().awaitTermination())
+    _run(sums, work_dir, "update", sinks.changelog_writer(spark, out, ["period"], compact_every), rejects)
     current = sinks.read_changelog(spark, out, ["period"])
     return current.select("period", (F.col("total") / F.col("cnt")).alias("mean_value"))
 
@@ -260,23 +298,48 @@ def run_period_mean(spark: SparkSession, source_dir: str, schema: StructType, wo
 # ------------------------------------------------------------------ forum
 
 
+def _score_sums() -> list[Column]:
+    """Sum and number of the non-negative post values of a key."""
+    nonneg = F.when((F.col("source") == "post") & (F.col("value") >= 0), F.col("value"))
+    return [F.coalesce(F.sum(nonneg), F.lit(0)).cast("long").alias("nonneg_sum"), F.count(nonneg).alias("nonneg_cnt")]
+
+
+def _mean_score() -> Column:
+    return F.when(F.col("nonneg_cnt") > 0, F.col("nonneg_sum") / F.col("nonneg_cnt")).otherwise(F.lit(0.0)).alias("mean_score")
+
+
 def run_reputation_score(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
                          user_lines: DataFrame, files_per_batch: int | None = None,
                          compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
-    """Post lines streamed against the static user dumps; per-key sums and counts in state."""
-    posts = S.posts(line_stream(spark, source_dir, schema, files_per_batch))
-    nonneg = F.col("value") >= 0
-    sums = posts.groupBy("user_id").agg(
-        F.coalesce(F.sum(F.when(nonneg, F.col("value"))), F.lit(0)).cast("long").alias("nonneg_sum"),
-        F.count_if(nonneg).alias("nonneg_cnt"),
-        F.count(F.lit(1)).alias("posts"),
-    )
+    """Post lines streamed against the static user dumps; per-key sums and counts in state.
+
+    Post lines that are skipped or malformed go to a quarantine folder.
+    """
+    posts = S.parse_post_lines(line_stream(spark, source_dir, schema, files_per_batch)).withColumn("source", F.lit("post"))
+    sums = posts.filter(F.col("reason").isNull()).groupBy("user_id").agg(*_score_sums())
     out = _out(work_dir)
-    _run(sums, work_dir, "update", sinks.changelog_writer(spark, out, ["user_id"], compact_every))
+    rejects = posts.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    _run(sums, work_dir, "update", sinks.changelog_writer(spark, out, ["user_id"], compact_every), rejects)
     current = sinks.read_changelog(spark, out, ["user_id"])
     joined = user_reputation(user_lines).join(current, "user_id", "full_outer")
-    return joined.select(
-        "user_id",
-        F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"),
-        F.when(F.col("nonneg_cnt") > 0, F.col("nonneg_sum") / F.col("nonneg_cnt")).otherwise(F.lit(0.0)).alias("mean_score"),
-    )
+    return joined.select("user_id", F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"), _mean_score())
+
+
+def run_users_and_posts(spark: SparkSession, user_dir: str, post_dir: str, schema: StructType, work_dir: str,
+                        files_per_batch: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
+    """Reputation and mean score while user dumps and post files both keep arriving.
+
+    The state keeps one row per key with what both sides have brought so far, so
+    a line on either side updates its user at once, whichever came first, and no
+    line waits for a partner. Skipped and malformed lines of both kinds go to a
+    quarantine folder.
+    """
+    users, posts = (line_stream(spark, folder, schema, files_per_batch) for folder in (user_dir, post_dir))
+    lines = tagged_union(user=S.parse_user_lines(users), post=S.parse_post_lines(posts))
+    reputation = F.max(F.when(F.col("source") == "user", F.col("value"))).alias("reputation")
+    state = lines.filter(F.col("reason").isNull()).groupBy("user_id").agg(reputation, *_score_sums())
+    out = _out(work_dir)
+    rejects = lines.filter(F.col("reason").isNotNull()).select("source", "file_name", "line_no", "line", "reason")
+    _run(state, work_dir, "update", sinks.changelog_writer(spark, out, ["user_id"], compact_every), rejects)
+    current = sinks.read_changelog(spark, out, ["user_id"])
+    return current.select("user_id", F.coalesce(F.col("reputation"), F.lit(0)).cast("long").alias("reputation"), _mean_score())

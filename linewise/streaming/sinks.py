@@ -2,8 +2,8 @@
 
 Three layouts are used, all keyed by the micro-batch id:
 
-* changelog: each batch writes the rows whose value changed (update mode);
-  the current table is, per key, the row of the latest batch.
+* changelog: each batch writes the keys whose value changed (update mode);
+  the current table is, per key, what the latest batch wrote.
 * snapshot: each batch writes the whole (small) published table; the current
   table is the latest batch's.
 * increments: each batch writes mergeable partial rows; the current table is
@@ -50,38 +50,52 @@ def _latest_base(spark: SparkSession, path: str, before: int | None = None) -> i
     return row[0] if row else None
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """Current table of a changelog: per key, the row written by the latest batch.
+def _live_rows(spark: SparkSession, path: str, upto: int | None) -> DataFrame:
+    """Rows of the latest compacted base and of the batch folders after it, up to batch ``upto``.
 
-    Reads the latest compacted base and only the batch folders after it (the
-    batch id is a partition column, so older folders are pruned). ``upto``
-    limits the view to batches up to that id.
+    The batch id is a partition column, so older folders are pruned.
     """
     rows = read_batches(spark, path)
     if upto is not None:
         rows = rows.filter(F.col(BATCH_COL) <= upto)
     base_at = _latest_base(spark, path, None if upto is None else upto + 1)
-    if base_at is not None:
-        base = spark.read.parquet(f"{_base_root(path)}/upto={base_at}")
-        rows = rows.filter(F.col(BATCH_COL) > base_at).unionByName(base.select(*rows.columns))
+    if base_at is None:
+        return rows
+    base = spark.read.parquet(f"{_base_root(path)}/upto={base_at}")
+    return rows.filter(F.col(BATCH_COL) > base_at).unionByName(base.select(*rows.columns))
+
+
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Current table of a changelog with one row per key: the row written by the latest batch.
+
+    ``upto`` limits the view to batches up to that id.
+    """
+    rows = _live_rows(spark, path, upto)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL))
     return rows.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+def read_groups(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Current table of a changelog with any number of rows per key: all rows of the key's latest batch."""
+    rows = _live_rows(spark, path, upto)
+    latest = rows.groupBy(*keys).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.join(latest, [*keys, BATCH_COL], "left_semi").drop(BATCH_COL)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int, read=read_changelog) -> None:
     """Write the current table as of batch ``upto`` as a base, so readers skip older batches."""
-    current = read_changelog(spark, path, keys, upto=upto).withColumn(BATCH_COL, F.lit(upto))
+    current = read(spark, path, keys, upto=upto).withColumn(BATCH_COL, F.lit(upto))
     current.write.mode("overwrite").parquet(f"{_base_root(path)}/upto={upto}")
 
 
-def changelog_writer(spark: SparkSession, path: str, keys: Sequence[str], every: int = COMPACT_EVERY):
+def changelog_writer(spark: SparkSession, path: str, keys: Sequence[str], every: int = COMPACT_EVERY, read=read_changelog):
     """foreachBatch function: write the batch's changed rows, compacting every ``every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, path)
         if batch_id > 0 and batch_id % every == 0:
-            compact_changelog(spark, path, keys, batch_id)
+            compact_changelog(spark, path, keys, batch_id, read)
 
     return write
 
