@@ -21,33 +21,40 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators.incremental import new_version_folder, publish
 from linewise.operators.ordering import sort_by_time
 from linewise.plans import access_log as A
 from linewise.plans import forum as FO
 from linewise.plans import measurements as M
 from linewise.plans import text as T
+from linewise.plans.log_store import load_received_days
 from linewise.sources import access_log as AS
 from linewise.sources import forum as S
 from linewise.sources import measurements as MS
 from linewise.sources.sinks import write_kv, write_kv_map, write_table
-from linewise.sources.tables import read_lines
+from linewise.sources.tables import read_lines, read_numbered_lines
 
 # Partitions the access log is spread over at least, so no single task reads it all.
 LOG_MIN_PARTITIONS = 3
 
 
-# Where a line comes from; Parquet line tables have some of these columns, plain text only the file.
-PLACE = {"host": "string", "file_name": "string", "line_no": "int", "byte_offset": "bigint", "received_at": "timestamp"}
+# Where a line comes from; Parquet line tables have some of these columns, plain text only the file and the line number.
+PLACE = {"host": "string", "file_name": "string", "line_id": "bigint", "line_no": "bigint", "byte_offset": "bigint", "received_at": "timestamp"}
 
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _lines(spark: SparkSession, paths: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Raw lines with the place they came from, NULL where that is unknown."""
+def _lines(spark: SparkSession, paths: Sequence[str], min_partitions: int | None = None, numbered: bool = False) -> DataFrame:
+    """Raw lines with the place they came from, NULL where that is unknown.
+
+    Lines of text files are only ``numbered`` where the job names them, since their number takes one more pass.
+    """
     tables, texts = [p for p in paths if _is_table(p)], [p for p in paths if not _is_table(p)]
-    frames = [spark.read.parquet(p) for p in tables] + ([read_lines(spark, texts, min_partitions)] if texts else [])
+    frames = [spark.read.parquet(p) for p in tables]
+    if texts:
+        frames.append(read_numbered_lines(spark, texts) if numbered else read_lines(spark, texts, min_partitions))
     placed = [
         df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in PLACE.items()], "line")
         for df in frames
@@ -68,18 +75,21 @@ def word_frequency_ranked_job(spark, inputs, out):
     write_kv(counts, out, "word", ["cnt"], order=["rarity", "word"])
 
 
-def period_mean_job(spark, inputs, out, strict=False, quarantine=None):
-    lines = _lines(spark, inputs)
+def _quarantine(spark, rejects, inputs, quarantine):
+    """Write what ``rejects`` finds in the inputs, with line numbers, to the folder ``quarantine`` if one is given."""
     if quarantine:
-        write_table(MS.measurement_rejects(lines), quarantine)
+        write_table(rejects(_lines(spark, inputs, numbered=True)), quarantine)
+
+
+def period_mean_job(spark, inputs, out, strict=False, quarantine=None):
+    _quarantine(spark, MS.measurement_rejects, inputs, quarantine)
+    lines = _lines(spark, inputs, numbered=strict)
     write_kv(M.period_mean(lines, "fail" if strict else "drop"), out, "period", ["mean_value"])
 
 
 def period_mean_merged_job(spark, inputs, out, summaries, plain=False, quarantine=None):
-    lines = _lines(spark, inputs)
-    if quarantine:
-        write_table(MS.measurement_rejects(lines), quarantine)
-    write_table(M.period_summaries(lines), summaries)
+    _quarantine(spark, MS.measurement_rejects, inputs, quarantine)
+    write_table(M.period_summaries(_lines(spark, inputs)), summaries)
     merged = M.merge_period_summaries(spark.read.parquet(summaries))
     if plain:
         write_kv(merged, out, "period", ["mean_value"])
@@ -89,25 +99,20 @@ def period_mean_merged_job(spark, inputs, out, summaries, plain=False, quarantin
 
 def _forum_quarantine(spark, users, posts, quarantine):
     if quarantine:
-        write_table(S.forum_line_rejects(_lines(spark, [users]), _lines(spark, [posts])), quarantine)
+        write_table(S.forum_line_rejects(*[_lines(spark, [path], numbered=True) for path in (users, posts)]), quarantine)
 
 
 def reputation_score_job(spark, users, posts, out, strict=False, quarantine=None):
     _forum_quarantine(spark, users, posts, quarantine)
     joined = FO.reputation_score(_lines(spark, [users]), _lines(spark, [posts]), "fail" if strict else "drop")
-    write_kv_map(joined, out, "user_id", [("reputation", "reputation"), ("score", "mean_score")],
-                 single_file=True, order=["user_id"])
+    FO.write_score_file(joined, out)
 
 
 def reputation_score_mixed_job(spark, inputs, out, strict=False, quarantine=None, named=False):
-    lines = _lines(spark, inputs)
-    if quarantine:
-        rejects = S.parse_mixed_lines(lines).filter(F.col("reason").isNotNull())
-        write_table(rejects.select("file_name", "line_no", "line", "reason"), quarantine)
-    joined = FO.reputation_score_from_mixed(lines, "fail" if strict else "drop")
+    _quarantine(spark, lambda lines: S.mixed_line_rejects(mixed=lines).drop("source_table"), inputs, quarantine)
+    joined = FO.reputation_score_from_mixed(_lines(spark, inputs), "fail" if strict else "drop")
     if named:
-        write_kv_map(joined, out, "user_id", [("reputation", "reputation"), ("score", "mean_score")],
-                     single_file=True, order=["user_id"])
+        FO.write_score_file(joined, out)
     else:
         write_kv(joined, out, "user_id", ["reputation", "mean_score"], single_file=True, order=["user_id"])
 
@@ -145,9 +150,27 @@ def valid_log_sorted_job(spark, log, out):
     sort_by_time(timed).select("line").write.mode("errorifexists").text(out)
 
 
-def access_log_parsed_job(spark, log, out):
-    lines = _lines(spark, [log], LOG_MIN_PARTITIONS)
-    write_table(AS.access_log_parsed(lines, with_day=True), out, partition_by=["day"])
+def mixed_line_rejects_job(spark, users, posts, out):
+    """Every user or post line that the mixed reader leaves out, with the table it is from."""
+    write_table(S.mixed_line_rejects(user_lines=_lines(spark, [users], numbered=True), post_lines=_lines(spark, [posts], numbered=True)), out)
+
+
+def access_log_parsed_job(spark, log, store):
+    """Write the typed table as the new current version of ``store``; ``incremental.current_summary`` reads it.
+
+    A rerun replaces what readers see. Earlier versions stay in the store.
+    """
+    folder = new_version_folder(store)
+    typed = AS.access_log_parsed(_lines(spark, [log], LOG_MIN_PARTITIONS), with_day=True)
+    write_table(typed, f"{folder}/summary", partition_by=["day"])
+    publish(spark, store, folder)
+
+
+def access_log_daily_load_job(spark, log, store):
+    """Load a Parquet line table of the log into ``store``, one run per receipt day."""
+    if not _is_table(log):
+        raise ValueError("access_log_daily_load needs a Parquet line table: plain text has no offsets and receipt times")
+    load_received_days(spark, _lines(spark, [log]), store)
 
 
 def log_quarantine_job(spark, log, valid_out, quarantine_out):
@@ -164,7 +187,12 @@ def log_dedup_job(spark, inputs, out):
 
 def merge_user_dumps_job(spark, inputs, store):
     """Merge dumps into the user table stored in ``store``, which may exist."""
-    FO.merge_user_dumps(spark, _lines(spark, inputs), store)
+    FO.merge_user_dumps(spark, _lines(spark, inputs, numbered=True), store)
+
+
+def line_files_load_job(spark, inputs, out):
+    """Write the lines of text files as a table that names each line's file and number."""
+    write_table(read_numbered_lines(spark, inputs), out)
 
 
 # Jobs that write a typed or partial table of the lines they read.
@@ -174,19 +202,33 @@ TABLES = {
     "measurements_parsed": MS.measurements_parsed,
     "post_score_summaries": FO.post_score_summaries,
     "user_reputation_history": FO.user_reputation_history,
+    "station_daily_series": M.station_daily_series,
+}
+
+# What the quarantine of these jobs holds.
+TABLE_REJECTS = {
+    "users_parsed": S.user_line_rejects,
+    "posts_parsed": S.post_line_rejects,
+    "measurements_parsed": MS.measurement_rejects,
+    "post_score_summaries": S.post_line_rejects,
+    "user_reputation_history": S.user_line_rejects,
+    "station_daily_series": MS.measurement_rejects,
 }
 
 
-def table_job(spark, name, inputs, out):
-    write_table(TABLES[name](_lines(spark, inputs)), out)
+def table_job(spark, name, inputs, out, quarantine=None):
+    _quarantine(spark, TABLE_REJECTS[name], inputs, quarantine)
+    write_table(TABLES[name](_lines(spark, inputs, numbered=True)), out)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linewise.jobs", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("word_count", "top_words", "word_frequency_ranked", "log_dedup", "merge_user_dumps", *TABLES):
+    for name in ("word_count", "top_words", "word_frequency_ranked", "log_dedup", "merge_user_dumps", "line_files_load", *TABLES):
         p = sub.add_parser(name)
         p.add_argument("paths", nargs="+", help="input paths, then the output folder")
+        if name in TABLES:
+            p.add_argument("--quarantine")
     p = sub.add_parser("period_mean")
     p.add_argument("paths", nargs="+")
     p.add_argument("--strict", action="store_true")
@@ -215,7 +257,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     p = sub.add_parser("log_earliest")
     p.add_argument("log")
     p.add_argument("--quarantine")
-    for name in ("valid_log_sorted", "access_log_parsed"):
+    p = sub.add_parser("mixed_line_rejects")
+    p.add_argument("users")
+    p.add_argument("posts")
+    p.add_argument("out")
+    for name in ("valid_log_sorted", "access_log_parsed", "access_log_daily_load"):
         p = sub.add_parser(name)
         p.add_argument("log")
         p.add_argument("out")
@@ -228,11 +274,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
     job = args.job
     path_jobs = {"word_count": word_count_job, "top_words": top_words_job, "word_frequency_ranked": word_frequency_ranked_job,
-                 "log_dedup": log_dedup_job, "merge_user_dumps": merge_user_dumps_job}
+                 "log_dedup": log_dedup_job, "merge_user_dumps": merge_user_dumps_job, "line_files_load": line_files_load_job}
     if job in path_jobs:
         path_jobs[job](spark, args.paths[:-1], args.paths[-1])
     elif job in TABLES:
-        table_job(spark, job, args.paths[:-1], args.paths[-1])
+        table_job(spark, job, args.paths[:-1], args.paths[-1], args.quarantine)
     elif job == "period_mean":
         period_mean_job(spark, args.paths[:-1], args.paths[-1], args.strict, args.quarantine)
     elif job == "period_mean_merged":
@@ -251,6 +297,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         valid_log_sorted_job(spark, args.log, args.out)
     elif job == "access_log_parsed":
         access_log_parsed_job(spark, args.log, args.out)
+    elif job == "access_log_daily_load":
+        access_log_daily_load_job(spark, args.log, args.out)
+    elif job == "mixed_line_rejects":
+        mixed_line_rejects_job(spark, args.users, args.posts, args.out)
     elif job == "log_quarantine":
         log_quarantine_job(spark, args.log, args.valid_out, args.quarantine_out)
     return 0

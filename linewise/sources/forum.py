@@ -169,10 +169,12 @@ def user_line_rejects(user_lines: DataFrame) -> DataFrame:
     return parse_user_lines(user_lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def post_line_rejects(post_lines: DataFrame) -> DataFrame:
+    """Post lines that are skipped or malformed: file_name, line_no, line, reason."""
+    return parse_post_lines(post_lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def forum_line_rejects(user_lines: DataFrame, post_lines: DataFrame) -> DataFrame:
     """Quarantine of skipped and malformed lines: kind, file_name, line_no, line, reason."""
-    u = parse_user_lines(user_lines).filter(F.col("reason").isNotNull()).select(
-        F.lit("user").alias("kind"), "file_name", "line_no", "line", "reason")
-    p = parse_post_lines(post_lines).filter(F.col("reason").isNotNull()).select(
-        F.lit("post").alias("kind"), "file_name", "line_no", "line", "reason")
-    return u.unionByName(p)
+    rejects = tagged_union("kind", user=user_line_rejects(user_lines), post=post_line_rejects(post_lines))
+    return rejects.select("kind", "file_name", "line_no", "line", "reason")

@@ -126,8 +126,9 @@ def test_tables_are_written_with_the_places_of_their_lines(spark, data_root, tmp
 
 def test_access_log_tables_keep_host_and_offset(spark, data_root, tmp_path):
     log = str(data_root / "odd" / "access_lines.parquet")
-    jobs.access_log_parsed_job(spark, log, str(tmp_path / "typed"))
-    assert spark.read.parquet(str(tmp_path / "typed")).count() == spark.read.parquet(log).count()
+    for _ in range(2):  # a rerun replaces the table
+        jobs.access_log_parsed_job(spark, log, str(tmp_path / "typed"))
+        assert current_summary(spark, str(tmp_path / "typed")).count() == spark.read.parquet(log).count()
     jobs.log_quarantine_job(spark, log, str(tmp_path / "valid"), str(tmp_path / "rejects"))
     valid, rejects = (spark.read.parquet(str(tmp_path / name)) for name in ("valid", "rejects"))
     assert valid.count() + rejects.count() == spark.read.parquet(log).count()
@@ -154,3 +155,30 @@ def test_small_logs_keep_their_file_name(spark, tmp_path):
     log = write_text(tmp_path / "access.log", LOG + ["0.300 u9 HIT [02/Dec/2018:00:00:02 +0700] /i -"])
     jobs.log_counts_job(spark, log, quarantine=str(tmp_path / "rejects"))
     assert [r["file_name"].endswith("access.log") for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [True]
+
+
+def test_text_quarantines_name_the_line(spark, tmp_path):
+    readings = write_text(tmp_path / "a.csv", ["date,min,max", *READINGS, "", "01012000,NA"])
+    jobs.period_mean_job(spark, [readings], str(tmp_path / "mean"), quarantine=str(tmp_path / "rejects"))
+    assert [r["line_no"] for r in spark.read.parquet(str(tmp_path / "rejects")).orderBy("line_no").collect()][::2] == [1, len(READINGS) + 3]
+    with pytest.raises(Exception, match=r"a\.csv:1 \(bad_value\)"):
+        jobs.period_mean_job(spark, [readings], str(tmp_path / "strict"), strict=True)
+    users = write_text(tmp_path / "users.tsv", USERS)
+    jobs.table_job(spark, "user_reputation_history", [users], str(tmp_path / "history"), str(tmp_path / "skipped"))
+    assert spark.read.parquet(str(tmp_path / "skipped")).where("line_no is null").isEmpty()
+
+
+def test_mixed_rejects_name_table_and_line(spark, data_root, tmp_path):
+    tables = [str(data_root / "odd" / f"{name}.parquet") for name in ("user_lines", "post_lines")]
+    jobs.mixed_line_rejects_job(spark, *tables, str(tmp_path / "out"))
+    assert_same_rows(spark_frame(spark.read.parquet(str(tmp_path / "out"))), spark_frame(FO.mixed_line_rejects_at(spark, str(data_root / "odd"))))
+
+
+def test_files_of_one_dump_merge_in_any_order(spark, tmp_path):
+    old = tmp_path / "users-2020-01-01.000.tsv"
+    parts = [write_text(old, ["1\t5\t0", "2\t7\t0"]), write_text(tmp_path / "users-2020-01-01.001.tsv", ["1\t900\t0"])]
+    for order in (parts, parts[::-1]):
+        store = str(tmp_path / f"store-{order[0][-5]}")
+        for part in [*order, *order]:
+            jobs.merge_user_dumps_job(spark, [part], store)
+        assert {r["user_id"]: (r["reputation"], r["dumps"]) for r in current_summary(spark, store).collect()} == {"1": (900, 1), "2": (7, 1)}

@@ -1,5 +1,8 @@
 """Field, aggregate, join and ordering steps on small tables."""
 
+import random
+import statistics
+
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import field, parse_decimal, parse_integer, split_keep_empty, split_skip_empty, unquote
@@ -7,7 +10,9 @@ from linewise.functions.logtime import with_request_time
 from linewise.functions.metrics import format_values, pack_metrics, unpack_metric
 from linewise.operators import aggregates as AG
 from linewise.operators import ordering as O
-from linewise.operators.joins import join_per_key, tagged_union
+from linewise.operators.joins import as_of_join, join_per_key, tagged_union
+from linewise.operators.ordering import exact_medians
+from linewise.sources.tables import read_numbered_lines
 
 
 def test_fields_by_position_with_and_without_empty_ones(spark):
@@ -79,3 +84,48 @@ def test_joins_on_few_keys_are_dealt_by_more_than_the_key(spark):
         assert joined.groupBy("k", "v").count().orderBy("k").collect() == [("0", 10, 500), ("1", 11, 500)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_medians_across_partitions(spark):
+    r = random.Random(2)
+    values = {"one": [5.0], "even": [1.0, 2.0], "same": [3.0] * 50, "many": [r.random() for _ in range(4001)], "ties": [float(r.randint(0, 9)) for _ in range(3000)]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs] + [("one", None), ("none", None)], "k string, v double")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["k"]: (r["rows"], r["median"]) for r in exact_medians(df, "k", "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert got == {k: (len(vs), statistics.median(vs)) for k, vs in values.items()}
+
+
+def test_as_of_join_equals_a_scan_of_the_history(spark):
+    r = random.Random(3)
+    history = {(r.choice("ab"), r.randint(0, 20)): r.randint(0, 99) for _ in range(25)}
+    rows = [(i, r.choice("abc"), r.randint(-2, 25)) for i in range(200)] + [(900, None, 3)]
+    got = as_of_join(
+        spark.createDataFrame(rows, "i int, k string, t int"),
+        spark.createDataFrame([(k, s, v) for (k, s), v in history.items()], "k string, s int, v int"), "k", "t", "s").collect()
+    want = {i: max(((s, v) for (key, s), v in history.items() if key == k and s <= t), default=(None, None)) for i, k, t in rows}
+    assert {r["i"]: (r["s"], r["v"]) for r in got} == want and len(got) == len(rows)
+
+
+def test_numbered_lines_do_not_depend_on_the_splits(spark, tmp_path):
+    # Made-up text with every kind of line end.
+    r = random.Random(4)
+    parts = [r.choice(["a", "bb", "", " ", "\t\x0b", "\u00e9\u2028"]) + r.choice(["\n", "\r", "\r\n"]) for _ in range(3000)] + ["end"]
+    text = "".join(parts)
+    (tmp_path / "day=2024-01-01").mkdir()
+    (tmp_path / "day=2024-01-01" / "a.txt").write_bytes(text.encode())
+    (tmp_path / "day=2024-01-02").mkdir()
+    (tmp_path / "day=2024-01-02" / "b.txt").write_bytes(b"one\n")
+    want = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "997b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_numbered_lines(spark, str(tmp_path)).orderBy("day", "line_no").collect()
+            assert [r["line"] for r in rows] == [*want, "one"]
+            assert [r["line_no"] for r in rows] == [*range(1, len(want) + 1), 1]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -4,6 +4,7 @@ import pytest
 
 from linewise.plans import access_log as A
 from linewise.plans import forum as FO
+from linewise.plans import log_store, word_store
 from linewise.plans import measurements as M
 from linewise.plans import text as T
 from tests.compare import assert_same_rows, duckdb_frame, spark_frame
@@ -71,6 +72,15 @@ CASES = [
     ("user_reputation_history", FO.user_reputation_history_at, FO.USER_REPUTATION_HISTORY_SQL),
     ("user_table_upsert", FO.user_table_upsert_at, FO.USER_TABLE_UPSERT_SQL),
     ("word_count_incremental", T.word_count_incremental_at, T.WORD_COUNT_SQL),
+    ("top_words_last_week", T.top_words_last_week_at, T.TOP_WORDS_LAST_WEEK_SQL),
+    ("word_pairs", T.word_pairs_at, T.WORD_PAIRS_SQL),
+    ("document_keywords", T.document_keywords_at, T.DOCUMENT_KEYWORDS_SQL),
+    ("station_daily_series", M.station_daily_series_at, M.STATION_DAILY_SERIES_SQL),
+    ("response_time_medians", A.response_time_medians_at, A.RESPONSE_TIME_MEDIANS_SQL),
+    ("mixed_score_file", FO.mixed_score_file_at, FO.MIXED_SCORE_FILE_SQL),
+    ("post_scores_with_reputation", FO.post_scores_with_reputation_at, FO.POST_SCORES_WITH_REPUTATION_SQL),
+    ("access_log_daily_load", log_store.access_log_daily_load_at, log_store.ACCESS_LOG_DAILY_LOAD_SQL),
+    ("word_count_by_day", word_store.word_count_by_day_at, word_store.WORD_COUNT_BY_DAY_SQL),
     ("period_mean_incremental", M.period_mean_incremental_at, M.PERIOD_MEAN_MERGED_SQL),
 ]
 
