@@ -48,6 +48,11 @@ def checksum_fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def hashed_share(key: Column, share: float) -> Column:
+    """True for about ``share`` of all keys, by their 64-bit hash; also the smallest shares choose some."""
+    return F.xxhash64(key) <= F.lit(min(2**63 - 1, int(2**64 * share) - 2**63)).cast("bigint")
+
+
 def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, chosen by a hash of ``key``.
 
@@ -57,9 +62,8 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> D
     """
     sizes = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     keep = F.lit(False)
-    spot = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000))
     for value, n in sizes.items():
-        keep = keep | ((F.col(label) == F.lit(value)) & (spot < F.lit(int(1_000_000 * min(1.0, per_class / n)))))
+        keep = keep | ((F.col(label) == F.lit(value)) & hashed_share(F.col(key), min(1.0, per_class / n)))
     return rows.where(keep)
 
 

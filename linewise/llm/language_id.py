@@ -15,6 +15,7 @@ rows are judged one by one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +34,17 @@ REJECTED_SHARE = 0.005
 UNKNOWN = "und"
 
 _LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)])
-_LETTERS[0xD800:0xE000] = True  # halves of characters beyond the first plane
+# Halves of characters beyond the first plane, which are no letters where ``letter_groups`` has replaced the others.
+_LETTERS[0xD800:0xE000] = True
+_BEYOND = re.compile("[\U00010000-\U0010ffff]")
 
 
 def letter_groups(text: str | None) -> np.ndarray | None:
     """Counts of the hashed letter groups of a text, or None if it has no letter."""
-    codes = np.frombuffer((text or "").lower().encode("utf-16-le", "surrogatepass"), np.uint16)
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _BEYOND.sub(lambda m: m[0] if m[0].isalpha() else " ", text)
+    codes = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)
     letter = _LETTERS[codes]
     if not letter.any():
         return None

@@ -139,7 +139,7 @@ SENTENCES = (
     ("gpl-3", 1, "general public", rf"(?:gnu )?{PUBLISHED} 3"),
     ("lgpl-2", 1, "lesser general|library general", rf"(?:gnu )?(?:lesser|library) {PUBLISHED} 2(?: 1)?"),
     ("lgpl-3", 1, "lesser general", rf"(?:gnu )?lesser {PUBLISHED} 3"),
-    ("agpl-3", 1, "affero general", rf"(?:gnu )?affero {PUBLISHED} 3"),
+    ("agpl-3", 1, "affero", rf"(?:gnu )?affero {PUBLISHED} 3"),
     ("gpl-2", 2, "the licenses for most software", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license is intended"),
     ("gpl-3", 2, "the licenses for most software", f"the licenses for most software and other practical works{GAP % 20} by contrast the gnu general public license is intended"),
     ("lgpl-2", 2, "the licenses for most software", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public licenses are intended"),
@@ -153,6 +153,71 @@ SENTENCES = (
     ("unlicense", 1, "this is free and unencumbered", "this is free and unencumbered software released into the public domain"),
     ("wtfpl", 1, "you just do what", "you just do what the fuck you want to"),
     ("cc0", 2, "affirmer hereby overtly", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("apache-1", 1, "this product includes software", "this product includes software developed by the apache (?:software foundation|group)"),
+    ("openssl", 1, "this product includes software", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("php-3", 1, "this product includes php", "this product includes php software freely available from"),
+    ("apache-2", 2, "you may not use", "you may not use this file except in compliance with the license"),
+    ("apache-2", 2, "derivative works thereof", f"derivative works thereof{GAP % 30} you must cause any modified files to carry prominent notices stating that you changed the files"),
+    ("apache-2", 2, "notwithstanding the above", "notwithstanding the above nothing herein shall supersede or modify the terms of any separate license agreement you may have executed with licensor"),
+    ("mpl-2", 1, "this source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2", 2, "incompatible with secondary licenses", "this source code form is incompatible with secondary licenses as defined by the mozilla public license v 2 0"),
+    ("mpl-1", 1, "the contents of this", "the contents of this file are subject to the mozilla public license version 1 [01]"),
+    ("cddl-1", 1, "the contents of this", "the contents of this file are subject to the terms of(?: either)?(?: the)? common development and distribution license"),
+    ("epl-1", 1, "this program and the", f"this program and the accompanying materials are made available under the terms of the eclipse public license v1 0{GAP % 2}"),
+    ("epl-2", 1, "this program and the", "this program and the accompanying materials are made available under the terms of the eclipse public license(?: v)? 2 0"),
+    ("epl-1", 2, "the accompanying program is", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("cpl-1", 2, "the accompanying program is", "the accompanying program is provided under the terms of this common public license"),
+    ("gpl-2", 2, "you may copy and", f"you may copy and distribute the program or a work based on it under section 2 in object code or executable form{GAP % 10}"),
+    ("gpl-2", 2, "activities other than copying", "activities other than copying distribution and modification are not covered by this license they are outside its scope the act of running the program is not restricted"),
+    ("gpl-3", 2, "you may convey verbatim", "you may convey verbatim copies of the program s source code as you receive it in any medium"),
+    ("gpl-3", 2, "a covered work means", "a covered work means either the unmodified program or a work based on the program"),
+    ("gpl-3", 2, "no covered work shall", "no covered work shall be deemed part of an effective technological measure"),
+    ("lgpl-2", 2, "a program that contains", "a program that contains no derivative of any portion of the library but is designed to work with the library by being compiled or linked with it"),
+    ("lgpl-2", 2, "this license agreement applies", "this license agreement applies to any software library or other program which contains a notice"),
+    ("lgpl-3", 2, "this version of the", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("agpl-3", 2, "the gnu affero general", "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation"),
+    ("gfdl", 1, "permission is granted to copy", f"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license{GAP % 2}"),
+    ("gfdl", 2, "a transparent copy of", "a transparent copy of the document means a machine readable copy represented in a format whose specification is available to the general public"),
+    ("osl-3", 1, "licensed under the open", "licensed under the open software license version 3 0"),
+    ("afl-3", 1, "licensed under the academic", "licensed under the academic free license version 3 0"),
+    ("eupl-1", 1, "licensed under the eupl", "licensed under the eupl"),
+    ("eupl-1", 2, "the european union public", "the european union public licen[cs]e applies to the work"),
+    ("bsl-1", 1, "distributed under the boost", "distributed under the boost software license version 1 0"),
+    ("bsl-1", 2, "the copyright notices in", "the copyright notices in the software and this entire statement including the above license grant this restriction and the following disclaimer must be included in all copies"),
+    ("busl-1", 2, "the licensor hereby grants", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("busl-1", 2, "effective on the change", "effective on the change date or the fourth anniversary of the first publicly available distribution"),
+    ("zlib", 2, "the origin of this", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", 2, "altered source versions must", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("mit", 2, "the above copyright notice", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("x11", 2, "x window system is", "x window system is a trademark of(?: the)? (?:x consortium|the open group)"),
+    ("isc", 2, "the author disclaims all", "the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness"),
+    ("bsd-3", 2, "neither the name of", f"neither the name of{GAP % 20} nor the names of(?: its| their)? contributors may be used to endorse or promote products derived from this software"),
+    ("bsd-4", 2, "all advertising materials mentioning", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd-2", 2, "redistributions in binary form", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation"),
+    ("ms-pl", 2, "if you bring a", "if you bring a patent claim against any contributor over patents that you claim are infringed by the software"),
+    ("ms-rl", 2, "reciprocal grants for any", "reciprocal grants for any file you distribute that contains code from the software"),
+    ("python-2", 2, "this license agreement is between", "this license agreement is between the python software foundation"),
+    ("ruby", 2, "you may make and give", f"you may make and give away verbatim copies of the source form of the software without restriction{GAP % 20}"),
+    ("artistic-1", 2, "you may apply bug fixes", "you may apply bug fixes portability fixes and other modifications derived from the public domain or from the copyright holder"),
+    ("unlicense", 2, "anyone is free to copy", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("unlicense", 2, "in jurisdictions that recognize", "in jurisdictions that recognize copyright laws the author or authors of this software dedicate any and all copyright interest in the software to the public domain"),
+    ("wtfpl", 2, "everyone is permitted to copy", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("cc0", 1, "to the extent possible", f"to the extent possible under law{GAP % 12} has waived all copyright and related or neighboring rights to"),
+    ("cc0", 2, "no copyright the person", "no copyright the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc-by", 1, "this work is licensed", "this work is licensed under a creative commons attribution [1234] [05] (?:international|unported|generic)"),
+    ("cc-by-sa", 1, "this work is licensed", "this work is licensed under a creative commons attribution share ?alike [1234] [05]"),
+    ("cc-by-nc", 1, "this work is licensed", "this work is licensed under a creative commons attribution non ?commercial [1234] [05]"),
+    ("cc-by-nd", 1, "this work is licensed", "this work is licensed under a creative commons attribution no ?deriv(?:atives|s) [1234] [05]"),
+    ("cc-by-nc-sa", 1, "this work is licensed", "this work is licensed under a creative commons attribution non ?commercial share ?alike [1234] [05]"),
+    ("cc-by-nc-nd", 1, "this work is licensed", "this work is licensed under a creative commons attribution non ?commercial no ?deriv(?:atives|s) [1234] [05]"),
+    ("odbl-1", 1, "is made available under", f"is made available under the open database license{GAP % 2}"),
+    ("odbl-1", 2, "any rights in individual", "any rights in individual contents of the database are licensed under the database contents license"),
+    ("pddl-1", 1, "is made available under", "is made available under the public domain dedication and license"),
+    ("ofl-1", 1, "this font software is", "this font software is licensed under the sil open font license"),
+    ("ofl-1", 2, "the goals of the", "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects"),
+    ("openrail", 2, "you agree not to use", f"you agree not to use the model or derivatives of the model{GAP % 40}"),
+    ("postgresql", 2, "in no event shall the", f"in no event shall the university of california be liable to any party for direct indirect special incidental or consequential damages{GAP % 2}"),
+    ("sspl-1", 2, "service source code means", "service source code means the corresponding source for the program or the modified version"),
 )
 
 
@@ -165,7 +230,7 @@ def signature_rules() -> list[dict]:
     rules = [
         {
             "label": label,
-            "keyword": f" (?:{keyword})",
+            "keywords": keyword.split("|"),
             "signatures": [{"rule": place - len(SENTENCES), "priority": priority, "confidence": 0.9, "pattern": f" {sentence}(?= )"}],
         }
         for place, (label, priority, keyword, sentence) in enumerate(SENTENCES)
@@ -178,13 +243,21 @@ def signature_rules() -> list[dict]:
             {"rule": n * len(LICENCES) + place, "priority": priority, "confidence": confidence, "pattern": f" {form.format(name=name)}(?= )"}
             for n, (priority, confidence, form) in enumerate(forms)
         ]
-        rules.append({"label": label, "keyword": f" (?:{keyword})", "signatures": signatures})
+        rules.append({"label": label, "keywords": keyword.split("|"), "signatures": signatures})
     return rules
 
 
 def gate(rules: list[dict]) -> str:
-    """Pattern without which no rule can match: one of their keywords."""
-    return "|".join(dict.fromkeys(r["keyword"] for r in rules))
+    """Pattern of a keyword as a whole word or before a version, in group 1; without one of them no rule can match.
+
+    It starts with a plain space and tells the keywords apart by their first
+    letter, so that most words are left after two characters. A keyword may begin
+    inside another one, but none may continue another.
+    """
+    by_letter: dict[str, list[str]] = {}
+    for keyword in sorted({k for r in rules for k in r["keywords"]}):
+        by_letter.setdefault(keyword[0], []).append(keyword[1:])
+    return f" (?=({'|'.join(f'{letter}(?:{'|'.join(rest)})' for letter, rest in by_letter.items())})(?:v?[0-9]+)? )"
 
 
 def _spaces(text: Column) -> Column:
@@ -192,15 +265,15 @@ def _spaces(text: Column) -> Column:
 
 
 RULE_TYPE = (
-    "array<struct<label:string,keyword:string,"
+    "array<struct<label:string,keywords:array<string>,"
     "signatures:array<struct<rule:int,priority:int,confidence:double,pattern:string>>>>"
 )
 
 
-def detections(words: Column, rules: list[dict] | None = None) -> Column:
+def detections(words: Column, keywords: Column, rules: list[dict] | None = None) -> Column:
     """Every match of every rule: array of (start, length, priority, rule, label, confidence), positions in words.
 
-    ``words`` is lower-cased text from ``spaced_words``.
+    ``words`` is lower-cased text from ``spaced_words``, ``keywords`` an array of those that occur in it.
     """
     table_ = F.from_json(F.lit(json.dumps(rules or signature_rules())), RULE_TYPE)
 
@@ -236,7 +309,7 @@ def detections(words: Column, rules: list[dict] | None = None) -> Column:
             ),
         )
 
-    likely = F.filter(table_, lambda r: F.regexp_like(words, r["keyword"]))
+    likely = F.filter(table_, lambda r: F.arrays_overlap(r["keywords"], keywords))
     return F.flatten(
         F.transform(likely, lambda r: F.flatten(F.transform(r["signatures"], lambda rule: places(r["label"], rule))))
     )
@@ -281,10 +354,12 @@ def scan_licences(df: DataFrame, text: str = "text") -> DataFrame:
     from 0; ``phrase_labels``; ``labels``, which adds those of the rules; and
     ``confidence`` from 0 to 1.
     """
-    words, low, out = (free_name(df, n) for n in ("_scan_words", "_scan_low", "licences"))
+    words, keys, low, out = (free_name(df, n) for n in ("_scan_words", "_scan_keys", "_scan_low", "licences"))
     step = with_computed_once(df, **{words: spaced_words(F.col(text))})
-    # Only texts that pass the gate are lower-cased and matched any further.
-    step = with_computed_once(step, **{low: F.when(F.col(words).rlike(f"(?i){gate(signature_rules())}|{'|'.join(f' {p}' for p in PHRASES)}"), lower_ascii(F.col(words)))})
+    found = F.regexp_extract_all(words, F.lit(f"(?i){gate(signature_rules())}"), F.lit(1))
+    step = with_computed_once(step, **{keys: F.array_distinct(F.transform(found, lower_ascii))})
+    # Only texts with a keyword are lower-cased and matched any further; every phrase holds one, too.
+    step = with_computed_once(step, **{low: F.when(F.size(keys) > 0, lower_ascii(F.col(words)))})
     w = F.col(low)
     phrase = f"(?:{'|'.join(f' {p}' for p in PHRASES)})(?= )"
     n_phrases = F.coalesce(F.regexp_count(w, F.lit(phrase)), F.lit(0))
@@ -293,7 +368,7 @@ def scan_licences(df: DataFrame, text: str = "text") -> DataFrame:
     phrase_labels = F.filter(
         F.array(*[F.when(F.contains(w, F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items()]), lambda x: x.isNotNull()
     )
-    ruled = F.when(w.isNotNull(), resolve(detections(w)))
+    ruled = F.when(w.isNotNull(), resolve(detections(w, F.col(keys))))
     seen = free_name(df, "_scan_seen")
     step = with_computed_once(step, **{seen: F.struct(n_phrases.alias("n"), phrase_labels.alias("labels"), ruled.alias("ruled"))})
     s = F.col(seen)

@@ -10,7 +10,8 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, license_scan, line_dedup, piece_tokens, quality_rules, simhash, toxicity
+from linewise.llm import decontamination, language_id, license_scan, line_dedup, piece_tokens, quality_rules, simhash, toxicity
+from linewise.llm.common import hashed_share
 from linewise.llm.components import smallest_reachable
 
 from .rows import text
@@ -79,6 +80,40 @@ def test_every_licence_rule_matches_alone(spark):
     assert [x["text"] for x in found.where(F.size("licences.labels") == 0).collect()] == []
 
 
+def test_no_licence_keyword_continues_another():
+    keywords = {k for r in license_scan.signature_rules() for k in r["keywords"]}
+    assert [(a, b) for a in keywords for b in keywords if a != b and f"{b} ".startswith(f"{a} ")] == []
+    assert all(any(f" {k} " in f" {p} " for k in keywords) for p in license_scan.PHRASES)
+
+
+def test_phrase_places_equal_a_plain_search(spark):
+    r = random.Random(11)
+    parts = ["Under the", "MIT", "license", "Apache License", "version 2", "version 20", "CC-BY", "NC", "by", "é", ".", "\n"]
+    texts = ["".join(r.choice(parts) + r.choice([" ", "-", "_ "]) for _ in range(r.randint(0, 40))) for _ in range(400)]
+
+    def plain(t):
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in t))
+        places = [i for i in range(len(w)) for p in license_scan.PHRASES if w[i : i + len(p.split())] == p.split()]
+        return len(w), len(places), min(places, default=None), max(places, default=None)
+
+    found = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string"))
+    fields = ["n_words", "n_phrases", "first_word", "last_word"]
+    assert all(tuple(x[1:]) == plain(x[0]) for x in found.select("text", *[f"licences.{f}" for f in fields]).collect())
+
+
+def test_small_shares_of_large_classes_choose_some(spark):
+    share = 1000 / 50_000_000_000
+    least = spark.range(2_000_000).select(F.min(F.xxhash64("id"))).first()[0]
+    assert int(2**64 * share) > 10**11 and least > -(2**63)
+    chosen = [spark.range(200_000).where(hashed_share(F.col("id"), s)).count() for s in (1.0, 0.01, 1e-4)]
+    assert chosen[0] == 200_000 and 1800 < chosen[1] < 2200 and 5 < chosen[2] < 40
+
+
+def test_symbols_beyond_the_first_plane_are_no_letters():
+    assert language_id.letter_groups("\U0001f600 \U0001d7d8") is None
+    assert language_id.letter_groups("\U0001d11e1 \U00020000") is not None
+
+
 def test_licence_texts_without_a_name(spark):
     # Opening and closing parts of well-known licence texts, shortened for the test.
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy"
