@@ -4,7 +4,7 @@ line_no, landed_at, line). Parsing rules are in ``linewise.sources.measurements`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import mean_by_key, mean_partials, merge_partials
@@ -100,25 +100,27 @@ def clipped_period_mean(lines: DataFrame, sds: float = OUTLIER_SDS) -> DataFrame
     deviations from the mean of a period's kept values; it stops when no period
     changes. The kept values always lie between a lowest and a highest one, so
     the readings are reduced once to a table of (period, value, n), and the
-    rounds carry one row per period with those bounds. Only periods that changed
+    rounds carry one row per period with those bounds and the spread of the values. Only periods that changed
     in the last round are looked at again. Every round but the last removes at
     least one distinct value, so the loop ends.
     """
     n, v = F.col("n"), F.col("value")
     counts = materialize(M.measurements(lines).groupBy("period", "value").agg(F.count(F.lit(1)).alias("n")), "value-counts")
-    kept_values = F.struct(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("kept"), (F.sum(n * v) / F.sum("n")).alias("mean"))
-    state = counts.groupBy("period").agg(kept_values.alias("now")).select(
+
+    def kept(about: Column) -> Column:
+        """Bounds, number, mean and spread of values; squares are taken ``about`` a value near the mean, which keeps them exact."""
+        total, mean = F.sum("n"), F.sum(n * v) / F.sum("n")
+        spread = F.sqrt(F.greatest(F.sum(n * (v - about) ** 2) / total - (mean - F.max(about)) ** 2, F.lit(0.0)))
+        return F.struct(F.min("value").alias("low"), F.max("value").alias("high"), total.alias("kept"), mean.alias("mean"), spread.alias("sd"))
+
+    means = counts.groupBy("period").agg((F.sum(n * v) / F.sum("n")).alias("mean"))
+    state = join_per_key(counts, means, "period", ["value"]).groupBy("period").agg(kept(F.col("mean")).alias("now")).select(
         "period", "now", F.col("now.kept").alias("all"), F.lit(0).alias("rounds"), F.lit(True).alias("open"))
     state = materialize(state, "kept-ranges")
     while state.filter("open").limit(1).count():
-        still_open = state.filter("open").select("period", "now.low", "now.high", "now.mean")
-        inside = v.between(F.col("low"), F.col("high"))
-        spread = join_per_key(counts, still_open, "period", ["value"]).filter(inside).groupBy("period").agg(
-            F.sqrt(F.sum(n * (v - F.col("mean")) ** 2) / F.sum("n")).alias("sd"))
-        near = inside & ~(F.abs(v - F.col("mean")) > sds * F.col("sd"))
-        after = join_per_key(counts, still_open.join(spread, "period"), "period", ["value"]).filter(near).groupBy("period").agg(
-            kept_values.alias("next"))
+        still_open = state.filter("open").select("period", "now.low", "now.high", "now.mean", "now.sd")
+        near = v.between(F.col("low"), F.col("high")) & ~(F.abs(v - F.col("mean")) > sds * F.col("sd"))
+        after = join_per_key(counts, still_open, "period", ["value"]).filter(near).groupBy("period").agg(kept(F.col("mean")).alias("next"))
         changed = F.coalesce(F.col("next.kept") < F.col("now.kept"), F.lit(False))
         state = materialize(state.join(after, "period", "left").select(
             "period", F.when(changed, F.col("next")).otherwise(F.col("now")).alias("now"), "all",

@@ -33,9 +33,9 @@ KEYWORDS = 10
 # Ranks reported by the vocabulary concentration report.
 SKEW_RANKS = (1, 10, 100, 1000)
 
-# Support of the frequent-items pass of the approximate top words: every word
-# holding more than this share of all tokens is a candidate.
-HEAVY_HITTER_SUPPORT = 0.0005
+# The approximate top words: hash buckets with a sketch each, and words that a sketch has counters for.
+WORD_BUCKETS = 64
+TRACKED_WORDS = 5000
 
 
 def _by_count() -> list[Column]:
@@ -251,23 +251,21 @@ def approx_distinct_words_by_file(lines: DataFrame, rsd: float = 0.01) -> DataFr
     return per_file.select("file_name", "tokens", F.least("est", "tokens").cast("long").alias("distinct_words"))
 
 
-def approx_top_words(lines: DataFrame, k: int = TOP_K, support: float = HEAVY_HITTER_SUPPORT) -> DataFrame:
-    """(rank, word, cnt): the k most frequent normalized words with a bounded number of counters.
+def approx_top_words(lines: DataFrame, k: int = TOP_K, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """(rank, word, cnt): the k most frequent normalized words, estimated in one pass with a bounded number of counters.
 
-    Pass 1 runs Spark's frequent-items sketch (at most 1/support counters per
-    task, merged across tasks) to find every word holding more than ``support``
-    of all tokens. The first word of each of 256 hash buckets joins the
-    candidates, so that a flat vocabulary, where no word stands out, still fills
-    the list. Pass 2 counts only those candidates, a table bounded by
-    1/support + 256 rows that is broadcast to the scan.
+    Words are dealt into ``WORD_BUCKETS`` by their hash. A sketch of each bucket
+    keeps counters for at most ``tracked`` words per task and is merged across
+    tasks; a count is off by at most 3.5 / ``tracked`` of all words. It brings more
+    than k words, so that equal counts are mostly settled by the word. A bucket in
+    which no word stands out still brings one word, as seen once, so that the list
+    is filled for a flat vocabulary, too.
     """
-    norm = normalized_words(lines)
-    sketch = norm.stat.freqItems(["word"], support)
-    frequent = sketch.select(F.explode(F.col("word_freqItems")).alias("word"))
-    spread = norm.groupBy(F.pmod(F.xxhash64("word"), F.lit(256)).alias("bucket")).agg(F.min("word").alias("word"))
-    candidates = frequent.union(spread.select("word")).distinct()
-    counted = norm.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return top_k(counted, _by_count(), k).select(F.col("rank").cast("int"), "word", "cnt")
+    bucket = F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).alias("bucket")
+    found = normalized_words(lines).groupBy(bucket).agg(F.expr(f"approx_top_k(word, {10 * k}, {tracked})").alias("top"), F.min("word").alias("any"))
+    one = F.array(F.struct(F.col("any").alias("item"), F.lit(1).cast("long").alias("count")))
+    counts = found.select(F.inline(F.concat("top", one)).alias("word", "cnt")).groupBy("word").agg(F.max("cnt").alias("cnt"))
+    return top_k(counts, _by_count(), k).select(F.col("rank").cast("int"), "word", "cnt")
 
 
 # ------------------------------------------------------------- jobs on tables
