@@ -3,8 +3,9 @@
 Texts are cut into units that no piece of the vocabulary spans, and each
 distinct unit of a batch is encoded once. All units lie in one flat symbol
 array. In every round each unit's best-ranked adjacent pair is found and merged
-wherever it stands, from the left; the array is then compacted, until no unit
-has a pair left. Ids and decoded texts equal those of the sentencepiece library
+wherever it stands, from the left; in a long unit, so is every pair that is the
+best within reach of it. The array is then compacted, until no unit has a pair
+left, so the time grows in proportion to the text also without spaces. Ids and decoded texts equal those of the sentencepiece library
 for byte-pair models with an identity normaliser.
 
 A missing or empty text has no ids and decodes to the empty text.
@@ -27,6 +28,8 @@ from linewise.llm.common import free_name, table
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int64).max
+#: In units of more symbols, merges that are far apart are done in the same round.
+LONG_UNIT = 100
 #: Units whose ids a task remembers; the memory is emptied when full, which changes no result.
 REMEMBERED = 200_000
 
@@ -123,6 +126,21 @@ class PieceModel:
         found = (keys[at] == key) & (left >= 0) & (right >= 0) & (unit[:-1] == unit[1:])
         return np.append(np.where(found, at, -1), -1)
 
+    @cached_property
+    def longest(self) -> int:
+        """Characters of the longest piece."""
+        return max(map(len, self.pieces))
+
+    def _best_around(self, ranks: np.ndarray) -> np.ndarray:
+        """The best rank within the longest piece's reach of each symbol.
+
+        A merge changes only pairs with the new symbol, and no symbol outgrows the
+        longest piece. So a pair that is best as far as this reach is merged before
+        anything can touch it, whatever happens further away.
+        """
+        reach = np.pad(ranks, self.longest, constant_values=NO_PAIR)
+        return np.lib.stride_tricks.sliding_window_view(reach, 2 * self.longest + 1).min(axis=1)
+
     def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all units in one array, and how many each unit has."""
         _, made, rank, single = self.merges
@@ -139,15 +157,21 @@ class PieceModel:
             sizes = np.diff(np.append(first, len(sym)))
             best = np.repeat(np.minimum.reduceat(ranks, first), sizes)
             over = best == NO_PAIR
+            long = np.repeat(sizes > LONG_UNIT, sizes) & ~over
+            if long.any():
+                best[long] = self._best_around(ranks[long])
             done.append((place[over], sym[over]))
-            hit = (ranks == best) & ~over
-            # Of overlapping places take every other one, from the left.
+            hit = (ranks == best) & (ranks < NO_PAIR)
             index = np.arange(len(sym))
+            if long.any():  # equal pairs that overlap, as in a repeated syllable, wait for the leftmost of them
+                hit &= hit[np.maximum.accumulate(np.where(np.append(True, ranks[1:] != ranks[:-1]), index, 0))]
+            # Of overlapping places take every other one, from the left.
             run_start = np.maximum.accumulate(np.where(hit & ~np.append(False, hit[:-1]), index, 0))
             take = hit & ((index - run_start) % 2 == 0)
-            # Merges that must go one at a time: only the first of each unit.
+            # Merges that must go one at a time: only the first of each unit, or of each stretch of a long one.
             at = np.flatnonzero(take)
-            later = np.append(False, unit[at][1:] == unit[at][:-1]) & single[pair[at]]
+            near = (unit[at][1:] == unit[at][:-1]) & (~long[at][1:] | (np.diff(at) <= self.longest))
+            later = np.append(False, near) & single[pair[at]]
             at = at[~later]
             sym[at] = made[pair[at]]
             stays = ~over

@@ -2,8 +2,10 @@
 
 Each word has a score: the logarithm of how much likelier it is in toxic than in
 other texts, estimated with a Dirichlet prior shaped like the whole vocabulary,
-so that rare words need evidence. Every other word costs a little. One linear
-scan finds all maximal segments, the passages that no extension or cut improves.
+so that rare words need evidence. A word that is too rare for a score of its own
+has that of its beginning, which it shares with its other forms. Every other word
+costs a little. One linear scan finds all maximal segments, the passages that no
+extension or cut improves.
 
 How high a segment must score depends on the length of the text: by
 extreme-value theory, chance yields K * n * exp(-lambda * S) segments of score S
@@ -11,10 +13,8 @@ in n words of ordinary text. ``lambda`` solves the defining equation for the
 word scores, ``K`` is estimated from ordinary texts. The text's score falls with
 the number of such segments expected by chance, all its segments taken together.
 
-Word scores come from a bounded sample of labelled documents (``PER_CLASS``).
-Only words in at least ``MIN_SHARE`` of the toxic texts have a score, so there
-are at most (distinct words per text) / ``MIN_SHARE`` of them, whatever the size
-of the corpus. A missing or empty text has no segment and score 0. Repeated rows
+Word scores come from a bounded sample of labelled documents (``PER_CLASS``),
+which also bounds their number. A missing or empty text has no segment and score 0. Repeated rows
 are scored one by one.
 """
 
@@ -33,42 +33,60 @@ from linewise.llm.common import checksum_fold, labelled_sample, table
 from linewise.session import materialize
 
 PER_CLASS = 4000
-MIN_SHARE = 0.01
+#: Letters of the beginnings that stand for rare words.
+BEGINNINGS = (5, 4)
 #: What a word without a score costs, and the weight of the prior in texts.
 WORD_COST = 0.2
 PRIOR_TEXTS = 20.0
+#: The least log-odds ratio that counts; smaller ones tell topics and languages apart rather than toxic passages.
+MIN_RATIO = 2.0
 #: Standard errors by which a log-odds ratio must exceed zero to count.
 MIN_DEVIATION = 3.0
+#: Toxic texts that must hold a word or beginning.
+MIN_TEXTS = 3
 WORD = re.compile(r"\w+")
 
 
+def forms(word: str) -> list[str]:
+    """The word and its beginnings, longest first."""
+    return [word, *[f"{word[:n]}*" for n in BEGINNINGS if len(word) > n]]
+
+
 def word_scores(known: DataFrame) -> tuple[dict[str, float], float]:
-    """Score of each telling word, and ``lambda``; ``known`` has ``text`` and ``label`` (1 for toxic)."""
+    """Score of each telling word or beginning, and ``lambda``; ``known`` has ``text`` and ``label`` (1 for toxic)."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                found = [(w, y) for t, y in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) for w in set(WORD.findall((t or "").lower()))]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([y for _, y in found], pa.int32())], names=["word", "label"])
+                part, found = batch.slice(i, 256), []
+                for text, label in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    every = WORD.findall((text or "").lower())
+                    found += [(f, label, 1) for f in {f for w in set(every) for f in forms(w)}]
+                    found.append(("", label, len(every)))  # the length of the text
+                columns = [pa.array(c, k) for c, k in zip(zip(*found), (pa.string(), pa.int32(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["word", "label", "n"])
 
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    counts = known.select("text", "label").mapInArrow(words, "word string, label int").groupBy("word")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where(F.col("toxic") >= max(3, MIN_SHARE * toxic))
-    scores, chance = {}, []
-    for r in counts.collect():
+    counts = known.select("text", "label").mapInArrow(words, "word string, label int, n bigint").groupBy("word")
+    counts = counts.agg(F.sum(F.col("label") * F.col("n")).alias("toxic"), F.sum("n").alias("all"))
+    likelier = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") * other > (F.col("all") - F.col("toxic")) * toxic)
+    scores, chance, length = {}, [], 1.0
+    for r in counts.where(likelier | (F.col("word") == "")).collect():
+        if not r["word"]:
+            length = max(1.0, (r["all"] - r["toxic"]) / max(other, 1))
+            continue
         prior = PRIOR_TEXTS * r["all"] / (toxic + other)
         a, b = r["toxic"] + prior, r["all"] - r["toxic"] + prior
         rest_a, rest_b = toxic + PRIOR_TEXTS - a, other + PRIOR_TEXTS - b
         ratio = math.log(a / max(rest_a, 0.5)) - math.log(b / max(rest_b, 0.5))
-        if ratio > MIN_DEVIATION * math.sqrt(1 / a + 1 / b) and ratio > WORD_COST:
+        if ratio > max(MIN_RATIO, MIN_DEVIATION * math.sqrt(1 / a + 1 / b)):
             scores[r["word"]] = ratio
             chance.append((ratio, (r["all"] - r["toxic"] + 0.5) / max(other, 1)))
-    return scores, decay(chance)
+    return scores, decay(chance, length)
 
 
-def decay(chance: list[tuple[float, float]], words_per_text: float = 300.0) -> float:
+def decay(chance: list[tuple[float, float]], words_per_text: float) -> float:
     """The positive ``x`` with E[exp(x * score)] = 1 for a word of ordinary text; ``chance`` has (score, texts with the word)."""
     if not chance:
         return 1.0
@@ -122,8 +140,8 @@ class Toxicity:
     def segments(self, text: str | None) -> tuple[int, list[tuple[float, int, int]]]:
         """Number of words, and the maximal segments."""
         words = WORD.findall((text or "").lower())
-        get = self.scores.get
-        return len(words), maximal_segments([(i, v) for i, v in enumerate(map(get, words)) if v is not None])
+        value = {w: next((self.scores[f] for f in forms(w) if f in self.scores), None) for w in set(words)}
+        return len(words), maximal_segments([(i, v) for i, v in enumerate(map(value.__getitem__, words)) if v is not None])
 
     def surprise(self, text: str | None) -> float | None:
         """Minus the logarithm of the number of such segments expected by chance, over the whole text; None without a segment."""

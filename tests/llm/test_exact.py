@@ -234,6 +234,17 @@ def test_pieces_equal_the_library():
         assert model.decode(own) == library.decode(own.tolist())
 
 
+def test_pieces_of_very_long_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), piece_tokens.load_model(path)
+    r = random.Random(12)
+    alphabets = ["ab", "abcdefghijklmnopqrstuvwxyz", "etaoinshr", "01", "ACGT", "aé梦", "=-_", "thein"]
+    words = ["".join(r.choice(a) for _ in range(r.choice([99, 101, 700, 4000]))) for a in alphabets for _ in range(6)]
+    words += ["a" * 5000, "ha" * 3000, "abcabd" * 900, "\n" * 500, " ".join(["".join(r.choice("thein") for _ in range(300)) for _ in range(9)])]
+    for w in words:
+        assert model.encode(w).tolist() == library.encode(w)
+
+
 def test_segments_match_their_definition():
     """Every maximal segment beats all its own parts, and none can be extended for a gain."""
 
