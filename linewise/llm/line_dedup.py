@@ -8,16 +8,17 @@ are found by segment partition:
   corresponding place. Every line files its own halves under its length in
   words, and looks them up also as a line of one word less would be cut.
 * Lines that share a half with another line are read again, and file the other
-  half with each of its words left out in turn. Matching lines meet in one of
-  these files, where each is paired with the earliest line only: the work grows
-  with the number of lines, also when thousands of lines share a half.
+  half with each of its words left out in turn. Lines that match meet in one of
+  these files, where each is paired with one line that all of them match: no link
+  is lost, and the work grows with the number of lines, also when thousands of
+  lines share a half.
 * Each pair is verified by a banded bit-parallel edit distance over words.
 
-A line repeats another if that one stands earlier, by document id and line
-number, and has the same words or differs by one. Lines of fewer than
-``MIN_WORDS`` words are never reported, and lines under ``MIN_NEAR_WORDS`` only
-for equal words. Missing and empty texts have no lines. Rows without a document
-id take no part; rows that repeat an id are one document.
+Linked lines form classes, also through a chain of links. The earliest line of a
+class stands, by document id and line number; all others repeat it. Lines of fewer
+than ``MIN_NEAR_WORDS`` words only repeat equal lines. Missing and empty texts have
+no lines, nor have rows without a document id; rows that repeat an id are one
+document. Lines of any length are compared whole. Other columns play no part.
 """
 
 from __future__ import annotations
@@ -26,11 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.common import bind, free_name, table
+from linewise.llm.components import smallest_reachable
 from linewise.operators.columns import with_computed_once
 from linewise.session import materialize
 
-MIN_WORDS = 5
+#: Shorter lines are only compared for equal words: one word is a large part of them.
 MIN_NEAR_WORDS = 10
+#: Shorter lines stay when repeated lines are taken out of a text: headings and short answers repeat rightly.
+MIN_REMOVED_WORDS = 5
+#: Most lines whose places are sent to every executor (about 50 bytes each); above it both sides are shuffled.
+MOST_SENT_PLACES = 1_000_000
 NO_KEYS = "array<bigint>"
 
 
@@ -91,12 +97,12 @@ def banded_distance(a: Column, b: Column, most: int) -> Column:
 
 
 def line_rows(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, ``line_no`` from 0, ``line``, ``n`` words, ``h``) of every line with ``MIN_WORDS`` words; white space is evened out."""
+    """(``key``, ``line_no`` from 0, ``line``, ``n`` words, ``h``) of every line with a word; white space is evened out."""
     evened = F.regexp_replace(F.col(text), r"[\x20\x09\x0B-\x0D]+", " ")
     rows = documents.where(F.col(key).isNotNull()).select(key, F.posexplode(F.split(evened, "\n")).alias("line_no", "line"))
-    rows = rows.select(key, "line_no", F.trim("line").alias("line"))
+    rows = rows.select(key, "line_no", F.trim("line").alias("line")).where(F.col("line") != "")
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return rows.select("*", n.alias("n"), F.xxhash64("line").alias("h")).where(F.col("n") >= MIN_WORDS)
+    return rows.select("*", n.alias("n"), F.xxhash64("line").alias("h"))
 
 
 def _half_keys(words: Column, n: Column) -> Column:
@@ -139,66 +145,72 @@ def _files(words: Column, cut: Column, shared: Column) -> Column:
     return bind(rest, of_rest)
 
 
-def near_lines(documents: DataFrame, lines: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``h``, ``partner``) for distinct lines one word edit from a line with a smaller hash; ``partner`` is the smallest such.
+def near_lines(documents: DataFrame, distinct: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``h``, ``partner``): links between different lines one word edit apart.
 
-    ``lines`` has ``h`` and ``keys`` of all lines of ``documents``.
+    Not every such pair is listed, but lines joined by any chain of pairs are
+    joined by these. ``distinct`` has ``h``, ``keys`` and the ``first`` place
+    (``id``, ``line``) of each distinct line of ``documents``.
     """
-    halves = lines.where(F.size("keys") > 0).select("h", F.posexplode("keys").alias("cut", "shared"))
+    halves = distinct.where(F.size("keys") > 0).select("h", "first", F.posexplode("keys").alias("cut", "shared"))
     several = halves.groupBy("shared").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
     several = materialize(several.select("shared"), "shared-halves")
-    cuts = halves.join(several, "shared").distinct()
-    cuts = materialize(cuts.groupBy("h").agg(F.collect_list(F.struct("cut", "shared")).alias("cuts")), "cuts")
-    # Only lines that share a half are read again with their words, once for each distinct line.
-    again = line_rows(documents, key, text).where(F.col("n") >= MIN_NEAR_WORDS).select("h", "line").join(cuts, "h").dropDuplicates(["h"])
-    again = materialize(again.select("h", F.split("line", " ").alias("words"), "cuts"), "lines-sharing-halves")
+    cuts = halves.join(several, "shared").groupBy("h", F.col("first.id").alias(key), F.col("first.line").alias("line_no"))
+    cuts = materialize(cuts.agg(F.collect_set(F.struct("cut", "shared")).alias("cuts")), "cuts")
+    # Only lines that share a half are read again with their words, each at its first place.
+    sent = F.broadcast(cuts) if cuts.count() <= MOST_SENT_PLACES else cuts
+    again = line_rows(documents, key, text).where(F.col("n") >= MIN_NEAR_WORDS).join(sent, [key, "line_no", "h"])
+    again = again.select("h", F.split("line", " ").alias("words"), "cuts").dropDuplicates(["h"])
+    again = materialize(again, "lines-sharing-halves")
     filed = again.select("h", "words", F.inline("cuts")).select("h", F.inline(_files(F.col("words"), F.col("cut"), F.col("shared"))))
-    least = [F.min(F.when(F.col("kind") == k, F.col("h"))).alias(f"least_{k}") for k in (0, 1, 2)]
+    # Lines in a file of kind 0 differ in the same word, so the least stands for all. In the others, the line as it is (kind 2) matches all of kind 1.
+    least = [F.min(F.when(F.col("kind") == k, F.col("h"))).alias(f"least_{k}") for k in (0, 2)]
     meets = filed.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), *least).where(F.col("rows") > 1).drop("rows")
-    partner = F.when(F.col("kind") == 0, F.col("least_0")).when(F.col("kind") == 1, F.col("least_2")).otherwise(F.col("least_1"))
-    pairs = filed.join(meets, "file").select("h", partner.alias("partner")).where(F.col("partner") < F.col("h")).distinct()
+    partner = F.when(F.col("kind") == 0, F.col("least_0")).when(F.col("kind") == 1, F.col("least_2"))
+    pairs = filed.join(meets, "file").select("h", partner.alias("partner")).where(F.col("partner") != F.col("h")).distinct()
     words = again.select("h", "words")
     compared = pairs.join(words, "h").join(words.select(F.col("h").alias("partner"), F.col("words").alias("other")), "partner")
-    return compared.where(banded_distance(F.col("words"), F.col("other"), 1) <= 1).groupBy("h").agg(F.min("partner").alias("partner"))
+    return compared.where(banded_distance(F.col("words"), F.col("other"), 1) <= 1).select("h", "partner")
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each line that repeats another one.
+    """One row for each line that repeats an earlier one.
 
-    Columns: ``key`` and ``line_no`` of the line; ``first_id`` and ``first_line``
-    of the line that it repeats; ``exact``, whether the words are the same. Of
-    equal lines the first one stands for all. Of lines one word apart, the one
-    with the smaller hash does.
+    Columns: ``key`` and ``line_no`` of the line; ``n_words``; ``first_id`` and
+    ``first_line``, the earliest line with the same words if ``exact``, else the
+    earliest of its class; ``class_id`` and ``class_line``, the earliest of the
+    class in both cases.
     """
     rows = line_rows(documents, key, text)
     split = with_computed_once(rows, words=F.when(F.col("n") >= MIN_NEAR_WORDS, F.split("line", " ")))
     keys = F.when(F.col("words").isNotNull(), _half_keys(F.col("words"), F.col("n"))).otherwise(F.array().cast(NO_KEYS))
-    lines = materialize(split.select(key, "line_no", "h", keys.alias("keys")), "line-halves")
-    near = materialize(near_lines(documents, lines, key, text), "near-lines")
-    firsts = lines.groupBy("h").agg(F.min(F.struct(F.col(key).alias("id"), F.col("line_no").alias("line"))).alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = firsts.join(near, "h", "left")
-    # The first places of the partners: only those lines, and those that occur more than once, are of interest.
-    firsts = materialize(firsts.join(near.select(F.col("partner").alias("h"), F.lit(True).alias("wanted")).distinct(), "h", "left")
-                         .where((F.col("n") > 1) | F.col("partner").isNotNull() | F.col("wanted")), "first-lines")
-    other = firsts.select(F.col("h").alias("partner"), F.col("first").alias("partner_first"))
-    known = firsts.join(other, "partner", "left").select("h", "first", "partner_first")
-    found = lines.select(key, "line_no", "h").join(known, "h")
-    again = (F.col(key) != F.col("first.id")) | (F.col("line_no") != F.col("first.line"))
-    origin = F.when(again, F.col("first")).otherwise(F.col("partner_first"))
-    return (
-        found.where(again | F.col("partner_first").isNotNull())
-        .select(key, "line_no", origin.alias("origin"), again.alias("exact"))
-        .select(key, "line_no", F.col("origin.id").alias("first_id"), F.col("origin.line").alias("first_line"), "exact")
-    )
+    lines = materialize(split.select(key, "line_no", "n", "h", keys.alias("keys")), "line-halves")
+    place = F.struct(F.col(key).alias("id"), F.col("line_no").alias("line"))
+    distinct = lines.groupBy("h").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
+    distinct = materialize(distinct, "distinct-lines")
+    roots = smallest_reachable(near_lines(documents, distinct, key, text))
+    members = roots.select(F.col("node").alias("h"), "root").union(roots.select("root", "root").distinct())
+    placed = members.join(distinct.select("h", "first"), "h")
+    earliest = placed.groupBy("root").agg(F.min("first").alias("class_first"))
+    classes = placed.join(earliest, "root").select("h", "class_first")
+    known = distinct.select("h", "first", "copies").join(classes, "h", "left").where((F.col("copies") > 1) | F.col("class_first").isNotNull())
+    found = lines.select(key, "line_no", "n", "h").join(known.withColumn("class_first", F.coalesce("class_first", "first")), "h")
+    exact = (F.col(key) != F.col("first.id")) | (F.col("line_no") != F.col("first.line"))
+    origin = F.when(exact, F.col("first")).otherwise(F.col("class_first"))
+    return found.where(exact | (F.col("first") != F.col("class_first"))).select(
+        key, "line_no", F.col("n").alias("n_words"), origin["id"].alias("first_id"), origin["line"].alias("first_line"), exact.alias("exact"),
+        F.col("class_first.id").alias("class_id"), F.col("class_first.line").alias("class_line"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that repeat another one; a document left without a word is dropped.
 
-    A column ``n_chars`` is brought up to date where a text changes.
+    Lines of fewer than ``MIN_REMOVED_WORDS`` words stay. A column ``n_chars`` is
+    brought up to date where a text changes.
     """
     gone, owner = free_name(documents, "gone"), free_name(documents, "owner")
-    repeats = repeated_lines(documents).groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("line_no").alias(gone))
+    repeats = repeated_lines(documents).where(F.col("n_words") >= MIN_REMOVED_WORDS)
+    repeats = repeats.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("line_no").alias(gone))
     joined = documents.join(repeats, documents["doc_id"] == repeats[owner], "left")
     changed = F.col(gone).isNotNull()
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))

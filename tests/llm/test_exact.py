@@ -209,16 +209,44 @@ def test_banded_distance(spark):
         assert min(one, 2) == min(distance(a, b), 2) and min(two, 3) == min(distance(a, b), 3)
 
 
-def test_repeated_lines(spark):
-    a, b = text(1, 12), text(2, 20)
-    near = " ".join(["changed" if i == 7 else w for i, w in enumerate(b.split())])
-    longer = b + " more"
-    docs = [(1, f"{a}\n{b}"), (2, f"  {a} \nshort line"), (3, near), (4, longer), (5, text(4, 20))]
-    got = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
-    assert [(r["doc_id"], r["line_no"], r["first_id"], r["first_line"]) for r in got if r["exact"]] == [(2, 0, 1, 0)]
-    # b is one word from two others, which are two apart: at least one line of each such pair is reported, and one of the three stays.
-    reported = {r["doc_id"] for r in got if not r["exact"]}
-    assert reported in ({3, 4}, {1}, {1, 3}, {1, 4})
+def one_edit_apart(a, b):
+    """Whether two lists of words differ by at most one word replaced, added or left out."""
+    if len(a) > len(b):
+        a, b = b, a
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return len(b) - len(a) <= 1 and a[start + (len(a) == len(b)) :] == b[start + 1 :]
+
+
+def test_repeated_lines_equal_a_full_comparison(spark):
+    r = random.Random(13)
+    lines = [text(i, r.choice([1, 3, 9, 10, 11, 16])) for i in range(25)]
+    while len(lines) < 260:  # chains of changes, so that classes have lines several edits apart
+        words = r.choice(lines).split()
+        i = r.randrange(len(words))
+        words[i : i + r.randint(0, 1)] = [r.choice(["new", "other", "word"])] * r.randint(0, 1)
+        lines.append(" ".join(words) or "alone")
+    docs = {d: [r.choice([*lines, "", "  "]) for _ in range(r.randint(1, 9))] for d in range(120)}
+    places = [(d, i, line.split()) for d, ls in docs.items() for i, line in enumerate(ls) if line.strip()]
+    first = {}
+    for d, i, w in places:
+        first.setdefault(tuple(w), (d, i))
+    root = {w: p for w, p in first.items()}
+    for _ in first:
+        before = dict(root)
+        for a in first:
+            for b in first:
+                if len(a) >= 10 and len(b) >= 10 and one_edit_apart(a, b):
+                    root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    want = set()
+    for d, i, w in places:
+        own, of_class = first[tuple(w)], root[tuple(w)]
+        if (d, i) != of_class:
+            exact = (d, i) != own
+            want.add((d, i, len(w), *(own if exact else of_class), exact, *of_class))
+    df = spark.createDataFrame([(d, "\n".join(f" {x}\t" for x in ls)) for d, ls in docs.items()], "doc_id int, text string")
+    assert set(map(tuple, line_dedup.repeated_lines(df.repartition(3)).collect())) == want
 
 
 def test_pieces_equal_the_library():
