@@ -35,7 +35,7 @@ from linewise.session import materialize
 MIN_NEAR_WORDS = 10
 #: Shorter lines stay when repeated lines are taken out of a text: headings and short answers repeat rightly.
 MIN_REMOVED_WORDS = 5
-#: Most lines whose places are sent to every executor (about 50 bytes each); above it both sides are shuffled.
+#: Most lines whose places are sent to every executor (about 30 bytes each); above it both sides are shuffled.
 MOST_SENT_PLACES = 1_000_000
 NO_KEYS = "array<bigint>"
 
@@ -158,11 +158,12 @@ def near_lines(documents: DataFrame, distinct: DataFrame, key: str = "doc_id", t
     cuts = halves.join(several, "shared").groupBy("h", F.col("first.id").alias(key), F.col("first.line").alias("line_no"))
     cuts = materialize(cuts.agg(F.collect_set(F.struct("cut", "shared")).alias("cuts")), "cuts")
     # Only lines that share a half are read again with their words, each at its first place.
-    sent = F.broadcast(cuts) if cuts.count() <= MOST_SENT_PLACES else cuts
-    again = line_rows(documents, key, text).where(F.col("n") >= MIN_NEAR_WORDS).join(sent, [key, "line_no", "h"])
-    again = again.select("h", F.split("line", " ").alias("words"), "cuts").dropDuplicates(["h"])
-    again = materialize(again, "lines-sharing-halves")
-    filed = again.select("h", "words", F.inline("cuts")).select("h", F.inline(_files(F.col("words"), F.col("cut"), F.col("shared"))))
+    places = cuts.select(key, "line_no", "h")
+    places = F.broadcast(places) if cuts.count() <= MOST_SENT_PLACES else places
+    again = line_rows(documents, key, text).where(F.col("n") >= MIN_NEAR_WORDS).join(places, [key, "line_no", "h"], "left_semi")
+    again = materialize(again.select("h", F.split("line", " ").alias("words")).dropDuplicates(["h"]), "lines-sharing-halves")
+    filed = again.join(cuts.select("h", "cuts"), "h").select("h", "words", F.inline("cuts"))
+    filed = materialize(filed.select("h", F.inline(_files(F.col("words"), F.col("cut"), F.col("shared")))), "line-files")
     # Lines in a file of kind 0 differ in the same word, so the least stands for all. In the others, the line as it is (kind 2) matches all of kind 1.
     least = [F.min(F.when(F.col("kind") == k, F.col("h"))).alias(f"least_{k}") for k in (0, 2)]
     meets = filed.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), *least).where(F.col("rows") > 1).drop("rows")
