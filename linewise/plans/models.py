@@ -6,7 +6,7 @@ models; later days evaluate them.
 
 * response time: the conditional median of response time per cell of
   (cache type, path group, size bucket), learned with mergeable quantile
-  sketches. A cell with few training rows falls back to its cache type's
+  sketches. A cell with few training rows is drawn towards its cache type's
   median. The median is the value that minimizes absolute error in a cell, so
   the model is judged by mean absolute error against the cache-type median.
 * cache misses: a Spark ML pipeline (one-hot path group, hour of day and size
