@@ -4,7 +4,7 @@ import pytest
 
 from linewise.plans import access_log as A
 from linewise.plans import forum as FO
-from linewise.plans import log_store, word_store
+from linewise.plans import cache_lifetimes, log_store, word_store
 from linewise.plans import measurements as M
 from linewise.plans import text as T
 from tests.compare import assert_same_rows, duckdb_frame, spark_frame
@@ -81,6 +81,7 @@ CASES = [
     ("post_scores_with_reputation", FO.post_scores_with_reputation_at, FO.POST_SCORES_WITH_REPUTATION_SQL),
     ("access_log_daily_load", log_store.access_log_daily_load_at, log_store.ACCESS_LOG_DAILY_LOAD_SQL),
     ("word_count_by_day", word_store.word_count_by_day_at, word_store.WORD_COUNT_BY_DAY_SQL),
+    ("cache_lifetimes", cache_lifetimes.cache_lifetimes_at, cache_lifetimes.CACHE_LIFETIMES_SQL),
     ("period_mean_incremental", M.period_mean_incremental_at, M.PERIOD_MEAN_MERGED_SQL),
 ]
 
