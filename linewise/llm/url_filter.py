@@ -7,10 +7,11 @@ after the longest context seen, blended with those of shorter contexts as far as
 the longer one is rare (Witten-Bell smoothing). A URL without a rule is blocked
 when the rejecting model explains it better by more than a margin. The margin
 is the level that only ``FALSE_BLOCKS`` of the accepted URLs exceed; these were
-left out of the counts.
+left out of the counts. Counts are exact, in a table that grows with the URLs.
 
 A missing URL, or one without ``://``, has an empty host and path; an empty URL
-has no characters to judge and is allowed. Repeated rows are judged one by one.
+has no characters to judge and is allowed. URLs of any length are judged whole,
+repeated rows one by one. Columns other than the key and ``url`` play no part.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.common import lower_ascii, table
+from linewise.session import materialize
 
 #: (verdict, host, path)
 RULES = (
@@ -32,8 +34,10 @@ RULES = (
     ("allow", "org", "/fr/"),
 )
 ORDER = 5
-#: Counts are kept by hash, so the model has a fixed size for each order.
-SLOTS = 1 << 16
+#: Bits for one byte in the number of a window; 0 stands before the first byte.
+BITS = 9
+#: Most windows that every task gets (16 bytes each); rarer ones are joined.
+MOST_SENT_WINDOWS = 500_000
 FALSE_BLOCKS = 0.02
 
 
@@ -54,93 +58,113 @@ def fitting_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return F.array_max(F.filter(F.array(*fits), lambda r: r.isNotNull()))
 
 
-def _slots(url: str) -> np.ndarray:
-    """For each order (rows) and character (columns): the slot of the context with the character, and of the context alone."""
-    codes = np.concatenate([np.zeros(ORDER, np.uint32), np.frombuffer(url.encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32) + 1])
-    n = len(codes) - ORDER
-    out, context = np.empty((2, ORDER, n), np.int64), np.zeros(n, np.uint32)
-    char = codes[ORDER:]
-    for k in range(ORDER):
-        if k:
-            context = context * np.uint32(257) + codes[ORDER - k : ORDER - k + n]
-        mixed = (context + np.uint32(k)) * np.uint32(2654435761)
-        out[0, k] = ((mixed ^ (char * np.uint32(2246822519))) * np.uint32(3266489917)) >> np.uint32(16)
-        out[1, k] = mixed >> np.uint32(16)
-    return out
+def _windows(url: str) -> np.ndarray:
+    """For each byte of the URL: it and the ``ORDER - 1`` bytes before it as one number, nine bits each, the last one lowest."""
+    codes = np.frombuffer(url.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64) + 1
+    windows = codes.copy()
+    for k in range(1, ORDER):
+        windows[k:] |= codes[:-k] << BITS * k
+    return windows
 
 
-def character_counts(urls: DataFrame) -> np.ndarray:
-    """Counts of all contexts with (0) and without (1) their character, and of distinct characters (2), by class, order and slot.
+def window_counts(urls: DataFrame) -> DataFrame:
+    """(``window``, ``n``, ``n0``, ``n1``): how often each window stands in all, accepted and rejected URLs.
 
-    ``urls`` has ``url`` and ``label``, 1 for rejected ones. Everything in the
-    table is counted; what comes to the driver is bounded by the number of slots.
+    ``urls`` has ``url`` and ``label``: 1 for rejected URLs, 0 for accepted ones, null for others.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = np.asarray(batch.column(1))
-            for y in (0, 1):
-                slots = [_slots(u) for u, l in zip(batch.column(0).to_pylist(), labels) if l == y and u]
-                if slots:
-                    both = np.concatenate(slots, axis=2)
-                    for k in range(ORDER):
-                        key, n = np.unique(both[0, k] * SLOTS + both[1, k], return_counts=True)
-                        yield pa.RecordBatch.from_pydict({"place": np.full(len(key), y * ORDER + k, np.int32), "key": key, "n": n.astype(np.int64)})
-
-    pairs = urls.mapInArrow(split, "place int, key bigint, n bigint").groupBy("place", "key").agg(F.sum("n").alias("n"))
-    context = (F.col("key") % SLOTS).cast("int")
-    char = F.floor(F.col("key") / SLOTS).cast("int")
-    rows = pairs.select("place", F.inline(F.array(
-        F.struct(F.lit(0).alias("kind"), char.alias("slot"), F.col("n"), ),
-        F.struct(F.lit(1).alias("kind"), context.alias("slot"), F.col("n")),
-        F.struct(F.lit(2).alias("kind"), context.alias("slot"), F.lit(1).cast("bigint").alias("n")),
-    )))
-    found = rows.groupBy("kind", "place", "slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((3, 2 * ORDER, SLOTS), np.float32)
-    counts[found["kind"], found["place"], found["slot"]] = found["n"]
-    return counts.reshape(3, 2, ORDER, SLOTS)
-
-
-def rejection_ratio(url: str | None, counts: np.ndarray) -> float:
-    """Mean log-likelihood of a character under the rejecting model, minus that under the accepting one."""
-    if not url:
-        return 0.0
-    with_char, alone = _slots(url)
-    total = np.zeros(2)
-    for y in (0, 1):
-        p = np.full(with_char.shape[1], 1 / 256)
-        for k in range(ORDER):
-            seen, kinds = counts[1, y, k, alone[k]], counts[2, y, k, alone[k]]
-            p = np.where(seen > 0, (counts[0, y, k, with_char[k]] + kinds * p) / np.maximum(seen + kinds, 1), p)
-        total[y] = np.log(np.maximum(p, 1e-12)).mean()
-    return float(total[1] - total[0])
-
-
-def with_ratio(urls: DataFrame, counts: np.ndarray, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` plus ``ratio`` of the column ``url``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = [rejection_ratio(u, counts) for u in batch.column(len(keep)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(ratios, pa.float64())], names=[*keep, "ratio"])
+            urls, labels = (c.to_pylist() for c in batch.columns)
+            for label in (None, 0, 1):
+                windows = [_windows(u) for u, l in zip(urls, labels) if u and l == label]
+                if windows:
+                    found, n = np.unique(np.concatenate(windows), return_counts=True)
+                    of_class = [n if label == y else np.zeros_like(n) for y in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (found, n, *of_class)], names=["window", "n", "n0", "n1"])
+
+    counts = urls.select("url", "label").mapInArrow(split, "window bigint, n bigint, n0 bigint, n1 bigint")
+    return counts.groupBy("window").agg(*[F.sum(c).alias(c) for c in ("n", "n0", "n1")])
 
-    rows = urls.select(*keep, "url")
-    fields = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in keep)
-    return rows.mapInArrow(run, f"{fields}ratio double")
 
+def window_ratios(counts: DataFrame) -> DataFrame:
+    """(``window``, ``n``, ``ratio``): log-likelihood of each window's last byte under the rejecting model, minus that under the accepting one.
 
-def judge_urls(pages: DataFrame, key: str = "page_id", rules: tuple = RULES) -> DataFrame:
+    The chance of a byte after a context of k bytes rests on that after k - 1
+    bytes. A context is followed by at most 256 different bytes, and preceded by as
+    many, so no key of these joins has more rows than that.
+    """
+    chances = None
+    for k in range(ORDER):
+        gram = F.col("window").bitwiseAND(F.lit((1 << BITS * (k + 1)) - 1)).alias("gram")
+        grams = counts.groupBy(gram).agg(F.sum("n").alias("n"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        grams = grams.withColumn("context", F.shiftright("gram", BITS)).withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << BITS * k) - 1)))
+        contexts = grams.groupBy("context").agg(
+            *[F.sum(f"n{y}").alias(f"seen{y}") for y in (0, 1)], *[F.count_if(F.col(f"n{y}") > 0).alias(f"kinds{y}") for y in (0, 1)])
+        joined = grams.join(contexts, "context")
+        if chances is None:
+            joined = joined.withColumns({"q0": F.lit(1 / 256), "q1": F.lit(1 / 256)})
+        else:
+            joined = joined.join(chances.select(F.col("gram").alias("shorter"), F.col("p0").alias("q0"), F.col("p1").alias("q1")), "shorter")
+        blended = [
+            F.when(F.col(f"seen{y}") > 0, (F.col(f"n{y}") + F.col(f"kinds{y}") * F.col(f"q{y}")) / (F.col(f"seen{y}") + F.col(f"kinds{y}")))
+            .otherwise(F.col(f"q{y}")).alias(f"p{y}")
+            for y in (0, 1)
+        ]
+        chances = joined.select("gram", "n", *blended)
+    return chances.select(F.col("gram").alias("window"), "n", F.log(F.col("p1") / F.col("p0")).alias("ratio"))
+
+
+class UrlModel:
+    """The ratios of all windows: a table, with the most frequent ones also at hand for every task."""
+
+    def __init__(self, urls: DataFrame, most_sent: int = MOST_SENT_WINDOWS) -> None:
+        self.table = materialize(window_ratios(materialize(window_counts(urls), "url-windows")), "url-model")
+        self.whole = self.table.count() <= most_sent
+        frequent = self.table if self.whole else self.table.orderBy(F.desc("n"), "window").limit(most_sent)
+        sent = frequent.select("window", "ratio").toPandas().sort_values("window")
+        self.windows, self.ratios = sent["window"].to_numpy(np.int64), sent["ratio"].to_numpy(np.float64)
+
+    def with_ratio(self, urls: DataFrame, keep: list[str]) -> DataFrame:
+        """The columns ``keep`` plus ``ratio``: the mean over the bytes of the column ``url``, 0 without any."""
+        known, ratios = self.windows, self.ratios
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums, sizes, rest = [], [], []
+                for url in batch.column(len(keep)).to_pylist():
+                    windows = _windows(url or "")
+                    at = np.minimum(np.searchsorted(known, windows), max(len(known) - 1, 0))
+                    found = known[at] == windows if len(known) else np.zeros(len(windows), bool)
+                    sums.append(float(ratios[at[found]].sum()))
+                    sizes.append(max(len(windows), 1))
+                    rest.append(windows[~found])
+                columns = [pa.array(sums, pa.float64()), pa.array(sizes, pa.int64()), pa.array(rest, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*keep, "url", "sum", "size", "rest"])
+
+        rows = urls.select(*keep, F.col("url"))
+        fields = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in keep)
+        scored = rows.mapInArrow(run, f"{fields}url string, sum double, size bigint, rest array<bigint>")
+        if self.whole:
+            return scored.select(*keep, (F.col("sum") / F.col("size")).alias("ratio"))
+        # The other windows are rare, so none of them is a hot key.
+        rare = scored.where(F.size("rest") > 0).select("url", "rest").dropDuplicates(["url"]).select("url", F.explode("rest").alias("window"))
+        rare = rare.join(self.table.select("window", "ratio"), "window").groupBy("url").agg(F.sum("ratio").alias("more"))
+        total = F.col("sum") + F.coalesce("more", F.lit(0.0))
+        return scored.join(rare, "url", "left").select(*keep, (total / F.col("size")).alias("ratio"))
+
+
+def judge_urls(pages: DataFrame, key: str = "page_id", rules: tuple = RULES, most_sent: int = MOST_SENT_WINDOWS) -> DataFrame:
     """(``key``, ``host``, ``path``, ``rule``, ``verdict``, ``ratio``) for each row of ``pages``."""
     host, path = host_and_path(F.col("url"))
     parsed = pages.select(key, "url", host.alias("host"), path.alias("path"))
     ruled = parsed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    known = ruled.where(F.col("fit").isNotNull()).select("url", (F.col("fit.verdict") == "block").cast("int").alias("label"))
     # Half of the accepted URLs, by hash, set the margin and stay out of the counts.
-    aside = (F.col("label") == 0) & (F.pmod(F.xxhash64("url"), F.lit(2)) == 0)
-    counts = character_counts(known.where(~aside))
-    level = with_ratio(known.where(aside), counts, []).agg(F.percentile_approx("ratio", 1 - FALSE_BLOCKS, 10_000)).first()[0]
+    allowed, aside = F.col("fit.verdict") == "allow", F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+    model = UrlModel(ruled.select("url", F.when(F.col("fit.verdict") == "block", 1).when(allowed & ~aside, 0).alias("label")), most_sent)
+    level = model.with_ratio(ruled.where(allowed & aside), []).agg(F.percentile_approx("ratio", 1 - FALSE_BLOCKS, 10_000)).first()[0]
     margin = max(0.0, level or 0.0)
-    judged = with_ratio(ruled, counts, [key, "host", "path", "fit"])
+    judged = model.with_ratio(ruled, [key, "host", "path", "fit"])
     return judged.select(
         key,
         "host",
