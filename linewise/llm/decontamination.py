@@ -5,7 +5,7 @@ of the picked words does not change when a skipped word is replaced. Seeds of
 all documents are looked up among the seeds of the benchmark. Each hit fixes an
 alignment of the item with the document, along which the words are then
 compared one by one. An item is reported when the best stretch of the alignment
-holds enough equal words and at most about one replaced word in five. Only
+holds enough equal words and at most about one replaced word in three. Only
 documents with a hit are read again for that, and of their words only those
 beside the item are kept.
 
@@ -29,8 +29,8 @@ GROUP = 3
 SPAN = max(map(len, MASKS))
 #: Words that must agree in the best stretch of an alignment.
 MIN_EQUAL_WORDS = 10
-#: What a differing word costs, in equal words: stretches with over four fifths equal words gain.
-MISMATCH_COST = 4
+#: What a differing word costs, in equal words: stretches with over two thirds equal words gain.
+MISMATCH_COST = 2
 #: Most benchmark seeds, or ids of documents with a hit, that are sent to every executor (24 bytes each); above it both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
@@ -90,7 +90,7 @@ def best_stretch(equal_at: Column) -> Column:
 
         return bind(carried, extend)
 
-    state = F.struct(*[zero.alias(n) for n in names])
+    state = F.struct(*[(F.lit(-1) if n == "last" else zero).alias(n) for n in names])
     return F.aggregate(equal_at, state, step, lambda a: F.struct(a["best_equal"].alias("equal"), a["best_start"].alias("start")))
 
 
