@@ -152,14 +152,16 @@ def near_lines(documents: DataFrame, distinct: DataFrame, key: str = "doc_id", t
     joined by these. ``distinct`` has ``h``, ``keys`` and the ``first`` place
     (``id``, ``line``) of each distinct line of ``documents``.
     """
-    halves = distinct.where(F.size("keys") > 0).select("h", "first", F.posexplode("keys").alias("cut", "shared"))
+    halves = distinct.where(F.size("keys") > 0).select("h", F.posexplode("keys").alias("cut", "shared"))
     several = halves.groupBy("shared").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
     several = materialize(several.select("shared"), "shared-halves")
-    cuts = halves.join(several, "shared").groupBy("h", F.col("first.id").alias(key), F.col("first.line").alias("line_no"))
-    cuts = materialize(cuts.agg(F.collect_set(F.struct("cut", "shared")).alias("cuts")), "cuts")
-    # Only lines that share a half are read again with their words, each at its first place.
-    places = cuts.select(key, "line_no", "h")
-    places = F.broadcast(places) if cuts.count() <= MOST_SENT_PLACES else places
+    cuts = halves.join(several, "shared").groupBy("h").agg(F.collect_set(F.struct("cut", "shared")).alias("cuts"))
+    cuts = materialize(cuts, "cuts")
+    # Only lines that share a half are read again with their words, each at its first place. That place is looked up
+    # once for each such line; carried along with the halves, it would double what they move.
+    send = F.broadcast if cuts.count() <= MOST_SENT_PLACES else lambda few: few
+    places = distinct.select("h", "first").join(send(cuts.select("h")), "h", "left_semi")
+    places = send(places.select(F.col("first.id").alias(key), F.col("first.line").alias("line_no"), "h"))
     again = line_rows(documents, key, text).where(F.col("n") >= MIN_NEAR_WORDS).join(places, [key, "line_no", "h"], "left_semi")
     again = materialize(again.select("h", F.split("line", " ").alias("words")).dropDuplicates(["h"]), "lines-sharing-halves")
     filed = again.join(cuts.select("h", "cuts"), "h").select("h", "words", F.inline("cuts"))
