@@ -33,6 +33,9 @@ KEYWORDS = 10
 # Ranks reported by the vocabulary concentration report.
 SKEW_RANKS = (1, 10, 100, 1000)
 
+# Characters of text whose words one task of the word index splits, groups and sorts.
+INDEX_TASK_CHARS = 4_000_000
+
 # The approximate top words: hash buckets with a sketch each, and words that a sketch has counters for.
 WORD_BUCKETS = 64
 TRACKED_WORDS = 5000
@@ -165,11 +168,19 @@ def merge_word_counts(*partials: DataFrame) -> DataFrame:
     return merge_counts(stacked, "word")
 
 
-def corpus_word_index(lines: DataFrame) -> DataFrame:
-    """(word, file_name, line_nos, cnt): the lines of each document that hold a normalized word."""
-    per_line = normalized_words(lines, ("file_name", "line_no")).groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("word", "file_name").agg(
-        F.sort_array(F.collect_list("line_no")).alias("line_nos"), F.sum("n").alias("cnt"))
+def corpus_word_index(lines: DataFrame, task_chars: int = INDEX_TASK_CHARS) -> DataFrame:
+    """(word, file_name, line_nos, cnt): the lines of each document that hold a normalized word.
+
+    The lines, and then their words in word order, are dealt out to more tasks the
+    more text there is, so a task's share stays the same. Counting by line beforehand
+    would hold nearly every word of a task's input in memory.
+    """
+    chars = lines.agg(F.sum(F.char_length("line"))).first()[0] or 0
+    tasks = chars // task_chars + 1
+    spread = lines.select("file_name", "line_no", "line").repartition(tasks, "file_name", "line_no")
+    found = normalized_words(spread, ("file_name", "line_no")).repartitionByRange(tasks, "word", "file_name")
+    return found.groupBy("word", "file_name").agg(
+        F.sort_array(F.collect_set("line_no")).alias("line_nos"), F.count(F.lit(1)).alias("cnt"))
 
 
 def write_word_index(index: DataFrame, path: str) -> None:

@@ -278,3 +278,22 @@ def test_flat_vocabulary_fills_the_approximate_list(spark):
     # Made-up words that all occur once.
     lines = spark.range(5000).selectExpr("concat('w', id) as line")
     assert T.approx_top_words(lines).count() == T.TOP_K
+
+
+def test_a_task_of_the_word_index_keeps_its_share_as_the_text_grows(spark):
+    def index(copies):
+        rows = [(f"f{c}", n, f"w{n % 97} x{n % 89} w{n % 97}") for c in range(copies) for n in range(1, 1001)]
+        lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").coalesce(1)
+        return rows, T.corpus_word_index(lines, task_chars=4_000).withColumn("task", F.spark_partition_id()).toPandas()
+
+    rows, found = index(8)
+    share = index(1)[1].groupby("task")["cnt"].sum().max()
+    assert found.groupby("task")["cnt"].sum().max() <= 2 * share < found["cnt"].sum() / 4
+    in_order = found.sort_values(["word", "file_name"])
+    assert in_order["task"].is_monotonic_increasing
+    want = {}
+    for name, n, line in rows:
+        for word in line.split():
+            want.setdefault((word, name), []).append(n)
+    got = {(r.word, r.file_name): (list(r.line_nos), r.cnt) for r in found.itertuples()}
+    assert got == {key: (sorted(set(ns)), len(ns)) for key, ns in want.items()}
