@@ -21,7 +21,7 @@ from linewise.functions.logtime import LOG_UTC_OFFSET_SECONDS
 from linewise.functions.tokens import normalized_tokens, tokens
 from linewise.operators.joins import tagged_union
 from linewise.operators.ordering import top_k
-from linewise.plans.access_log import join_client_spans, request_spans, session_times
+from linewise.plans.access_log import SESSION_GAP_SECONDS, join_client_spans, request_spans, session_times
 from linewise.plans.forum import user_reputation
 from linewise.sources import access_log as A
 from linewise.sources import forum as S
@@ -156,25 +156,35 @@ def run_client_sessions(spark: SparkSession, source_dir: str, schema: StructType
                         files_per_batch: int | None = None, compact_every: int = sinks.COMPACT_EVERY) -> DataFrame:
     """Client sessions kept current: a late line may extend a session, open one, or join two.
 
-    Each batch reads the stored sessions of its own clients, joins them with the
-    new requests and writes all sessions of these clients again. No line is too
-    late, and other clients are not touched. Lines that are no valid record with a
-    real time go to a quarantine folder.
+    Each batch joins its requests with the stored sessions of its own clients and
+    times, and writes only these again, so a long history costs a batch nothing. A
+    session that another took in is stored with no requests. No line is too late.
+    Lines that are no valid record with a real time go to a quarantine folder.
     """
     parsed = A.parse_access_lines(line_stream(spark, source_dir, schema, files_per_batch))
     recs = parsed.filter(F.col("reason") == "ok").select("client", "epoch_s", "size")
-    out = _out(work_dir)
-    write = sinks.changelog_writer(spark, out, ["client"], compact_every, sinks.read_groups)
+    out, key = _out(work_dir), ["client", "s0"]
+    write = sinks.changelog_writer(spark, out, key, compact_every)
 
     def merge(df: DataFrame, bid: int) -> None:
-        spans = request_spans(df)
-        if bid > 0:
-            stored = sinks.read_groups(spark, out, ["client"], upto=bid - 1)
-            spans = spans.unionByName(stored.join(df.select("client").distinct(), "client", "left_semi"))
-        write(join_client_spans(spans), bid)
+        fresh = join_client_spans(request_spans(df)).persist()
+        try:
+            first, last = fresh.agg(F.min("s0"), F.max("s1")).first()
+            if bid == 0 or first is None:
+                write(fresh, bid)
+                return
+            # A session's end never moves back, so its latest row is among those found.
+            near = (F.col("s1") >= first - SESSION_GAP_SECONDS) & (F.col("s0") <= last + SESSION_GAP_SECONDS)
+            stored = sinks.read_changelog(spark, out, key, upto=bid - 1, where=near).filter("requests > 0").join(
+                fresh.select("client").distinct(), "client", "left_semi")
+            joined = join_client_spans(fresh.unionByName(stored))
+            emptied = stored.withColumns({"requests": F.lit(0).cast("long"), "bytes": F.lit(0).cast("long")})
+            write(joined.unionByName(emptied).groupBy(*key).agg(*[F.max(c).alias(c) for c in ("s1", "requests", "bytes")]), bid)
+        finally:
+            fresh.unpersist()
 
     _run(recs, work_dir, "append", merge, parsed.filter(F.col("reason") != "ok").select(*LOG_PLACE, "reason"))
-    return session_times(sinks.read_groups(spark, out, ["client"]))
+    return session_times(sinks.read_changelog(spark, out, key).filter("requests > 0"))
 
 
 def _local_hour(window_start: str) -> F.Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
@@ -65,37 +65,34 @@ def _live_rows(spark: SparkSession, path: str, upto: int | None) -> DataFrame:
     return rows.filter(F.col(BATCH_COL) > base_at).unionByName(base.select(*rows.columns))
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None,
+                   where: Column | None = None) -> DataFrame:
     """Current table of a changelog with one row per key: the row written by the latest batch.
 
-    ``upto`` limits the view to batches up to that id.
+    ``upto`` limits the view to batches up to that id. ``where`` limits the rows
+    read; it must hold for the latest row of a key if it holds for an earlier one.
     """
     rows = _live_rows(spark, path, upto)
+    if where is not None:
+        rows = rows.filter(where)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL))
     return rows.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def read_groups(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """Current table of a changelog with any number of rows per key: all rows of the key's latest batch."""
-    rows = _live_rows(spark, path, upto)
-    latest = rows.groupBy(*keys).agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return rows.join(latest, [*keys, BATCH_COL], "left_semi").drop(BATCH_COL)
-
-
-def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int, read=read_changelog) -> None:
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
     """Write the current table as of batch ``upto`` as a base, so readers skip older batches."""
-    current = read(spark, path, keys, upto=upto).withColumn(BATCH_COL, F.lit(upto))
+    current = read_changelog(spark, path, keys, upto=upto).withColumn(BATCH_COL, F.lit(upto))
     current.write.mode("overwrite").parquet(f"{_base_root(path)}/upto={upto}")
 
 
-def changelog_writer(spark: SparkSession, path: str, keys: Sequence[str], every: int = COMPACT_EVERY, read=read_changelog):
+def changelog_writer(spark: SparkSession, path: str, keys: Sequence[str], every: int = COMPACT_EVERY):
     """foreachBatch function: write the batch's changed rows, compacting every ``every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, path)
         if batch_id > 0 and batch_id % every == 0:
-            compact_changelog(spark, path, keys, batch_id, read)
+            compact_changelog(spark, path, keys, batch_id)
 
     return write
 
