@@ -43,11 +43,8 @@ def request_local(ts_text: Column | str) -> Column:
     would roll into the next minute, is rejected by the layout check.
     """
     t = _col(ts_text)
-    p = F.split(t.substr(F.lit(2), F.lit(20)), "[/:]")
-    local = F.try_make_timestamp_ntz(
-        F.get(p, 2).cast("int"), _month_number(F.get(p, 1)), F.get(p, 0).cast("int"),
-        F.get(p, 3).cast("int"), F.get(p, 4).cast("int"), F.get(p, 5).cast("int"),
-    )
+    year, day, hour, minute, second = (t.substr(at, n).cast("int") for at, n in ((9, 4), (2, 2), (14, 2), (17, 2), (20, 2)))
+    local = F.try_make_timestamp_ntz(year, _month_number(t.substr(5, 3)), day, hour, minute, second)
     return F.when(t.rlike(LOG_TIME_PATTERN), local)
 
 
