@@ -239,17 +239,22 @@ def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, schema:
         else:
             late = F.col("epoch_s") < F.lit(wm_base - lateness_seconds)
         hour = (F.floor((F.col("epoch_s") + LOG_UTC_OFFSET_SECONDS) / 3600) * 3600).cast("long")
-        inc = df.groupBy(hour.alias("local_hour_s")).agg(
+        # The batch's lines are read and parsed once; what both writes need is one row per hour.
+        hours = df.groupBy(hour.alias("local_hour_s")).agg(
             F.count_if(~late).alias("requests"),
             F.coalesce(F.sum(F.when(~late, F.col("size"))), F.lit(0)).cast("long").alias("bytes"),
             F.coalesce(F.sum(F.when(~late, F.col("response_time"))), F.lit(0.0)).alias("rt_sum"),
             F.max(F.when(~late, F.col("response_time"))).alias("max_response_time"),
             F.count_if(late).alias("dropped_late"),
-        )
-        sinks.write_batch(inc, bid, out)
-        newest = df.agg(F.max("epoch_s").alias("b"))
-        base = F.lit(wm_base).cast("long")
-        sinks.write_batch(newest.select(F.coalesce(F.greatest("b", base), base).alias("max_epoch_s")), bid, marks)
+            F.max("epoch_s").alias("newest"),
+        ).persist()
+        try:
+            sinks.write_batch(hours.drop("newest"), bid, out)
+            newest = hours.agg(F.max("newest").alias("b"))
+            base = F.lit(wm_base).cast("long")
+            sinks.write_batch(newest.select(F.coalesce(F.greatest("b", base), base).alias("max_epoch_s")), bid, marks)
+        finally:
+            hours.unpersist()
 
     _run(recs, work_dir, "append", step)
     inc = sinks.read_batches(spark, out)
