document_keywords: split and shuffle the text once

Symptom: the text was split into words twice, and the counts per document went through two equal shuffles.
Evidence: the plan had two branches from the text to its word counts; they differed only in a column that one of them dropped, so Spark could not share the shuffle.
Fix: both uses read the same columns of the counts, and Spark reuses the first shuffle.
Effect: at 1 GB of input CPU 881 -> 696 s, shuffle 2.08 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 672 -> 672 MB; at 6 GB of input CPU 4447 -> 3339 s, shuffle 14.77 -> 11.13 GB, spill 3.34 -> 3.34 GB, read 2.86 -> 1.45 GB, longest task 58 -> 66 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 841 -> 650 s, shuffle 1.83 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 639 -> 639 MB.

@@ -144,7 +144,8 @@ def document_keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
     documents over those that hold the word.
     """
     counts = count_by_key(normalized_words(lines, ("file_name",)), ["file_name", "word"])
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # Always true. Both uses of the counts need ``cnt`` this way, so the text is split and shuffled once for them.
+    spread = counts.where("cnt > 0").groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     documents = lines.agg(F.count_distinct("file_name")).scalar()
     scored = counts.join(spread, "word").select("file_name", "word", "cnt", (F.col("cnt") * F.ln(documents / F.col("files"))).alias("score"))
     order = [F.round("score", 6).desc(), F.col("word").asc()]

@@ -12,6 +12,7 @@ from linewise.operators import aggregates as AG
 from linewise.operators import ordering as O
 from linewise.operators.joins import as_of_join, join_per_key, tagged_union
 from linewise.operators.ordering import exact_medians
+from linewise.plans.text import document_keywords
 from linewise.sources.tables import read_numbered_lines
 
 
@@ -129,3 +130,11 @@ def test_numbered_lines_do_not_depend_on_the_splits(spark, tmp_path):
             assert [r["line_no"] for r in rows] == [*range(1, len(want) + 1), 1]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_keywords_split_and_shuffle_the_text_once(spark):
+    rows = [("d1", "a b a"), ("d1", None), ("d2", "b c"), ("d2", "c"), ("d3", ""), (None, "x")]
+    found = document_keywords(spark.createDataFrame(rows, "file_name string, line string"))
+    got = {(r["file_name"], r["rank"], r["word"], r["cnt"]) for r in found.collect()}
+    assert got == {("d1", 1, "a", 2), ("d1", 2, "b", 1), ("d2", 1, "c", 2), ("d2", 2, "b", 1), (None, 1, "x", 1)}
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
