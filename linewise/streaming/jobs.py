@@ -175,11 +175,15 @@ def run_client_sessions(spark: SparkSession, source_dir: str, schema: StructType
                 return
             # A session's end never moves back, so its latest row is among those found.
             near = (F.col("s1") >= first - SESSION_GAP_SECONDS) & (F.col("s0") <= last + SESSION_GAP_SECONDS)
+            # Kept like the fresh ones: they are joined with those, and emptied.
             stored = sinks.read_changelog(spark, out, key, upto=bid - 1, where=near).filter("requests > 0").join(
-                fresh.select("client").distinct(), "client", "left_semi")
-            joined = join_client_spans(fresh.unionByName(stored))
-            emptied = stored.withColumns({"requests": F.lit(0).cast("long"), "bytes": F.lit(0).cast("long")})
-            write(joined.unionByName(emptied).groupBy(*key).agg(*[F.max(c).alias(c) for c in ("s1", "requests", "bytes")]), bid)
+                fresh.select("client").distinct(), "client", "left_semi").persist()
+            try:
+                joined = join_client_spans(fresh.unionByName(stored))
+                emptied = stored.withColumns({"requests": F.lit(0).cast("long"), "bytes": F.lit(0).cast("long")})
+                write(joined.unionByName(emptied).groupBy(*key).agg(*[F.max(c).alias(c) for c in ("s1", "requests", "bytes")]), bid)
+            finally:
+                stored.unpersist()
         finally:
             fresh.unpersist()
 
